@@ -25,9 +25,11 @@ def next_key(existing: DataFrame | None, key: str) -> int:
     return int(top or 0) + 1
 
 
-def assign_serial_keys(df: DataFrame, order: list[Column], key: str, start: int) -> DataFrame:
+def assign_serial_keys(
+    df: DataFrame, order: list[Column], key: str, start: int, partitions: int | None = None
+) -> DataFrame:
     """Add ``key`` numbering the rows of ``df`` in ``order`` as start, start + 1, ... without gaps."""
-    return with_position(df, order, "_serial").withColumn(key, (F.lit(start) + F.col("_serial")).cast("bigint")).drop(
+    return with_position(df, order, "_serial", partitions).withColumn(key, (F.lit(start) + F.col("_serial")).cast("bigint")).drop(
         "_serial"
     )
 

@@ -8,8 +8,12 @@ a crash before the marker leaves the previous state fully visible and the
 half-written folders are never read (the next commit reuses the number and
 overwrites them).  Concurrent writers to one root are not supported.
 
+An append commit references the previous version's folders and adds a new
+one, so appending never rewrites stored files.
+
 Everything goes through Spark's own readers and writers, so the root can be
-any shared file system the cluster mounts.
+any shared file system the cluster mounts.  The commit log (one small row per
+table per commit) is read once per store object and kept up to date locally.
 """
 
 from __future__ import annotations
@@ -17,66 +21,56 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
+_LOG_SCHEMA = "table_name string, carried string, version int"
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[tuple[int, str, str | None]] | None = None
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{COMMITS}")
-        except AnalysisException:
-            return None
+    def _entries(self) -> list[tuple[int, str, str | None]]:
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{COMMITS}").collect()
+                self._log = [(int(r.version), r.table_name, r.carried) for r in rows]
+            except AnalysisException:
+                self._log = []
+        return self._log
 
     def current_version(self) -> int:
-        c = self._commits()
-        if c is None:
-            return 0
-        v = c.agg(F.max("version")).first()[0]
-        return int(v or 0)
+        return max((v for v, _, _ in self._entries()), default=0)
 
     def version_of(self, name: str) -> int | None:
-        c = self._commits()
-        if c is None:
-            return None
-        v = c.filter(F.col("table_name") == name).agg(F.max("version")).first()[0]
-        return None if v is None else int(v)
+        versions = [v for v, t, _ in self._entries() if t == name]
+        return max(versions) if versions else None
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version}"
 
+    def begin(self) -> Transaction:
+        """Start a multi-table change; nothing is visible until ``Transaction.commit``."""
+        return Transaction(self, self.current_version() + 1)
+
     def commit(self, tables: Mapping[str, DataFrame], mode: Mapping[str, str] | None = None) -> int:
         """Write all ``tables`` as one new version; returns its number.
 
         ``mode`` may mark a table as ``"append"``: its new version then holds
-        the previous version's files plus the new rows, written as new files
-        only (the previous files are referenced, not rewritten).
+        the previous version's files plus the new rows.
         """
-        mode = dict(mode or {})
-        version = self.current_version() + 1
-        appended: dict[str, list[str]] = {}
+        tx = self.begin()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(name, version))
-            if mode.get(name) == "append":
-                prev = self.version_of(name)
-                appended[name] = self.parts(name, prev) if prev is not None else []
-        marker_rows = [(name, ",".join(appended.get(name, [])) or None) for name in tables]
-        marker = self.spark.createDataFrame(marker_rows, "table_name string, carried string")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/version={version}")
-        return version
+            tx.write(name, df, append=(dict(mode or {}).get(name) == "append"))
+        return tx.commit()
 
     def parts(self, name: str, version: int) -> list[str]:
         """Folders making up ``name`` at ``version`` (its own plus any carried by appends)."""
-        c = self._commits()
-        row = c.filter((F.col("version") == version) & (F.col("table_name") == name)).select("carried").first()
-        carried = row[0].split(",") if row and row[0] else []
-        return carried + [self.path(name, version)]
+        carried = next((c for v, t, c in self._entries() if v == version and t == name), None)
+        return (carried.split(",") if carried else []) + [self.path(name, version)]
 
     def read(self, name: str, schema=None) -> DataFrame:
         version = self.version_of(name)
@@ -89,3 +83,27 @@ class TableStore:
 
     def has(self, name: str) -> bool:
         return self.version_of(name) is not None
+
+
+class Transaction:
+    """Tables staged for one version of a ``TableStore``; ``commit`` publishes them together."""
+
+    def __init__(self, store: TableStore, version: int):
+        self.store = store
+        self.version = version
+        self.carried: dict[str, list[str]] = {}
+
+    def write(self, name: str, df: DataFrame, append: bool = False) -> DataFrame:
+        """Stage ``df`` as table ``name`` and return the staged rows, read back."""
+        path = self.store.path(name, self.version)
+        df.write.mode("overwrite").parquet(path)
+        prev = self.store.version_of(name) if append else None
+        self.carried[name] = self.store.parts(name, prev) if prev is not None else []
+        return self.store.spark.read.schema(df.schema).parquet(*(self.carried[name] + [path]))
+
+    def commit(self) -> int:
+        rows = [(name, ",".join(parts) or None) for name, parts in self.carried.items()]
+        marker = self.store.spark.createDataFrame(rows, "table_name string, carried string")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.store.root}/{COMMITS}/version={self.version}")
+        self.store._entries().extend((self.version, n, c) for n, c in rows)
+        return self.version
