@@ -9,8 +9,6 @@ is admitted, are used as features.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -21,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions import age_years, hours_between, letter_words
+from wardflow.operators.runtime import materialize
 from wardflow.schema import CANCELLED, COMPLETED, SCHEDULED
 from wardflow.sources.tables import Tables
 
@@ -83,7 +82,7 @@ def cancellation_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=["lead_days", "hour", "age", "doctor_load", "prior_changes"] + encoded, outputCol="features"
     )
-    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=30, regParam=0.01)
     return Pipeline(stages=stages + [assembler, lr])
 
 
@@ -104,7 +103,8 @@ def cancellation_risk_model(spark: SparkSession, source) -> DataFrame:
     Columns: appointment_id, patient_id, doctor_id, date_time,
     cancel_probability and the held-out AUC of the model that scored them.
     """
-    features = appointment_features(Tables(spark, source))
+    # Written once: the indexers and every optimizer pass read the same features.
+    features = materialize(appointment_features(Tables(spark, source)))
     model, auc = train_cancellation_model(features)
     scored = model.transform(features.filter(F.col("status") == SCHEDULED))
     return scored.select(
@@ -117,7 +117,7 @@ def cancellation_risk_model(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def admission_features(t: Tables, as_of: dt.datetime | None = None) -> DataFrame:
+def admission_features(t: Tables) -> DataFrame:
     """Distinct admissions with admission-time features and, when discharged, the stay in hours."""
     adm = t["admissions"].distinct().filter(F.col("admission_date").isNotNull())
     rooms = t["rooms"].select("room_id", "room_type")
@@ -169,7 +169,7 @@ def stay_length_model(spark: SparkSession, source) -> DataFrame:
     Columns: admission_id, patient_id, room_id, admission_date,
     predicted_stay_hours and the held-out RMSE (log hours) of the model.
     """
-    features = admission_features(Tables(spark, source))
+    features = materialize(admission_features(Tables(spark, source)))
     model, rmse = train_stay_model(features)
     open_stays = features.filter(F.col("discharge_date").isNull())
     return model.transform(open_stays).select(
