@@ -37,3 +37,10 @@ def test_synthetic_copy_of_sample_sizes(spark, sf001):
     rows = {r.table_name: (r.rows, r.violations) for r in generate.synthetic_hospital_data(spark, sf001).collect()}
     assert rows["appointments"] == (25250, 0)
     assert all(v == 0 for _, v in rows.values())
+
+
+def test_synthetic_copy_matches_sql(spark, sf001):
+    from tests.compare import assert_same, duckdb_over
+    from wardflow.plans import sql_text
+
+    assert_same(generate.synthetic_hospital_data(spark, sf001), duckdb_over(sf001), sql_text("synthetic_hospital_data"))

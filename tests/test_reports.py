@@ -41,3 +41,16 @@ def test_report_matches_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     df = getattr(reports, name)(spark, path)
     assert_same(df, duckdb_over(path), sql_text(name))
+
+
+@pytest.mark.parametrize("name", ["open_stays_as_of", "report_monthly_share", "room_double_bookings", "consistent_room_totals"])
+def test_session_time_zone_does_not_matter(spark, sf001, name):
+    from tests.compare import rows_of_spark
+
+    utc = rows_of_spark(getattr(reports, name)(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = rows_of_spark(getattr(reports, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other

@@ -8,6 +8,8 @@ from wardflow.functions.dates import (
     whole_days,
     whole_hours,
     hours_between,
+    local_ts,
+    micros_between,
 )
 from wardflow.functions.money import format_currency, round_money
 from wardflow.functions.text import email_domain, full_name, letter_words, normalized_email_domain
@@ -20,6 +22,8 @@ __all__ = [
     "full_name",
     "hours_between",
     "letter_words",
+    "local_ts",
+    "micros_between",
     "month_name",
     "month_start",
     "normalized_email_domain",

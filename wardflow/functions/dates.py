@@ -7,28 +7,48 @@ code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+EPOCH = dt.date(1970, 1, 1)
 
 # Age group labels: paediatric (below 18), adult (18 to 65), elderly at risk (above 65).
 PEDIATRIC, ADULT, ELDERLY = "Pediátrico", "Adulto", "Tercera Edad (Riesgo)"
 
 
+def local_ts(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _micros_between(start, end) -> Column:
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, ignoring any time zone.
+
+    Spark's own timestamp differences resolve local times through the session
+    time zone, so a stay starting inside a daylight-saving gap would shift by
+    an hour; counting days and clock fields keeps the arithmetic exact.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(EPOCH)).cast("bigint")
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint") * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return days * MICROS_PER_DAY + clock + seconds
+
+
+def micros_between(start, end) -> Column:
+    """Exact microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
-def _truncating_div(micros: Column, unit: int) -> Column:
-    # Integer division truncated toward zero, for either sign.
-    q = F.abs(micros) / F.lit(unit)
-    return (F.signum(micros) * F.floor(q)).cast("bigint")
+_micros_between = micros_between
 
 
 def whole_days(start, end) -> Column:

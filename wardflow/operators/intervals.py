@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import local_ts
 from wardflow.operators.ordering import with_position
 
 # Stand-in for "no end": later than any real timestamp.
@@ -51,7 +52,7 @@ def overlapping_pairs(df: DataFrame, id_col: str, group_col: str, start_col: str
         F.col(id_col).alias("_id"),
         F.col(group_col).alias("_g"),
         F.col(start_col).alias("_s"),
-        F.coalesce(F.col(end_col), F.lit(OPEN_END)).alias("_e"),
+        F.coalesce(F.col(end_col), local_ts(OPEN_END)).alias("_e"),
     ).filter(F.col("_s").isNotNull() & F.col("_g").isNotNull() & (F.col("_e") > F.col("_s")))
     events = stays.select("_id", "_g", F.col("_s").alias("_t"), F.lit(1).alias("_kind")).unionByName(
         stays.select("_id", "_g", F.col("_e").alias("_t"), F.lit(0).alias("_kind"))

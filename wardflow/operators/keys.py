@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import local_ts
 from wardflow.operators.ordering import with_position
 from wardflow.schema import TableSpec
 
@@ -39,7 +40,7 @@ def default_value(value, as_of: dt.datetime | None = None) -> Column:
     if value == "current_date":
         return F.lit(as_of.date()) if as_of else F.current_date()
     if value == "current_timestamp":
-        return F.lit(as_of) if as_of else F.localtimestamp()
+        return local_ts(as_of) if as_of else F.localtimestamp()
     return F.lit(value)
 
 

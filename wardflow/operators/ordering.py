@@ -25,7 +25,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", partiti
     ``order`` must be a total order (end it with a unique key) for the result
     to be repeatable.
     """
-    n = partitions or default_parallelism(df.sparkSession)
+    # As many ranges as the input has splits (which grow with its size), and at
+    # least the configured shuffle width, so each range stays a bounded slice.
+    n = partitions or max(default_parallelism(df.sparkSession), df.rdd.getNumPartitions())
     numbered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

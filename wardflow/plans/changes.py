@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions import full_name, round_money
+from wardflow.functions import full_name, local_ts, round_money
 from wardflow.operators.changes import delete_by_keys, split, update_by_keys, update_where
 from wardflow.operators.keys import assign_serial_keys, next_key
 from wardflow.operators.runtime import scratch_folder
@@ -75,12 +75,12 @@ def audit_cancelled_appointments(
     rows = (
         t["appointments"]
         .distinct()
-        .filter((F.col("status") == CANCELLED) & (F.col("date_time") < F.lit(cutoff)))
+        .filter((F.col("status") == CANCELLED) & (F.col("date_time") < local_ts(cutoff)))
         .join(patients, "patient_id")
         .join(doctors, "doctor_id")
         .select(
             F.col("appointment_id").alias("original_appt_id"),
-            F.lit(run_at).alias("cancel_date"),
+            local_ts(run_at).alias("cancel_date"),
             "patient_full_name",
             "doctor_full_name",
             F.col("date_time").alias("scheduled_date"),
@@ -332,10 +332,10 @@ def archive_old_appointments(
     """
     appts = Tables(spark, source)["appointments"].distinct()
     moved, live = split(
-        appts, (F.col("date_time") < F.lit(cutoff)) & F.col("status").isin(COMPLETED, CANCELLED)
+        appts, (F.col("date_time") < local_ts(cutoff)) & F.col("status").isin(COMPLETED, CANCELLED)
     )
     archive = moved.select(
-        "appointment_id", "date_time", "status", "patient_id", "doctor_id", F.lit(run_at).alias("archived_at")
+        "appointment_id", "date_time", "status", "patient_id", "doctor_id", local_ts(run_at).alias("archived_at")
     )
     store = _store(spark, target, "archive")
     store.commit(

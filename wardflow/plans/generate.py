@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions import local_ts
 from wardflow.schema import APPOINTMENT_STATUSES, GENDERS, ROOM_TYPES, SPECS, load_order
 
 # Row counts of the three standard sizes.
@@ -117,7 +118,7 @@ def patients(spark: SparkSession, n: int, seed: int, as_of: dt.date, partitions:
 def appointments(spark: SparkSession, n: int, n_patients: int, n_doctors: int, seed: int, partitions: int | None = None) -> DataFrame:
     """Random patient, doctor and status, within one year of minutes from 2023-01-01 08:00."""
     i = F.col("_id")
-    when = F.lit(START) + F.make_dt_interval(mins=(_draw(seed, "appt_time", i) % MINUTES_PER_YEAR).cast("int"))
+    when = local_ts(START) + F.make_dt_interval(mins=(_draw(seed, "appt_time", i) % MINUTES_PER_YEAR).cast("int"))
     booked = when - F.make_dt_interval(days=(_draw(seed, "appt_lead", i) % 30).cast("int"))
     return _ids(spark, n, partitions).select(
         i.alias("appointment_id"),
@@ -134,7 +135,7 @@ def admissions(
 ) -> DataFrame:
     """Three random parents; admitted on day 0 to 300; a stay of 1 to 15 days; a sentence as diagnosis."""
     i = F.col("_id")
-    start = F.lit(START) + F.make_dt_interval(days=(_draw(seed, "adm_day", i) % 301).cast("int"))
+    start = local_ts(START) + F.make_dt_interval(days=(_draw(seed, "adm_day", i) % 301).cast("int"))
     end = start + F.make_dt_interval(days=(_draw(seed, "adm_stay", i) % 15 + 1).cast("int"))
     words = F.transform(
         F.sequence(F.lit(1), (_draw(seed, "dx_len", i) % 6 + 3).cast("int")),

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions import local_ts
 from wardflow.operators import quality as q
 from wardflow.operators.keys import assign_serial_keys, next_key, with_defaults
 from wardflow.operators.runtime import scratch_folder
@@ -237,9 +238,9 @@ def incremental_load(spark: SparkSession, rows: DataFrame, store: TableStore, bo
     mark = store.read(HIGH_WATER).agg(F.max("recorded_at")).first()[0] if store.has(HIGH_WATER) else None
     if mark is not None and mark >= bound:
         return store.read(APPOINTMENTS.name, APPOINTMENTS.schema)
-    window = F.col("recorded_at") <= F.lit(bound)
+    window = F.col("recorded_at") <= local_ts(bound)
     if mark is not None:
-        window = window & (F.col("recorded_at") > F.lit(mark))
+        window = window & (F.col("recorded_at") > local_ts(mark))
     fresh = rows.filter(window)
     current = store.read(APPOINTMENTS.name, APPOINTMENTS.schema) if store.has(APPOINTMENTS.name) else None
     combined = fresh if current is None else current.unionByName(fresh)

@@ -26,6 +26,8 @@ from wardflow.functions import (
     email_domain,
     format_currency,
     hours_between,
+    local_ts,
+    micros_between,
     month_name,
     month_start,
     normalized_email_domain,
@@ -190,7 +192,7 @@ def report_monthly_share(
     end: dt.datetime = dt.datetime(2023, 12, 31),
 ) -> DataFrame:
     """Appointments per month between two inclusive instants, with each month's percent of the total."""
-    a = _t(spark, source)["appointments"].distinct().filter(F.col("date_time").between(F.lit(start), F.lit(end)))
+    a = _t(spark, source)["appointments"].distinct().filter(F.col("date_time").between(local_ts(start), local_ts(end)))
     months = a.groupBy(F.month("date_time").alias("month_number"), month_name("date_time").alias("month_name")).agg(
         F.count(F.lit(1)).alias("appointments")
     )
@@ -318,7 +320,7 @@ def room_type_revenue_by_month(spark: SparkSession, source) -> DataFrame:
 def open_stays_as_of(spark: SparkSession, source, as_of: dt.datetime = dt.datetime(2023, 7, 1, 12, 0)) -> DataFrame:
     """Admissions in progress at ``as_of`` with whole hours stayed so far."""
     t = _t(spark, source)
-    at = F.lit(as_of)
+    at = local_ts(as_of)
     stays = (
         t["admissions"]
         .distinct()
@@ -432,7 +434,7 @@ def approx_top_diagnosis_words(spark: SparkSession, source, top: int = 20) -> Da
 def late_arrivals_by_day(spark: SparkSession, source) -> DataFrame:
     """Per arrival date of status changes: changes, those over 24 hours late, and the longest delay in hours."""
     u = _t(spark, source)["appointment_updates"].distinct()
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("recorded_at"))
+    delay_us = micros_between("changed_at", "recorded_at")
     return (
         u.groupBy(F.to_date("recorded_at").alias("arrival_date"))
         .agg(
@@ -457,7 +459,7 @@ def consistent_room_totals(
     used = (
         t["admissions"]
         .distinct()
-        .filter(F.col("admission_date") >= F.lit(since))
+        .filter(F.col("admission_date") >= local_ts(since))
         .join(t["rooms"].select("room_id", "room_type", "daily_rate"), "room_id")
     )
     rolled = used.rollup("room_type").agg(
@@ -487,7 +489,7 @@ def readmissions_within_30_days(spark: SparkSession, source, days: int = 30) ->
         ["patient_id"],
         [F.col("admission_date").asc(), F.col("admission_id").asc()],
     )
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_discharge_date"), F.col("admission_date"))
+    gap_us = micros_between("prev_discharge_date", "admission_date")
     return pairs.filter(
         F.col("prev_discharge_date").isNotNull() & (gap_us >= 0) & (gap_us <= F.lit(days * 86_400_000_000))
     ).select(

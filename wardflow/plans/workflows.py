@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions import local_ts
 from wardflow.operators.keys import assign_serial_keys, next_key
 from wardflow.operators.runtime import materialize, scratch_folder
 from wardflow.plans.changes import DEFAULT_RUN_AT
@@ -116,7 +117,7 @@ def close_and_admit(
     new_adm = assign_serial_keys(
         decided.filter(ok).select(
             "request_id",
-            F.lit(run_at).alias("admission_date"),
+            local_ts(run_at).alias("admission_date"),
             F.lit(None).cast("timestamp_ntz").alias("discharge_date"),
             "diagnosis",
             F.col("a_patient").alias("patient_id"),
@@ -202,7 +203,7 @@ def admit_with_fallback(
     new_adm = assign_serial_keys(
         new_pat.select(
             "request_id",
-            F.lit(run_at).alias("admission_date"),
+            local_ts(run_at).alias("admission_date"),
             F.lit(None).cast("timestamp_ntz").alias("discharge_date"),
             F.col("_adm_diag").alias("diagnosis"),
             "patient_id",
@@ -269,7 +270,7 @@ def admit_by_natural_key(
         decided.filter(ok).select(
             "order_id",
             "ordered_at",
-            F.lit(run_at).alias("admission_date"),
+            local_ts(run_at).alias("admission_date"),
             F.lit(None).cast("timestamp_ntz").alias("discharge_date"),
             "diagnosis",
             F.col("_patient").alias("patient_id"),
