@@ -128,3 +128,18 @@ def test_incremental_rerun_changes_nothing(spark, sf001, scratch_dir):
     assert first == again
     final = loading.incremental_load(spark, rows, store, dt.datetime(2100, 1, 1))
     assert final.count() == rows.select("appointment_id").distinct().count()
+
+
+def test_incremental_with_compaction_matches_one_run(spark, sf001, scratch_dir):
+    rows = spark.read.parquet(f"{sf001}/appointments.parquet")
+    one = TableStore(spark, os.path.join(scratch_dir, "incr-one"))
+    whole = rows_of_spark(loading.incremental_load(spark, rows, one, dt.datetime(2100, 1, 1)))
+    many = TableStore(spark, os.path.join(scratch_dir, "incr-many"))
+    bounds = loading.period_bounds(rows, 2)
+    out = None
+    for i, b in enumerate(bounds):
+        out = loading.incremental_load(spark, rows, many, b, compact_every=3)
+        if i % 2 == 0:
+            out = loading.incremental_load(spark, rows, many, b, compact_every=3)
+    assert rows_of_spark(out) == whole
+    assert many.has(loading.BASE)

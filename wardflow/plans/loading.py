@@ -226,31 +226,63 @@ def apply_defaults(spark: SparkSession, source) -> DataFrame:
 
 
 HIGH_WATER = "_high_water"
+BASE = "appointments_base"
+DELTA = "appointments_delta"
 
 
-def incremental_load(spark: SparkSession, rows: DataFrame, store: TableStore, bound: dt.datetime) -> DataFrame:
+def _latest_per_id(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("appointment_id").agg(
+        F.max(F.struct("recorded_at", "date_time", "status", "patient_id", "doctor_id")).alias("r")
+    )
+    return latest.select("appointment_id", "r.date_time", "r.status", "r.patient_id", "r.doctor_id", "r.recorded_at")
+
+
+def incremental_table(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The stored appointments: the compacted base with every loaded delta upserted by appointment_id.
+
+    Only rows whose id occurs in a delta are regrouped; the rest of the base
+    passes through an anti join against the (small) set of changed ids.
+    """
+    schema = APPOINTMENTS.schema
+    base = store.read(BASE, schema) if store.has(BASE) else spark.createDataFrame([], schema)
+    if not store.has(DELTA):
+        return base
+    delta = store.read(DELTA, schema)
+    changed = delta.select("appointment_id").distinct()
+    untouched = base.join(changed, "appointment_id", "left_anti")
+    merged = _latest_per_id(base.join(changed, "appointment_id", "left_semi").unionByName(delta))
+    return untouched.unionByName(merged.select(*APPOINTMENTS.columns))
+
+
+def incremental_load(
+    spark: SparkSession, rows: DataFrame, store: TableStore, bound: dt.datetime, compact_every: int = 12
+) -> DataFrame:
     """Load rows recorded after the stored high-water mark and at most ``bound``; upsert by appointment_id.
 
-    The new table version and the new mark are committed together, so a
-    stopped run leaves the previous state and a rerun of the same bound finds
-    nothing new.  Per appointment the row with the greatest recorded_at wins.
+    A run appends only its new rows to the delta and moves the mark, in one
+    commit, so a stopped run leaves the previous state and a rerun of the same
+    bound finds nothing new.  Every ``compact_every`` runs the deltas are
+    folded into the base.  Per appointment the row with the greatest
+    recorded_at wins.
     """
     mark = store.read(HIGH_WATER).agg(F.max("recorded_at")).first()[0] if store.has(HIGH_WATER) else None
     if mark is not None and mark >= bound:
-        return store.read(APPOINTMENTS.name, APPOINTMENTS.schema)
+        return incremental_table(spark, store)
     window = F.col("recorded_at") <= local_ts(bound)
     if mark is not None:
         window = window & (F.col("recorded_at") > local_ts(mark))
-    fresh = rows.filter(window)
-    current = store.read(APPOINTMENTS.name, APPOINTMENTS.schema) if store.has(APPOINTMENTS.name) else None
-    combined = fresh if current is None else current.unionByName(fresh)
-    latest = combined.groupBy("appointment_id").agg(
-        F.max(F.struct("recorded_at", "date_time", "status", "patient_id", "doctor_id")).alias("r")
-    )
-    table = latest.select("appointment_id", "r.date_time", "r.status", "r.patient_id", "r.doctor_id", "r.recorded_at")
+    fresh = rows.filter(window).select(*APPOINTMENTS.columns)
     new_mark = spark.createDataFrame([(bound,)], "recorded_at timestamp_ntz")
-    store.commit({APPOINTMENTS.name: table, HIGH_WATER: new_mark})
-    return store.read(APPOINTMENTS.name, APPOINTMENTS.schema)
+    store.commit({DELTA: fresh, HIGH_WATER: new_mark}, mode={DELTA: "append"})
+    if len(store.parts(DELTA, store.version_of(DELTA))) >= compact_every:
+        compact_incremental(spark, store)
+    return incremental_table(spark, store)
+
+
+def compact_incremental(spark: SparkSession, store: TableStore) -> None:
+    """Fold the loaded deltas into a new base and start an empty delta, in one commit."""
+    table = incremental_table(spark, store)
+    store.commit({BASE: table, DELTA: spark.createDataFrame([], APPOINTMENTS.schema)})
 
 
 def period_bounds(rows: DataFrame, months: int = 3, column: str = "recorded_at") -> list[dt.datetime]:
