@@ -32,6 +32,8 @@ REPORTS = [
     "consistent_room_totals",
     "readmissions_within_30_days",
     "room_double_bookings",
+    "room_occupancy_by_day",
+    "doctor_weekly_load",
 ]
 
 

@@ -513,3 +513,63 @@ def room_double_bookings(spark: SparkSession, source) -> DataFrame:
     )
 
 
+
+
+def room_occupancy_by_day(spark: SparkSession, source, as_of: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Rooms and stays occupying each calendar day, per room type, for capacity planning.
+
+    A distinct admission with a known room occupies [admission_date,
+    discharge_date); an open stay runs to the end of ``as_of``, and a stay
+    whose discharge is not after its admission occupies nothing.  A day
+    counts a stay when the stay holds any instant of it.  One row per day and
+    room type with any stay: day, room_type, rooms (distinct rooms occupied)
+    and stays.  Work is proportional to the stay-days produced; a busy room
+    or day is combined by partial aggregation.
+    """
+    t = _t(spark, source)
+    end_of_as_of = local_ts(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
+    stays = (
+        t["admissions"]
+        .distinct()
+        .filter(F.col("admission_date").isNotNull())
+        .withColumn("_end", F.coalesce(F.col("discharge_date"), end_of_as_of))
+        .filter(F.col("_end") > F.col("admission_date"))
+        .join(t["rooms"].select("room_id", "room_type"), "room_id")
+    )
+    # The last day held is the day of the last instant before the end.
+    last_day = F.when(
+        F.to_date("_end").cast("timestamp_ntz") == F.col("_end"), F.date_sub(F.to_date("_end"), 1)
+    ).otherwise(F.to_date("_end"))
+    days = stays.select(
+        "room_id", "room_type", F.explode(F.sequence(F.to_date("admission_date"), last_day)).alias("day")
+    )
+    return days.groupBy("day", "room_type").agg(
+        F.countDistinct("room_id").cast("bigint").alias("rooms"), F.count(F.lit(1)).cast("bigint").alias("stays")
+    )
+
+
+def doctor_weekly_load(spark: SparkSession, source) -> DataFrame:
+    """Completed appointments per known doctor and ISO week, against the doctor's mean week.
+
+    Columns: doctor_id, week_start (the Monday), completed, mean_completed
+    (over the doctor's weeks with any completed appointment) and
+    above_mean_pct = completed * 100 / mean - 100, rounded to 2 decimals.
+    """
+    t = _t(spark, source)
+    weekly = (
+        t["appointments"]
+        .distinct()
+        .filter(F.col("status") == COMPLETED)
+        .groupBy("doctor_id", F.date_trunc("week", "date_time").cast("date").alias("week_start"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("completed"))
+        .join(t["doctors"].select("doctor_id"), "doctor_id", "left_semi")
+    )
+    # One row per doctor and week reaches this window, never the appointments themselves.
+    mean = F.avg("completed").over(Window.partitionBy("doctor_id"))
+    return weekly.select(
+        "doctor_id",
+        "week_start",
+        "completed",
+        mean.alias("mean_completed"),
+        F.round(F.col("completed") * 100 / mean - 100, 2).alias("above_mean_pct"),
+    )
