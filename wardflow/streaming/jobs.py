@@ -8,8 +8,9 @@ loss or repeats.  Sinks are written per micro-batch into ``batch_id=<n>``
 folders with overwrite, so a micro-batch replayed after a failure rewrites the
 same folder instead of adding rows twice.
 
-State is bounded by the keys that matter: the latest change per appointment,
-the first cancellation per appointment, one count per month and status.
+State is bounded by the keys that matter: the first cancellation per
+appointment and one count per month and status; the latest change per
+appointment needs no state, because it is a maximum combined when read.
 Deduplication of repeated rows keeps only the rows inside the watermark on
 arrival time (``recorded_at``), because an exact repeat arrives with the same
 ``recorded_at`` as the original.
@@ -93,34 +94,38 @@ def stream_status_updates(
     checkpoint_root: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Apply the status change feed as it arrives, keeping each appointment's latest valid change.
 
-    One query keeps, in streaming state, the winning change per appointment
-    (greatest changed_at, then recorded_at, then status) and writes the
-    winners that changed in each micro-batch; a late change never replaces a
-    newer winner.  A second query quarantines invalid and orphan changes.
-    ``stored_appointments`` gives the resulting table.
+    Each micro-batch writes, for every appointment it touches, its best valid
+    change (greatest changed_at, then recorded_at, then status), and
+    quarantines invalid and orphan changes.  Because the winner is a maximum,
+    combining the per-batch winners in any order gives the latest change
+    overall, so a late change never replaces a newer one, and no streaming
+    state has to grow with the number of appointments.  ``stored_appointments``
+    gives the resulting table.
     """
     changes = read_feed(spark, feed, APPOINTMENT_UPDATES_SCHEMA, max_files_per_trigger)
     checked = changes.join(_known_ids(appointments), "appointment_id", "left").withColumn("reason", _change_reason())
-    winners = (
-        checked.filter(F.col("reason").isNull())
-        .groupBy("appointment_id")
-        .agg(F.max(F.struct("changed_at", "recorded_at", "status")).alias("w"))
-    )
-    q1 = _start(
-        winners.writeStream.outputMode("update").foreachBatch(batch_writer(f"{out_root}/winners")),
-        f"{checkpoint_root}/winners",
-        available_now,
-    )
-    bad = checked.filter(F.col("reason").isNotNull()).drop("_known")
-    q2 = _start(
-        bad.writeStream.outputMode("append").format("parquet").option("path", f"{out_root}/quarantine"),
-        f"{checkpoint_root}/quarantine",
-        available_now,
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            winners = (
+                df.filter(F.col("reason").isNull())
+                .groupBy("appointment_id")
+                .agg(F.max(F.struct("changed_at", "recorded_at", "status")).alias("w"))
+            )
+            winners.write.mode("overwrite").parquet(f"{out_root}/winners/batch_id={batch_id}")
+            df.filter(F.col("reason").isNotNull()).drop("_known").write.mode("overwrite").parquet(
+                f"{out_root}/quarantine/batch_id={batch_id}"
+            )
+        finally:
+            df.unpersist()
+
+    return _start(
+        checked.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/updates", available_now
     )
-    return [q1, q2]
 
 
 def stored_appointments(spark: SparkSession, appointments: DataFrame, out_root: str) -> DataFrame:
