@@ -34,6 +34,7 @@ REPORTS = [
     "room_double_bookings",
     "room_occupancy_by_day",
     "doctor_weekly_load",
+    "patient_visit_gaps",
 ]
 
 

@@ -573,3 +573,35 @@ def doctor_weekly_load(spark: SparkSession, source) -> DataFrame:
         mean.alias("mean_completed"),
         F.round(F.col("completed") * 100 / mean - 100, 2).alias("above_mean_pct"),
     )
+
+
+def patient_visit_gaps(spark: SparkSession, source) -> DataFrame:
+    """Days between consecutive appointments of each known patient, for follow-up scheduling.
+
+    Over distinct appointment rows of patients in patients, ordered by
+    date_time then appointment_id: one row per patient with at least two
+    appointments: patient_id, visits, and the mean, shortest and longest gap
+    in days (fractional).  Predecessors come from global positions, so a
+    patient with a very large share of appointments is still split over tasks.
+    """
+    from wardflow.operators.intervals import previous_in_group
+
+    t = _t(spark, source)
+    appts = (
+        t["appointments"]
+        .distinct()
+        .join(t["patients"].select("patient_id"), "patient_id", "left_semi")
+        .select("appointment_id", "patient_id", "date_time")
+    )
+    pairs = previous_in_group(appts, ["patient_id"], [F.col("date_time").asc(), F.col("appointment_id").asc()])
+    gap_days = micros_between("prev_date_time", "date_time").cast("double") / 86_400_000_000
+    return (
+        pairs.groupBy("patient_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("visits"),
+            F.avg(gap_days).alias("mean_gap_days"),
+            F.min(gap_days).alias("min_gap_days"),
+            F.max(gap_days).alias("max_gap_days"),
+        )
+        .filter(F.col("visits") >= 2)
+    )
