@@ -1,4 +1,4 @@
-"""Table-change jobs against their reference SQL, and their laws."""
+"""Table-change jobs against their SQL statements, and their laws."""
 
 import datetime as dt
 from decimal import Decimal

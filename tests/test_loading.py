@@ -1,4 +1,4 @@
-"""Loading jobs: reference SQL, CSV round trips, failing loads, keys and defaults."""
+"""Loading jobs: SQL statements, CSV round trips, failing loads, keys and defaults."""
 
 import datetime as dt
 import os

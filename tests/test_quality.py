@@ -1,4 +1,4 @@
-"""Data-quality jobs against their reference SQL, plus hand-built edge cases."""
+"""Data-quality jobs against their SQL statements, plus hand-built edge cases."""
 
 import datetime as dt
 from decimal import Decimal

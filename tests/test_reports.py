@@ -1,4 +1,4 @@
-"""Reports against their reference SQL on the sample tables and on the odd copy
+"""Reports against their SQL statements on the sample tables and on the odd copy
 (nulls, repeated rows, repeated keys)."""
 
 import pytest

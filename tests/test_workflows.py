@@ -1,4 +1,4 @@
-"""Request workflows against their reference SQL, and their all-or-nothing outputs."""
+"""Request workflows against their SQL statements, and their all-or-nothing outputs."""
 
 import pytest
 

@@ -12,7 +12,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL (DuckDB dialect, tables as views under their names) for job ``name``."""
+    """The SQL statement of job ``name``'s result (DuckDB dialect, tables as views under their names)."""
     return resources.files("wardflow.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -8,9 +8,10 @@ loss or repeats.  Sinks are written per micro-batch into ``batch_id=<n>``
 folders with overwrite, so a micro-batch replayed after a failure rewrites the
 same folder instead of adding rows twice.
 
-State is bounded by the keys that matter: the first cancellation per
-appointment and one count per month and status; the latest change per
-appointment needs no state, because it is a maximum combined when read.
+State is bounded by the keys that matter: one count per month and status,
+and the rows inside the deduplication watermark.  The latest change and the
+first cancellation per appointment need no state: they are a maximum and a
+minimum, combined over the per-batch outputs when read.
 Deduplication of repeated rows keeps only the rows inside the watermark on
 arrival time (``recorded_at``), because an exact repeat arrives with the same
 ``recorded_at`` as the original.
@@ -150,20 +151,22 @@ def stream_cancellation_audit(
 ) -> StreamingQuery:
     """Record, per known appointment, the earliest changed_at of a change to 'Cancelada'.
 
-    The minimum is kept in streaming state, so a cancellation that arrives
-    after later changes still moves the date back, and later changes to other
-    statuses never remove the record.
+    Each micro-batch writes the earliest cancellation per appointment it
+    saw; the audit table is their minimum, so a cancellation arriving after
+    later changes still moves the date back, later changes to other statuses
+    never remove a record, and no state grows with the number of appointments.
     """
     changes = read_feed(spark, feed, APPOINTMENT_UPDATES_SCHEMA, max_files_per_trigger)
     cancelled = changes.filter(F.col("status") == CANCELLED).join(
         appointments.select("appointment_id").distinct(), "appointment_id", "left_semi"
     )
-    firsts = cancelled.groupBy("appointment_id").agg(F.min("changed_at").alias("first_cancelled_at"))
-    return _start(
-        firsts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{out_root}/first_cancelled")),
-        f"{checkpoint_root}/first_cancelled",
-        available_now,
-    )
+    out = f"{out_root}/first_cancelled"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        firsts = df.groupBy("appointment_id").agg(F.min("changed_at").alias("first_cancelled_at"))
+        firsts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(cancelled.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/first_cancelled", available_now)
 
 
 def cancellation_audit_table(spark: SparkSession, out_root: str) -> DataFrame:
