@@ -156,14 +156,13 @@ def report_visit_sequence(spark: SparkSession, source) -> DataFrame:
     """Number each patient's appointments from newest (1) to oldest; ties by appointment_id."""
     t = _t(spark, source)
     patients = t["patients"].select("patient_id", "first_name", "last_name")
-    appts = t["appointments"].distinct().join(patients.select("patient_id"), "patient_id", "left_semi")
+    # One join both drops unknown patients and brings the names along through the numbering.
+    appts = t["appointments"].distinct().select("appointment_id", "patient_id", "date_time", "status")
+    named = appts.join(patients, "patient_id")
     numbered = number_within_groups(
-        appts.select("appointment_id", "patient_id", "date_time", "status"),
-        ["patient_id"],
-        [F.col("date_time").desc(), F.col("appointment_id").asc()],
-        "visit_number",
+        named, ["patient_id"], [F.col("date_time").desc(), F.col("appointment_id").asc()], "visit_number"
     )
-    return numbered.join(patients, "patient_id").select(
+    return numbered.select(
         "appointment_id", "patient_id", "first_name", "last_name", "date_time", "status", "visit_number"
     )
 
