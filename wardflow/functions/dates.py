@@ -48,28 +48,25 @@ def micros_between(start, end) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 
 
-_micros_between = micros_between
+def _whole_units(start, end, unit: int) -> Column:
+    q = micros_between(start, end) / F.lit(unit)
+    # Truncate toward zero for either sign.
+    return F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q)).cast("bigint")
 
 
 def whole_days(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero (47h is 1, -24h is -1)."""
-    m = _micros_between(start, end)
-    return F.when(m >= 0, F.floor(m / F.lit(MICROS_PER_DAY))).otherwise(-F.floor(-m / F.lit(MICROS_PER_DAY))).cast(
-        "bigint"
-    )
+    return _whole_units(start, end, MICROS_PER_DAY)
 
 
 def whole_hours(start, end) -> Column:
     """Whole hours from ``start`` to ``end``, truncated toward zero."""
-    m = _micros_between(start, end)
-    return F.when(m >= 0, F.floor(m / F.lit(MICROS_PER_HOUR))).otherwise(
-        -F.floor(-m / F.lit(MICROS_PER_HOUR))
-    ).cast("bigint")
+    return _whole_units(start, end, MICROS_PER_HOUR)
 
 
 def hours_between(start, end) -> Column:
     """Elapsed hours as a fraction (double)."""
-    return _micros_between(start, end).cast("double") / F.lit(float(MICROS_PER_HOUR))
+    return micros_between(start, end).cast("double") / F.lit(float(MICROS_PER_HOUR))
 
 
 def age_years(birth, as_of) -> Column:

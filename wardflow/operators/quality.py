@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.schema import SPECS, TableSpec
+from wardflow.schema import TableSpec
 
 REASONS = "reasons"
 
@@ -75,7 +75,7 @@ def annotate(
     existing (for a cascading load, the accepted parent rows).
     """
     rows = df.distinct()
-    flags: list[str] = []
+    flags: list[tuple[str, str]] = []
     if include_keys:
         for column, rule in key_columns(spec):
             flag = f"_k_{column}"
@@ -198,7 +198,3 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def spec_of(name: str) -> TableSpec:
-    return SPECS[name]
