@@ -72,3 +72,23 @@ def test_top_words_within_bounds(spark, request, folder):
     for w, n in counts.items():
         if n > twentieth + 0.02 * total:
             assert w in got
+
+
+def test_distinct_patients_large_groups(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up appointments: doctor d sees 5,000 * d distinct patients in January, each twice.
+    ids = spark.range(0, 60000).select(
+        (F.col("id") % 4 + 1).alias("doctor_id"), (F.col("id") // 4 + 1).alias("patient_id")
+    ).filter(F.col("patient_id") <= F.col("doctor_id") * 5000)
+    rows = ids.unionByName(ids).select(
+        F.monotonically_increasing_id().alias("appointment_id"),
+        F.lit("2023-01-15 10:00:00").cast("timestamp_ntz").alias("date_time"),
+        F.lit("Completada").alias("status"),
+        "patient_id",
+        "doctor_id",
+        F.lit("2023-01-01 10:00:00").cast("timestamp_ntz").alias("recorded_at"),
+    )
+    got = {r.doctor_id: r.patients for r in reports.approx_distinct_patients_per_doctor(spark, {"appointments": rows}).collect()}
+    for d, est in got.items():
+        assert abs(est - 5000 * d) <= 0.05 * 5000 * d

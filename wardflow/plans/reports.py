@@ -398,8 +398,13 @@ def approx_stay_hours_quantiles(spark: SparkSession, source, accuracy: int = 100
     )
 
 
-def approx_distinct_patients_per_doctor(spark: SparkSession, source, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients per doctor and month (HyperLogLog++); a single patient is counted exactly."""
+def approx_distinct_patients_per_doctor(spark: SparkSession, source, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct patients per doctor and month (HyperLogLog++); a single patient is counted exactly.
+
+    At rsd 0.02 each group's sketch holds 4,096 registers (about 1.6% standard
+    error, so 95% of estimates fall within about 3.2%), small enough that
+    millions of doctor-months aggregate without large buffers.
+    """
     a = _t(spark, source)["appointments"]
     g = a.groupBy("doctor_id", month_start("date_time").alias("month")).agg(
         F.approx_count_distinct("patient_id", rsd).alias("_est"),
