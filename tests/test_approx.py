@@ -78,8 +78,8 @@ def test_distinct_patients_large_groups(spark):
     from pyspark.sql import functions as F
 
     # Made-up appointments: doctor d sees 5,000 * d distinct patients in January, each twice.
-    ids = spark.range(0, 60000).select(
-        (F.col("id") % 4 + 1).alias("doctor_id"), (F.col("id") // 4 + 1).alias("patient_id")
+    ids = spark.range(0, 80000).select(
+        (F.col("id") % 4 + 1).alias("doctor_id"), (F.floor(F.col("id") / 4) + 1).alias("patient_id")
     ).filter(F.col("patient_id") <= F.col("doctor_id") * 5000)
     rows = ids.unionByName(ids).select(
         F.monotonically_increasing_id().alias("appointment_id"),
