@@ -26,6 +26,7 @@ from wardflow.functions import (
     email_domain,
     format_currency,
     hours_between,
+    letter_words,
     local_ts,
     micros_between,
     month_name,
@@ -35,6 +36,7 @@ from wardflow.functions import (
     whole_days,
     whole_hours,
 )
+from wardflow.operators.intervals import overlapping_pairs, previous_in_group
 from wardflow.operators.ordering import number_within_groups
 from wardflow.schema import CANCELLED, COMPLETED, SCHEDULED
 from wardflow.sources.tables import Tables
@@ -422,8 +424,6 @@ def approx_top_diagnosis_words(spark: SparkSession, source, top: int = 20) -> Da
     Counting uses partial aggregation per word, so the counts are exact and
     hot words are combined map-side before the shuffle.
     """
-    from wardflow.functions import letter_words
-
     a = _t(spark, source)["admissions"].distinct().filter(F.col("diagnosis").isNotNull())
     words = a.select(F.explode(letter_words("diagnosis")).alias("word"))
     return (
@@ -485,8 +485,6 @@ def consistent_room_totals(
 
 def readmissions_within_30_days(spark: SparkSession, source, days: int = 30) -> DataFrame:
     """Admissions starting 0 to ``days`` days after the same patient's previous discharge."""
-    from wardflow.operators.intervals import previous_in_group
-
     a = _t(spark, source)["admissions"].distinct().filter(F.col("admission_date").isNotNull())
     pairs = previous_in_group(
         a.select("admission_id", "patient_id", "admission_date", "discharge_date"),
@@ -506,8 +504,6 @@ def readmissions_within_30_days(spark: SparkSession, source, days: int = 30) ->
 
 def room_double_bookings(spark: SparkSession, source) -> DataFrame:
     """Pairs of admissions holding the same room at overlapping times."""
-    from wardflow.operators.intervals import overlapping_pairs
-
     a = _t(spark, source)["admissions"].distinct().filter(F.col("admission_date").isNotNull())
     return overlapping_pairs(a, "admission_id", "room_id", "admission_date", "discharge_date").select(
         F.col("first_id").alias("first_admission_id"),
@@ -588,8 +584,6 @@ def patient_visit_gaps(spark: SparkSession, source) -> DataFrame:
     in days (fractional).  Predecessors come from global positions, so a
     patient with a very large share of appointments is still split over tasks.
     """
-    from wardflow.operators.intervals import previous_in_group
-
     t = _t(spark, source)
     appts = (
         t["appointments"]

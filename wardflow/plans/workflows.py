@@ -141,7 +141,6 @@ def _patient_request_reason(requests: DataFrame, patients: DataFrame) -> DataFra
     """Requests with ``patient_reason``: why the new patient is invalid, NULL when valid."""
     known = patients.select("dni").distinct().withColumn("_known", F.lit(True))
     shared = requests.groupBy("dni").agg(F.count(F.lit(1)).alias("_same_dni"))
-    limit = PATIENTS.lengths["first_name"]
     r = requests.join(known, "dni", "left").join(shared, "dni", "left")
     reason = first_reason(
         ("dni_registered", F.col("_known")),
@@ -149,7 +148,7 @@ def _patient_request_reason(requests: DataFrame, patients: DataFrame) -> DataFra
         ("nn_first_name", F.col("first_name").isNull()),
         ("nn_last_name", F.col("last_name").isNull()),
         ("nn_birth_date", F.col("birth_date").isNull()),
-        ("len_first_name", F.length("first_name") > limit),
+        ("len_first_name", F.length("first_name") > PATIENTS.lengths["first_name"]),
         ("len_last_name", F.length("last_name") > PATIENTS.lengths["last_name"]),
         ("chk_patient_gender", F.col("gender").isNotNull() & ~F.col("gender").isin(*GENDERS)),
         ("nn_dni", F.col("dni").isNull()),
