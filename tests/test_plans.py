@@ -57,3 +57,19 @@ def test_no_window_over_fact_rows(spark, sf001):
     # the one over per-partition offsets.
     text = plan_text(reports.report_visit_sequence(spark, sf001))
     assert "Window" not in text.split("== Physical Plan ==")[-1] or "_pos_part" in text
+
+
+def test_bucketed_sources_join_without_shuffle(spark, sf001):
+    suffix = "_bucketed_by_patient"
+    for t in ("appointments", "patients"):
+        spark.read.parquet(f"{sf001}/{t}.parquet").write.mode("overwrite").bucketBy(8, "patient_id").sortBy(
+            "patient_id"
+        ).saveAsTable(t + suffix)
+    source = {"appointments": spark.table("appointments" + suffix), "patients": spark.table("patients" + suffix)}
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(reports.patients_without_appointments(spark, source))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange" not in text and "SortMergeJoin" in text
