@@ -62,6 +62,12 @@ def repeated_key_values(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def conflicts_with_stored(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """Distinct non-null values of ``column`` in ``batch`` that stored rows already hold (a semi join)."""
+    keys = batch.select(column).filter(F.col(column).isNotNull()).distinct()
+    return keys.join(stored.select(column), column, "left_semi")
+
+
 def annotate(
     df: DataFrame,
     spec: TableSpec,

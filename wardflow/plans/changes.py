@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wardflow.functions import full_name, local_ts, round_money
 from wardflow.operators.changes import delete_by_keys, split, update_by_keys, update_where
 from wardflow.operators.keys import assign_serial_keys, next_key
+from wardflow.operators.quality import conflicts_with_stored
 from wardflow.operators.runtime import scratch_folder
 from wardflow.schema import (
     APPOINTMENTS,
@@ -135,7 +136,7 @@ def insert_rooms(
         [(i, n, ty, r) for i, (n, ty, r) in enumerate(rows)],
         "_ord long, room_number string, room_type string, daily_rate decimal(10,2)",
     )
-    conflicts = new.join(rooms.select("room_number"), "room_number", "left_semi").select("room_number")
+    conflicts = conflicts_with_stored(new, rooms, "room_number")
     clash = [r[0] for r in conflicts.limit(len(rows)).collect()]
     if clash:
         message = f"room numbers already exist: {sorted(clash)}"
