@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--source", required=True, help="folder holding <table>.parquet per table")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     run.add_argument("--target", help="table store root for jobs that write tables")
     run.add_argument("--param", action="append", default=[], help="name=value")
     run.add_argument("--checkpoint-dir", help="shared folder for checkpoints (when the session has none)")
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"wardflow-{args.job}", checkpoint_dir=args.checkpoint_dir)
     result = fn(spark, args.source, **params)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
 

@@ -111,18 +111,18 @@ def quarantine_appointments(spark: SparkSession, source, target: str | None = No
     input row with its decision.
     """
     t = Tables(spark, source)
-    decided = split_appointments(t["appointments"], t["patients"], t["doctors"])
     store = TableStore(spark, target or scratch_folder(spark, "quarantine"))
-    decided.write.mode("overwrite").parquet(f"{store.root}/_staging/decided")
-    decided = spark.read.parquet(f"{store.root}/_staging/decided")
-    store.commit(
-        {
-            "appointments": decided.filter("accepted").select(*APPOINTMENTS.columns),
-            "appointments_quarantine": decided.filter(~F.col("accepted")).select(
-                F.lit("appointments").alias("table_name"), *APPOINTMENTS.columns, q.REASONS
-            ),
-        }
+    tx = store.begin()
+    # Decided once and staged, so both outputs come from the same decisions.
+    decided = tx.write("_appointments_decided", split_appointments(t["appointments"], t["patients"], t["doctors"]))
+    tx.write(APPOINTMENTS.name, decided.filter("accepted").select(*APPOINTMENTS.columns))
+    tx.write(
+        "appointments_quarantine",
+        decided.filter(~F.col("accepted")).select(
+            F.lit("appointments").alias("table_name"), *APPOINTMENTS.columns, q.REASONS
+        ),
     )
+    tx.commit()
     return decided
 
 

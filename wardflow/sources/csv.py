@@ -47,9 +47,9 @@ def _as_text(field: T.StructField) -> Column:
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as headerless CSV files under ``folder`` (one file per partition)."""
+    """Write ``df`` as headerless CSV files into the new folder ``folder`` (one file per partition)."""
     text = df.select(*[_as_text(f) for f in df.schema.fields])
-    text.write.mode("overwrite").options(**_COMMON, emptyValue='""', quoteAll="false").csv(folder)
+    text.write.mode("errorifexists").options(**_COMMON, emptyValue='""', quoteAll="false").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

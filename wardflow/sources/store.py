@@ -1,12 +1,13 @@
 """A folder of tables with all-or-nothing commits.
 
 Parquet folders have no transactions.  A commit here writes every table of
-the change to a fresh ``<root>/<table>/version=<n>`` folder and only then
-writes one marker under ``<root>/_commits/version=<n>`` listing the tables.
-Readers resolve each table to the newest committed version that holds it, so
-a crash before the marker leaves the previous state fully visible and the
-half-written folders are never read (the next commit reuses the number and
-overwrites them).  Concurrent writers to one root are not supported.
+the change to a fresh folder ``<root>/<table>/v<n>-<token>`` and only then
+writes one marker under ``<root>/_commits/version=<n>/attempt=<token>``
+listing the folders.  Readers resolve each table to the newest committed
+version that holds it, so a crash before the marker leaves the previous state
+fully visible; the folders of a crashed attempt are never read, and never
+overwritten or removed (every attempt writes new folders only).  Concurrent
+writers to one root are not supported.
 
 An append commit references the previous version's folders and adds a new
 one, so appending never rewrites stored files.
@@ -18,26 +19,27 @@ table per commit) is read once per store object and kept up to date locally.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
-_LOG_SCHEMA = "table_name string, carried string, version int"
+_LOG_SCHEMA = "table_name string, folders string, version int, attempt string"
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: list[tuple[int, str, str | None]] | None = None
+        self._log: list[tuple[int, str, list[str]]] | None = None
 
-    def _entries(self) -> list[tuple[int, str, str | None]]:
+    def _entries(self) -> list[tuple[int, str, list[str]]]:
         if self._log is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{COMMITS}").collect()
-                self._log = [(int(r.version), r.table_name, r.carried) for r in rows]
+                self._log = [(int(r.version), r.table_name, r.folders.split(",")) for r in rows]
             except AnalysisException:
                 self._log = []
         return self._log
@@ -49,9 +51,6 @@ class TableStore:
         versions = [v for v, t, _ in self._entries() if t == name]
         return max(versions) if versions else None
 
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/version={version}"
-
     def begin(self) -> Transaction:
         """Start a multi-table change; nothing is visible until ``Transaction.commit``."""
         return Transaction(self, self.current_version() + 1)
@@ -67,19 +66,18 @@ class TableStore:
             tx.write(name, df, append=(dict(mode or {}).get(name) == "append"))
         return tx.commit()
 
-    def parts(self, name: str, version: int) -> list[str]:
-        """Folders making up ``name`` at ``version`` (its own plus any carried by appends)."""
-        carried = next((c for v, t, c in self._entries() if v == version and t == name), None)
-        return (carried.split(",") if carried else []) + [self.path(name, version)]
+    def parts(self, name: str, version: int | None = None) -> list[str]:
+        """Folders making up ``name`` at ``version`` (default: the newest), appended parts included."""
+        version = self.version_of(name) if version is None else version
+        return next((f for v, t, f in self._entries() if v == version and t == name), [])
 
     def read(self, name: str, schema=None) -> DataFrame:
-        version = self.version_of(name)
-        if version is None:
+        if self.version_of(name) is None:
             raise KeyError(f"no committed version of {name} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*self.parts(name, version))
+        return reader.parquet(*self.parts(name))
 
     def has(self, name: str) -> bool:
         return self.version_of(name) is not None
@@ -91,19 +89,24 @@ class Transaction:
     def __init__(self, store: TableStore, version: int):
         self.store = store
         self.version = version
-        self.carried: dict[str, list[str]] = {}
+        self.token = uuid.uuid4().hex
+        self.folders: dict[str, list[str]] = {}
+
+    def path(self, name: str) -> str:
+        return f"{self.store.root}/{name}/v{self.version}-{self.token}"
 
     def write(self, name: str, df: DataFrame, append: bool = False) -> DataFrame:
-        """Stage ``df`` as table ``name`` and return the staged rows, read back."""
-        path = self.store.path(name, self.version)
-        df.write.mode("overwrite").parquet(path)
-        prev = self.store.version_of(name) if append else None
-        self.carried[name] = self.store.parts(name, prev) if prev is not None else []
-        return self.store.spark.read.schema(df.schema).parquet(*(self.carried[name] + [path]))
+        """Stage ``df`` as table ``name`` in a new folder and return the staged rows, read back."""
+        path = self.path(name)
+        df.write.mode("errorifexists").parquet(path)
+        carried = self.store.parts(name) if append and self.store.has(name) else []
+        self.folders[name] = carried + [path]
+        return self.store.spark.read.schema(df.schema).parquet(*self.folders[name])
 
     def commit(self) -> int:
-        rows = [(name, ",".join(parts) or None) for name, parts in self.carried.items()]
-        marker = self.store.spark.createDataFrame(rows, "table_name string, carried string")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.store.root}/{COMMITS}/version={self.version}")
-        self.store._entries().extend((self.version, n, c) for n, c in rows)
+        rows = [(name, ",".join(folders)) for name, folders in self.folders.items()]
+        marker = self.store.spark.createDataFrame(rows, "table_name string, folders string")
+        target = f"{self.store.root}/{COMMITS}/version={self.version}/attempt={self.token}"
+        marker.coalesce(1).write.mode("errorifexists").parquet(target)
+        self.store._entries().extend((self.version, n, f) for n, f in self.folders.items())
         return self.version

@@ -4,9 +4,10 @@ Feeds are folders of Parquet files that grow as batches arrive (any source
 Spark can stream from works the same way).  Every job keeps its progress and
 state in a checkpoint folder, so it can be stopped at any moment and started
 again: the next start resumes after the last committed micro-batch, without
-loss or repeats.  Sinks are written per micro-batch into ``batch_id=<n>``
-folders with overwrite, so a micro-batch replayed after a failure rewrites the
-same folder instead of adding rows twice.
+loss or repeats.  Each attempt at a micro-batch writes its own new folder
+``batch_id=<n>/attempt=<token>``, and readers take one attempt per batch, so a
+micro-batch replayed after a failure is never counted twice and nothing
+written earlier is overwritten.
 
 State is bounded by the keys that matter: one count per month and status,
 and the rows inside the deduplication watermark.  The latest change and the
@@ -22,6 +23,7 @@ run); otherwise the queries keep running and are returned to the caller.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,11 +48,16 @@ def read_feed(spark: SparkSession, folder: str, schema, max_files_per_trigger: i
     return reader.parquet(folder)
 
 
+def attempt_path(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at one micro-batch: ``folder/batch_id=<n>/attempt=<token>``."""
+    return f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink writing each micro-batch to ``folder/batch_id=<n>``; replays overwrite."""
+    """foreachBatch sink writing each micro-batch attempt to its own new folder."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        df.write.mode("errorifexists").parquet(attempt_path(folder, batch_id))
 
     return write
 
@@ -65,10 +72,13 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
 
 
 def _batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Rows written under ``folder``, one attempt per micro-batch (a replayed batch is read once)."""
     try:
-        return spark.read.parquet(folder)
+        rows = spark.read.parquet(folder)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0)).withColumn("attempt", F.lit(""))
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
 def _with_arrival(df: DataFrame, delay: str) -> DataFrame:
@@ -117,9 +127,9 @@ def stream_status_updates(
                 .groupBy("appointment_id")
                 .agg(F.max(F.struct("changed_at", "recorded_at", "status")).alias("w"))
             )
-            winners.write.mode("overwrite").parquet(f"{out_root}/winners/batch_id={batch_id}")
-            df.filter(F.col("reason").isNotNull()).drop("_known").write.mode("overwrite").parquet(
-                f"{out_root}/quarantine/batch_id={batch_id}"
+            winners.write.mode("errorifexists").parquet(attempt_path(f"{out_root}/winners", batch_id))
+            df.filter(F.col("reason").isNotNull()).drop("_known").write.mode("errorifexists").parquet(
+                attempt_path(f"{out_root}/quarantine", batch_id)
             )
         finally:
             df.unpersist()
@@ -164,7 +174,7 @@ def stream_cancellation_audit(
 
     def write(df: DataFrame, batch_id: int) -> None:
         firsts = df.groupBy("appointment_id").agg(F.min("changed_at").alias("first_cancelled_at"))
-        firsts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        firsts.write.mode("errorifexists").parquet(attempt_path(out, batch_id))
 
     return _start(cancelled.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/first_cancelled", available_now)
 
@@ -206,7 +216,7 @@ def stream_monthly_appointment_counts(
 
 def monthly_counts_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest complete counts written by ``stream_monthly_appointment_counts``."""
-    rows = _batches(spark, f"{out_root}/monthly_counts", "month date, status string, appointments long, batch_id int")
+    rows = _batches(spark, f"{out_root}/monthly_counts", "month date, status string, appointments long")
     latest = rows.agg(F.max("batch_id")).first()[0]
     return rows.filter(F.col("batch_id") == latest).select("month", "status", F.col("appointments").cast("bigint"))
 
@@ -244,10 +254,13 @@ def stream_quarantine_appointments(
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.withColumn("accepted", F.size(REASONS) == 0)
-        df.filter("accepted").select(*APPOINTMENTS.columns).write.mode("overwrite").parquet(
-            f"{out_root}/accepted/batch_id={batch_id}"
+        token = uuid.uuid4().hex
+        df.filter("accepted").select(*APPOINTMENTS.columns).write.mode("errorifexists").parquet(
+            f"{out_root}/accepted/batch_id={batch_id}/attempt={token}"
+        )
+        df.filter("not accepted").write.mode("errorifexists").parquet(
+            f"{out_root}/quarantine/batch_id={batch_id}/attempt={token}"
         )
-        df.filter("not accepted").write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
 
     return _start(
         decided.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/quarantine", available_now
@@ -256,18 +269,14 @@ def stream_quarantine_appointments(
 
 def quarantine_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     """Every row handled so far: appointment_id, accepted, reasons."""
-    batch_id = T.StructField("batch_id", T.IntegerType())
-    accepted_schema = T.StructType(list(APPOINTMENTS.schema.fields) + [batch_id])
     rejected_schema = T.StructType(
         list(APPOINTMENTS.schema.fields)
-        + [
-            T.StructField(REASONS, T.ArrayType(T.StringType())),
-            T.StructField("accepted", T.BooleanType()),
-            batch_id,
-        ]
+        + [T.StructField(REASONS, T.ArrayType(T.StringType())), T.StructField("accepted", T.BooleanType())]
     )
-    accepted = _batches(spark, f"{out_root}/accepted", accepted_schema).select(
+    accepted = _batches(spark, f"{out_root}/accepted", APPOINTMENTS.schema).select(
         "appointment_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias(REASONS)
     )
-    rejected = _batches(spark, f"{out_root}/quarantine", rejected_schema).select("appointment_id", F.lit(False).alias("accepted"), REASONS)
+    rejected = _batches(spark, f"{out_root}/quarantine", rejected_schema).select(
+        "appointment_id", F.lit(False).alias("accepted"), REASONS
+    )
     return accepted.unionByName(rejected)
