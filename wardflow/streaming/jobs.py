@@ -256,10 +256,10 @@ def stream_quarantine_appointments(
         df = df.withColumn("accepted", F.size(REASONS) == 0)
         token = uuid.uuid4().hex
         df.filter("accepted").select(*APPOINTMENTS.columns).write.mode("errorifexists").parquet(
-            f"{out_root}/accepted/batch_id={batch_id}/attempt={token}"
+            f"{out_root}/appointments/batch_id={batch_id}/attempt={token}"
         )
         df.filter("not accepted").write.mode("errorifexists").parquet(
-            f"{out_root}/quarantine/batch_id={batch_id}/attempt={token}"
+            f"{out_root}/appointments_quarantine/batch_id={batch_id}/attempt={token}"
         )
 
     return _start(
@@ -273,10 +273,10 @@ def quarantine_decisions(spark: SparkSession, out_root: str) -> DataFrame:
         list(APPOINTMENTS.schema.fields)
         + [T.StructField(REASONS, T.ArrayType(T.StringType())), T.StructField("accepted", T.BooleanType())]
     )
-    accepted = _batches(spark, f"{out_root}/accepted", APPOINTMENTS.schema).select(
+    accepted = _batches(spark, f"{out_root}/appointments", APPOINTMENTS.schema).select(
         "appointment_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias(REASONS)
     )
-    rejected = _batches(spark, f"{out_root}/quarantine", rejected_schema).select(
+    rejected = _batches(spark, f"{out_root}/appointments_quarantine", rejected_schema).select(
         "appointment_id", F.lit(False).alias("accepted"), REASONS
     )
     return accepted.unionByName(rejected)
