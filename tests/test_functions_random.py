@@ -4,7 +4,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-
 from wardflow.functions import age_years, email_domain, format_currency, hours_between, whole_days, whole_hours
 
 N = 3000
