@@ -121,3 +121,16 @@ def test_unknown_appointment_is_rejected(spark, base):
     reqs = spark.createDataFrame([(1, 12345, "x", T0)], "request_id long, appointment_id long, diagnosis string, received_at timestamp_ntz")
     row = workflows.close_and_admit(spark, dict(base, closing_requests=reqs)).first()
     assert (row.accepted, row.reason, row.room_id) == (False, "unknown_appointment", None)
+
+
+def test_room_totals_without_admissions_keep_the_total_row(spark, base):
+    got = [tuple(r) for r in reports.consistent_room_totals(spark, base, since=dt.datetime(2030, 1, 1)).collect()]
+    assert got == [(None, True, None, 0)]
+
+
+def test_room_totals_agree(spark, sf001):
+    rows = reports.consistent_room_totals(spark, sf001).collect()
+    total = [r for r in rows if r.is_total][0]
+    parts = [r for r in rows if not r.is_total]
+    assert sum(r.total_rate for r in parts) == total.total_rate
+    assert sum(r.admissions for r in parts) == total.admissions
