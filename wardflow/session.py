@@ -31,7 +31,16 @@ def build_session(
     master: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the recommended settings; ``checkpoint_dir`` must be shared storage on a cluster."""
+    """A session with the recommended settings; ``checkpoint_dir`` must be shared storage on a cluster.
+
+    An already active session is returned as it is, so a caller's own
+    settings are never changed behind its back.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        if checkpoint_dir and not active.sparkContext.getCheckpointDir():
+            active.sparkContext.setCheckpointDir(checkpoint_dir)
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
