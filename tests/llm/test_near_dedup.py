@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from wardflow.llm import near_dedup
 from wardflow.llm.near_dedup import BANDS, Weights, band_keys, common_shingles, drop_near_duplicates, near_duplicate_classes, shingles, similarity
 
 SCHEMA = "doc_id long, text string, class_id string"
@@ -26,7 +28,7 @@ def corpus():
             texts += [base] + [edited(rng, base, length * k // 200 + (k > 0)) for k in range(0, 8)]
     texts += [passage + [f"w{rng.randrange(5000)}" for _ in range(60)] for _ in range(40)]
     base = [f"v{rng.randrange(5000)}" for _ in range(150)]
-    texts += [base] + [edited(rng, base, 2) for _ in range(80)]
+    texts += [base] + [edited(rng, base, k // 12) for k in range(80)]
     texts = [" ".join(t) for t in texts] + [None, "", " \n", "one", "one ", "two words", "a b c d", "a b c d e", "again " * 5000, "again " * 4800]
     rng.shuffle(texts)
     return [(3 * i + 1, t, "x") for i, t in enumerate(texts)]
@@ -43,7 +45,10 @@ def by_all_pairs(rows, weights):
     return label
 
 
-def test_classes_equal_all_pairs(spark):
+@pytest.mark.parametrize("few, block", [(16, 256), (1, 16), (1000, 1)])
+def test_classes_equal_all_pairs(spark, monkeypatch, few, block):
+    monkeypatch.setattr(near_dedup, "FEW", few)
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rows = corpus()
     docs = spark.createDataFrame(rows, SCHEMA)
     found = near_duplicate_classes(docs).collect()

@@ -36,6 +36,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # texts with similarity 0.8 miss each other in all bands once in 10,000 times
 BINS = BANDS * ROWS
+#: Buckets of more than ``FEW`` texts are compared in blocks of about ``BLOCK``.
+FEW, BLOCK = 16, 256
 #: Frequencies are counted in this many slots, and only from this share of the documents on.
 SLOTS, COMMON = 1 << 20, 0.01
 
@@ -111,7 +113,16 @@ class Weights:
 
     def bag(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         hashes, counts = shingles(text)
-        return hashes, counts * self._inverse()[(hashes % np.uint64(SLOTS)).astype(np.int64)].astype(float)
+        return hashes, counts * self._of(hashes)
+
+    def _of(self, hashes: np.ndarray) -> np.ndarray:
+        return self._inverse()[(hashes % np.uint64(SLOTS)).astype(np.int64)].astype(float)
+
+    def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """As ``bag``, with one hash for each time that a shingle occurs, so that shared weight is a plain sum."""
+        hashes, counts = shingles(text)
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(hashes, counts) + nth.astype(np.uint64) * _SALTS[13], np.repeat(self._of(hashes), counts)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -177,6 +188,45 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Weights, least: float)
     return materialize(both.mapInArrow(run, both.select("src", "dst").schema).distinct())
 
 
+def _similar_in_blocks(rest: DataFrame, texts: DataFrame, weights: Weights, least: float) -> DataFrame:
+    """Links between texts of different classes that share a large bucket, as ``src, dst``.
+
+    ``rest`` has ``band, id, class, n``.  A bucket is cut into blocks of about
+    ``BLOCK`` texts, and each task compares two blocks as matrices, so no row
+    is made for a pair that is not similar, and no task holds a whole bucket.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), blocks)
+    dealt = rest.select("band", "id", "class", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = dealt.select("band", "id", "class", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    held = texts.join(sized(rest.select("id").distinct()), "id", "left_semi")
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, classes = (table.column(c).to_numpy() for c in ("id", "class"))
+        bags = [weights.features(t.as_py() or b"") for t in table.column("text").cast(pa.binary())]
+        owner = np.repeat(np.arange(len(bags)), [len(f) for f, _ in bags])
+        totals = np.array([w.sum() for _, w in bags])
+        _, first, feature, times = np.unique(np.concatenate([f for f, _ in bags]), return_index=True, return_inverse=True, return_counts=True)
+        weight = np.concatenate([w for _, w in bags])[first]
+        common = np.flatnonzero(times > 1)  # only these can be shared
+        number = np.full(len(times), -1)
+        number[common] = np.arange(len(common))
+        order = np.argsort(number[feature], kind="stable")
+        column = number[feature][order]
+        shared = np.zeros((len(bags), len(bags)))
+        for low in range(0, len(common), 4096):
+            part = slice(*np.searchsorted(column, (low, low + 4096)))
+            holds = np.zeros((len(bags), min(4096, len(common) - low)), np.float32)
+            holds[owner[order[part]], column[part] - low] = 1
+            shared += (holds * weight[common[low : low + 4096]].astype(np.float32)) @ holds.T
+        similar = shared >= least * np.maximum(totals[:, None] + totals - shared, 1e-9)
+        a, b = np.nonzero(similar & (ids[:, None] < ids) & (classes[:, None] != classes))
+        return pa.table({"src": ids[a], "dst": ids[b]})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return dealt.join(held, "id").groupBy("band", "x", "y").applyInArrow(run, f"src {kind}, dst {kind}").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """One row per document: its id, ``class_id``, the smallest id of its class, and ``kept``, true for that one.
 
@@ -201,11 +251,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     labelled = met.join(classes.withColumnRenamed("node", "dst"), "dst", "left").select(
         "band", F.col("dst").alias("id"), F.coalesce("component", "dst").alias("class")
     )
-    mixed = materialize(labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("band"))
-    rest = materialize(labelled.join(mixed, "band", "left_semi"))
-    a, b = (rest.select("band", F.col("id").alias(i), F.col("class").alias(f"{i}_class")) for i in ("src", "dst"))
+    mixed = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+    rest = materialize(labelled.join(materialize(mixed.filter("low < high").select("band", "n")), "band"))
+    a, b = (rest.filter(F.col("n") <= FEW).select("band", F.col("id").alias(i), F.col("class").alias(f"{i}_class")) for i in ("src", "dst"))
     late = a.join(b, "band").filter("src < dst AND src_class <> dst_class").select("src", "dst").distinct()
     more = _similar(late.join(pairs, ["src", "dst"], "left_anti"), words, weights, least)
+    more = materialize(more.unionByName(_similar_in_blocks(rest.filter(F.col("n") > FEW), words, weights, least)))
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
