@@ -28,7 +28,7 @@ def tokenizer_text(folder: str | None, name: str) -> str:
         return f.read()
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character that byte-level vocabularies write for each byte: itself if it prints, else one from 256 on."""
     prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in prints]
@@ -47,7 +47,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: str, limit: int = 600_000):
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
-        self.model, self.written = self.tokenizer.model, _byte_characters()
+        self.model, self.written = self.tokenizer.model, byte_characters()
         spec = json.loads(tokenizer)
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         for name, characters in CLASSES.items():
