@@ -38,7 +38,7 @@ NOTICES = [
 ]
 CUE = re.compile("licen[cs]e|permission is|redistribution and use", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-TRIED = 3
+TRIED = 6
 TOLERANCE = 0.1
 
 
