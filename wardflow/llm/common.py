@@ -43,6 +43,13 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     return docs.join(sized(dropped.select(id_col).distinct()), id_col, "left_anti").select(*docs.columns)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of few rows, so that a worker holds few texts as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def add_columns(
     df: DataFrame, inputs: list[str], added: T.StructType, compute: Callable[[list], list], drop: list[str] = ()
 ) -> DataFrame:
@@ -63,7 +70,7 @@ def add_columns(
     arrow = [kinds[f.dataType] for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = [batch.column(c) for c in wanted]
             columns = [c.cast(pa.binary()) if pa.types.is_string(c.type) else c for c in columns]
             made = compute([c.to_pylist() for c in columns])

@@ -36,7 +36,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
-CUE = re.compile("licen[cs]e|permission is|redistribution and use", re.IGNORECASE)
+CUE = re.compile(r"licen[cs]e|permission\s+is|redistribution\s+and\s+use", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 TRIED = 6
 TOLERANCE = 0.1
@@ -65,11 +65,11 @@ LOOK_BACK = max(len(text) for _, text in NOTICES)
 
 
 def closest_notices(block: str, most: int = TRIED) -> list[int]:
-    """The notices that, as a dictionary, shorten ``block`` most, for their own length."""
+    """The notices that, as a dictionary, shorten ``block`` most."""
     plain, primed = _compressors()
     data = block.lower().encode()
     alone = len(plain.compress(data))
-    saved = [(alone - len(c.compress(data))) / len(NOTICES[k][1]) for k, c in enumerate(primed)]
+    saved = [alone - len(c.compress(data)) for c in primed]
     return sorted(range(len(saved)), key=lambda k: -saved[k])[:most]
 
 

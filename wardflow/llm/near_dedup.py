@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import read_table, sized, without_ids
+from wardflow.llm.common import read_table, sized, slices, without_ids
 from wardflow.operators.components import connected_components
 from wardflow.operators.runtime import materialize
 
@@ -85,7 +85,7 @@ def common_shingles(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(SLOTS, np.int64), 0
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0).cast(pa.binary()):
                 counts[np.unique(shingles(text.as_py() or b"")[0] % np.uint64(SLOTS)).astype(np.int64)] += 1
                 total += 1
@@ -156,7 +156,7 @@ def signatures(docs: DataFrame, weights: Weights, id_col: str, text_col: str) ->
     """``id``, ``content`` (a 128-bit hash of the words) and ``bands`` of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             known: dict[bytes, np.ndarray] = {}
             content = []
             for text in batch.column(1).cast(pa.binary()):
@@ -180,7 +180,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Weights, least: float)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bag = lru_cache(maxsize=32)(weights.bag)  # rows with one ``src`` come together
-        for batch in batches:
+        for batch in slices(batches):
             a, b = (batch.column(k).cast(pa.binary()) for k in (2, 3))
             keep = [similarity(bag(a[k].as_py()), weights.bag(b[k].as_py())) >= least for k in range(len(a))]
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))

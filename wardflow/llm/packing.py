@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import read_table
+from wardflow.llm.common import read_table, slices
 from wardflow.llm.tokens import tokenizer_text, word_ids
 from wardflow.operators.runtime import materialize
 
@@ -38,7 +38,7 @@ def cut_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer).encode
-        for batch in batches:
+        for batch in slices(batches):
             texts, rows, ids = batch.column(1), [], []
             for row in range(len(texts)):
                 whole = encode(texts[row].as_py() or "") + bytes(4)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.llm.common import add_columns, read_table
+from wardflow.llm.common import add_columns, read_table, slices
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -141,7 +141,7 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", most: int = 4000)
     """Findings to train on: up to ``most`` different ones of either label, drawn by hash from all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = {}
             for text in filter(None, batch.column(0).to_pylist()):
                 known = known_secrets(text)
@@ -207,7 +207,7 @@ def redact(docs: DataFrame, net: CharacterNetwork | None, text_col: str = "text"
         return "".join([*out, text[at:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             old = batch.column(text_col).to_pylist()
             new = [t and clean(t) for t in old]
             batch = batch.set_column(batch.schema.get_field_index(text_col), text_col, pa.array(new, pa.string()))

@@ -11,17 +11,15 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardflow.llm.common import read_table
+from wardflow.llm.common import read_table, slices
 
 #: Characters after which a text is cut at the next place between two words.
 CHUNK = 65_536
@@ -62,13 +60,12 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _processor(model)
-        for batch in batches:
+        for batch in slices(batches):
             parts = [(row, k, part) for row, text in enumerate(batch.column(1).to_pylist()) for k, part in enumerate(cut(text or "", size))]
-            for i in range(0, len(parts), 1000):
-                rows, chunks, texts = zip(*parts[i : i + 1000])
-                ids = pa.array(processor.encode(list(texts), num_threads=1), pa.list_(pa.int32()))
-                columns = [batch.column(0).take(pa.array(rows)), pa.array(chunks, pa.int32()), pa.array(texts, pa.string()), ids]
-                yield pa.RecordBatch.from_arrays(columns, [id_col, "chunk", "text", "ids"])
+            rows, chunks, texts = zip(*parts)
+            ids = pa.array(processor.encode(list(texts), num_threads=1), pa.list_(pa.int32()))
+            columns = [batch.column(0).take(pa.array(rows)), pa.array(chunks, pa.int32()), pa.array(texts, pa.string()), ids]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "chunk", "text", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, chunk int, text string, ids array<int>")
@@ -83,8 +80,8 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _processor(model)
-        for batch in batches:
-            texts = processor.decode([x or [] for x in batch.column("ids").to_pylist()], num_threads=1) if batch.num_rows else []
+        for batch in slices(batches):
+            texts = processor.decode([x or [] for x in batch.column("ids").to_pylist()], num_threads=1)
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
@@ -94,17 +91,10 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 def document_pieces(spark: SparkSession, source: str, model_dir: str | None = None) -> DataFrame:
     """All documents of the ``documents`` table encoded and decoded again, chunk by chunk.
 
-    Per chunk: the number of ids, their CRC-32 as little-endian 32-bit
-    integers, and whether they give the text back.
+    Per chunk: the number of ids, a hash of them, and whether they give the
+    text back.
     """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(np.array(x, "<u4").tobytes()) for x in batch.column("ids").to_pylist()]
-            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
-
     model = model_bytes(model_dir, "piece_bpe_32k.model")
     decoded = decode(encode(read_table(spark, source, "documents"), model), model)
-    same = F.col("decoded") == F.translate("text", BLANK, " ")
-    told = decoded.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), same.alias("restored"), "ids")
-    return told.mapInArrow(digest, "doc_id long, chunk int, n_ids long, restored boolean, ids_crc32 long")
+    restored = F.col("decoded") == F.translate("text", BLANK, " ")
+    return decoded.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), restored.alias("restored"))

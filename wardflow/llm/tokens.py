@@ -45,7 +45,7 @@ class WordIds(dict):
     remembered at a time.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 600_000):
+    def __init__(self, tokenizer: str, limit: int = 400_000):
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         self.model, self.written = self.tokenizer.model, byte_characters()
         spec = json.loads(tokenizer)
