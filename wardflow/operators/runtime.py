@@ -20,8 +20,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(conf)
             d = spark.sparkContext.getCheckpointDir()
     if not d:
-        # No checkpoint folder configured: use one inside the warehouse folder,
-        # which a cluster places on shared storage.
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         d = spark.sparkContext.getCheckpointDir()

@@ -42,8 +42,6 @@ DIAGNOSIS_WORDS = ["dolor", "agudo", "crónico", "fiebre", "fractura", "control"
 
 START = dt.datetime(2023, 1, 1, 8, 0)
 MINUTES_PER_YEAR = 525600
-LICENCE_SPACE = 90000  # five-digit licence numbers 10000..99999
-LICENCE_STEP = 7919  # coprime to LICENCE_SPACE, so the mapping is a permutation
 
 
 def _draw(seed: int, column: str, *ids: Column) -> Column:
@@ -85,11 +83,7 @@ def rooms(spark: SparkSession, n: int, seed: int, partitions: int | None = None)
 def doctors(spark: SparkSession, n: int, n_departments: int, seed: int, as_of: dt.date, partitions: int | None = None) -> DataFrame:
     """Names, unique licence numbers, hired within ten years, a random department."""
     i = F.col("_id")
-    if n <= LICENCE_SPACE:
-        offset = _draw(seed, "lic", F.lit(0)) % LICENCE_SPACE
-        licence = F.format_string("LIC-%05d", (i * LICENCE_STEP + offset) % LICENCE_SPACE + 10000)
-    else:
-        licence = F.format_string("LIC-%d", i + 100000)
+    licence = F.concat(F.lit("LIC-"), (i + 9999).cast("string"))
     return _ids(spark, n, partitions).select(
         i.alias("doctor_id"),
         _pick(FIRST_NAMES, _draw(seed, "doc_first", i)).alias("first_name"),
@@ -101,14 +95,14 @@ def doctors(spark: SparkSession, n: int, n_departments: int, seed: int, as_of: d
 
 
 def patients(spark: SparkSession, n: int, seed: int, as_of: dt.date, partitions: int | None = None) -> DataFrame:
-    """National IDs from DNI-10001 upward, a birth date, alternating M and F, an email from name and index."""
+    """National IDs from DNI-10000 upward, a birth date, alternating M and F, an email from name and index."""
     i = F.col("_id")
     first = _pick(FIRST_NAMES, _draw(seed, "pat_first", i))
     last = _pick(LAST_NAMES, _draw(seed, "pat_last", i))
     email = F.concat(F.lower(first), F.lit("."), F.lower(last), i.cast("string"), F.lit("@example.com"))
     return _ids(spark, n, partitions).select(
         i.alias("patient_id"),
-        F.concat(F.lit("DNI-"), (i + 10000).cast("string")).alias("dni"),
+        F.concat(F.lit("DNI-"), (i + 9999).cast("string")).alias("dni"),
         first.alias("first_name"),
         last.alias("last_name"),
         F.date_sub(F.lit(as_of), (_draw(seed, "born", i) % 32850).cast("int")).alias("birth_date"),

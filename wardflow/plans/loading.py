@@ -257,8 +257,9 @@ def incremental_load(
 ) -> DataFrame:
     """Load rows recorded after the stored high-water mark and at most ``bound``; upsert by appointment_id.
 
-    A run appends only its new rows to the delta and moves the mark, in one
-    commit, so a stopped run leaves the previous state and a rerun of the same
+    A run appends only its new rows to the delta and moves the mark to the
+    latest of them, so rows that reach the source later are still loaded.  Both
+    are one commit, so a stopped run leaves the previous state and a rerun of the same
     bound finds nothing new.  Every ``compact_every`` runs the deltas are
     folded into the base.  Per appointment the row with the greatest
     recorded_at wins.
@@ -270,7 +271,10 @@ def incremental_load(
     if mark is not None:
         window = window & (F.col("recorded_at") > local_ts(mark))
     fresh = rows.filter(window).select(*APPOINTMENTS.columns)
-    new_mark = spark.createDataFrame([(bound,)], "recorded_at timestamp_ntz")
+    latest = fresh.agg(F.max("recorded_at")).first()[0]
+    if latest is None:
+        return incremental_table(spark, store)
+    new_mark = spark.createDataFrame([(latest,)], "recorded_at timestamp_ntz")
     store.commit({DELTA: fresh, HIGH_WATER: new_mark}, mode={DELTA: "append"})
     if len(store.parts(DELTA, store.version_of(DELTA))) >= compact_every:
         compact_incremental(spark, store)

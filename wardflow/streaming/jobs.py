@@ -37,7 +37,6 @@ from wardflow.operators.quality import REASONS
 from wardflow.plans.workflows import first_reason, merge_latest_status
 from wardflow.schema import APPOINTMENT_STATUSES, APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS, CANCELLED
 
-ARRIVAL = "_arrival"
 
 
 def read_feed(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,11 +56,18 @@ def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink writing each micro-batch attempt to its own new folder."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(attempt_path(folder, batch_id))
+        write_attempt(df, folder, batch_id)
 
     return write
 
 
+def write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch to a new folder, and then a marker that it is complete."""
+    path = attempt_path(folder, batch_id)
+    df.write.mode("errorifexists").parquet(path)
+    df.sparkSession.range(1).write.parquet(path.replace(folder, f"{folder}_complete", 1))
+
+
 def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = stream_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -72,18 +78,18 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
 
 
 def _batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows written under ``folder``, one attempt per micro-batch (a replayed batch is read once)."""
+    """Rows written under ``folder``, one complete attempt per micro-batch.
+
+    A write that stopped half way has no marker and is not read; a batch that
+    was replayed is read once.
+    """
     try:
-        rows = spark.read.parquet(folder)
+        complete = spark.read.parquet(f"{folder}_complete")
     except AnalysisException:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0)).withColumn("attempt", F.lit(""))
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi")
-
-
-def _with_arrival(df: DataFrame, delay: str) -> DataFrame:
-    # Watermarks need a TIMESTAMP column; recorded_at is a local timestamp, read as UTC.
-    return df.withColumn(ARRIVAL, F.col("recorded_at").cast("timestamp")).withWatermark(ARRIVAL, delay)
+    chosen = complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
+    paths = [f"{folder}/batch_id={r.batch_id}/attempt={r.attempt}" for r in chosen]
+    return spark.read.option("basePath", folder).parquet(*paths)
 
 
 def _known_ids(appointments: DataFrame) -> DataFrame:
@@ -127,10 +133,8 @@ def stream_status_updates(
                 .groupBy("appointment_id")
                 .agg(F.max(F.struct("changed_at", "recorded_at", "status")).alias("w"))
             )
-            winners.write.mode("errorifexists").parquet(attempt_path(f"{out_root}/winners", batch_id))
-            df.filter(F.col("reason").isNotNull()).drop("_known").write.mode("errorifexists").parquet(
-                attempt_path(f"{out_root}/quarantine", batch_id)
-            )
+            write_attempt(winners, f"{out_root}/winners", batch_id)
+            write_attempt(df.filter(F.col("reason").isNotNull()).drop("_known"), f"{out_root}/quarantine", batch_id)
         finally:
             df.unpersist()
 
@@ -174,7 +178,7 @@ def stream_cancellation_audit(
 
     def write(df: DataFrame, batch_id: int) -> None:
         firsts = df.groupBy("appointment_id").agg(F.min("changed_at").alias("first_cancelled_at"))
-        firsts.write.mode("errorifexists").parquet(attempt_path(out, batch_id))
+        write_attempt(firsts, out, batch_id)
 
     return _start(cancelled.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/first_cancelled", available_now)
 
@@ -190,20 +194,18 @@ def stream_monthly_appointment_counts(
     feed: str,
     out_root: str,
     checkpoint_root: str,
-    repeat_window: str = "1 day",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep appointment counts per month of date_time and status as appointments stream in.
 
-    Each distinct row counts once however often it arrives (repeats within
-    ``repeat_window`` of arrival are dropped by the deduplication state;
-    older ones fall behind the watermark).  Rows count in the month they are
-    scheduled, however late they arrive.  Each micro-batch writes the full,
+    Each appointment counts once however often and however late its row
+    arrives: the ids seen stay in the stream's state, which RocksDB keeps on
+    disk.  Rows count in the month they are scheduled.  Each micro-batch writes the full,
     small table of counts.
     """
-    rows = _with_arrival(read_feed(spark, feed, APPOINTMENTS.schema, max_files_per_trigger), repeat_window)
-    distinct_rows = rows.dropDuplicates(APPOINTMENTS.columns + [ARRIVAL])
+    rows = read_feed(spark, feed, APPOINTMENTS.schema, max_files_per_trigger)
+    distinct_rows = rows.dropDuplicates(["appointment_id"])
     counts = distinct_rows.groupBy(month_start("date_time").alias("month"), "status").agg(
         F.count(F.lit(1)).alias("appointments")
     )
@@ -228,18 +230,17 @@ def stream_quarantine_appointments(
     doctors: DataFrame,
     out_root: str,
     checkpoint_root: str,
-    repeat_window: str = "1 day",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Validate appointments as they arrive; write accepted rows and quarantine the rest with reasons.
 
     Reasons: nn_date_time, chk_app_status, fk_app_patient, fk_app_doctor.
-    Patients and doctors are fixed lookups.  A repeated identical row is
-    handled once.
+    Patients and doctors are fixed lookups.  An appointment whose row arrives
+    again is handled once, however late.
     """
-    rows = _with_arrival(read_feed(spark, feed, APPOINTMENTS.schema, max_files_per_trigger), repeat_window)
-    distinct_rows = rows.dropDuplicates(APPOINTMENTS.columns + [ARRIVAL])
+    rows = read_feed(spark, feed, APPOINTMENTS.schema, max_files_per_trigger)
+    distinct_rows = rows.dropDuplicates(["appointment_id"])
     pats = patients.select("patient_id").distinct().withColumn("_pat", F.lit(True))
     docs = doctors.select("doctor_id").distinct().withColumn("_doc", F.lit(True))
     checked = distinct_rows.join(pats, "patient_id", "left").join(docs, "doctor_id", "left")
@@ -253,14 +254,12 @@ def stream_quarantine_appointments(
     decided = checked.select(*APPOINTMENTS.columns, F.array_sort(reasons).alias(REASONS))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn("accepted", F.size(REASONS) == 0)
-        token = uuid.uuid4().hex
-        df.filter("accepted").select(*APPOINTMENTS.columns).write.mode("errorifexists").parquet(
-            f"{out_root}/appointments/batch_id={batch_id}/attempt={token}"
-        )
-        df.filter("not accepted").write.mode("errorifexists").parquet(
-            f"{out_root}/appointments_quarantine/batch_id={batch_id}/attempt={token}"
-        )
+        df = df.withColumn("accepted", F.size(REASONS) == 0).persist()
+        try:
+            write_attempt(df.filter("accepted").select(*APPOINTMENTS.columns), f"{out_root}/appointments", batch_id)
+            write_attempt(df.filter("not accepted"), f"{out_root}/appointments_quarantine", batch_id)
+        finally:
+            df.unpersist()
 
     return _start(
         decided.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/quarantine", available_now
