@@ -41,6 +41,27 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     return processor
 
 
+@lru_cache(maxsize=1)
+def _plain_pieces(model: bytes) -> dict[int, str]:
+    """The text of every piece that means the same wherever it stands: all but control pieces and bytes of longer characters."""
+    processor, plain = _processor(model), {}
+    for i in range(processor.get_piece_size()):
+        piece = processor.id_to_piece(i)
+        if processor.is_byte(i):
+            if int(piece[1:-1], 16) < 128:
+                plain[i] = chr(int(piece[1:-1], 16))
+        elif not processor.is_control(i) and not processor.is_unknown(i):
+            plain[i] = piece.replace(BLANK, " ")
+    return plain
+
+
+def _decoded(ids: list[int], model: bytes) -> str:
+    try:
+        return "".join(map(_plain_pieces(model).__getitem__, ids)).removeprefix(" ")
+    except KeyError:
+        return _processor(model).decode(ids)
+
+
 def cut(text: str, size: int = CHUNK) -> list[str]:
     """``text`` in parts of at least ``size`` characters, but for the last; the blank at each cut is left out."""
     parts, at = [], 0
@@ -79,9 +100,8 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _processor(model)
         for batch in slices(batches):
-            texts = processor.decode([x or [] for x in batch.column("ids").to_pylist()], num_threads=1)
+            texts = [_decoded(ids or [], model) for ids in batch.column("ids").to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
