@@ -5,17 +5,16 @@ Spark can stream from works the same way).  Every job keeps its progress and
 state in a checkpoint folder, so it can be stopped at any moment and started
 again: the next start resumes after the last committed micro-batch, without
 loss or repeats.  Each attempt at a micro-batch writes its own new folder
-``batch_id=<n>/attempt=<token>``, and readers take one attempt per batch, so a
+``batch_id=<n>/attempt=<token>`` and then a marker, and readers take one
+complete attempt per batch, so a
 micro-batch replayed after a failure is never counted twice and nothing
 written earlier is overwritten.
 
-State is bounded by the keys that matter: one count per month and status,
-and the rows inside the deduplication watermark.  The latest change and the
-first cancellation per appointment need no state: they are a maximum and a
-minimum, combined over the per-batch outputs when read.
-Deduplication of repeated rows keeps only the rows inside the watermark on
-arrival time (``recorded_at``), because an exact repeat arrives with the same
-``recorded_at`` as the original.
+The counts and the quarantine keep the ids of the appointments they have seen,
+so a row that arrives again is known however late it comes; keep that state in
+RocksDB, as the recommended session does.  The latest change and the first
+cancellation per appointment need no state: they are a maximum and a minimum,
+combined over the per-batch outputs when read.
 
 ``available_now=True`` processes everything present and stops (a scheduled
 run); otherwise the queries keep running and are returned to the caller.
@@ -38,7 +37,6 @@ from wardflow.plans.workflows import first_reason, merge_latest_status
 from wardflow.schema import APPOINTMENT_STATUSES, APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS, CANCELLED
 
 
-
 def read_feed(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files under ``folder`` (subfolders included)."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
