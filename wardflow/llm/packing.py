@@ -131,11 +131,12 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, block: int = BLOCK) -> DataFra
     """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies, without gaps.
 
     ``pieces`` needs a ``length`` from 1 to ``size`` and is computed once.
-    Columns called ``sequence_id`` or ``offset`` are replaced.
+    Columns called ``sequence_id`` or ``offset`` are replaced.  Only numbers
+    and lengths go to the tasks that pack; the places are joined to the rest.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn("__row", F.monotonically_increasing_id()))
     blocks = -(-pieces.count() // block) or 1
-    dealt = pieces.withColumn("__block", F.monotonically_increasing_id() % blocks)
+    dealt = pieces.select("__row", "length", (F.col("__row") % blocks).alias("__block"))
 
     def run(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()
@@ -146,10 +147,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, block: int = BLOCK) -> DataFra
         offset = np.empty(len(lengths), np.int64)
         offset[order] = before - np.maximum.accumulate(np.where(first, before, 0))
         number = table.column("__block").to_numpy() * (1 << 32) + place
-        return table.drop_columns("__block").append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
+        return pa.table({"__row": table.column("__row"), "sequence_id": number, "offset": offset})
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("__block").applyInArrow(run, f"{columns}, sequence_id long, offset long")
+    places = dealt.groupBy("__block").applyInArrow(run, "__row long, sequence_id long, offset long")
+    return pieces.join(places, "__row").drop("__row")
 
 
 def packed_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,16 +4,19 @@ No piece of the vocabulary reaches across the start of a word, so a text may
 be cut at a single blank between two words, and the ids of its chunks, one
 after the other, are the ids of the text.  Long documents therefore become
 several rows, which are encoded and decoded independently of each other and
-in bounded memory.
+in bounded memory.  For the same reason each distinct word is encoded once per
+worker and then looked up.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from wardflow.llm.common import read_table, slices
 #: Characters after which a text is cut at the next place between two words.
 CHUNK = 65_536
 BLANK = "▁"  # what the vocabulary writes for a blank
+BETWEEN = re.compile(rf"(?<=[^ {BLANK}]) (?=[^ {BLANK}])")  # a single blank between two words
 
 
 def model_bytes(folder: str | None, name: str) -> bytes:
@@ -41,6 +45,38 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     return processor
 
 
+def _split(text: str) -> list[str]:
+    """``text`` without the single blanks between its words."""
+    plain = "  " not in text and BLANK not in text and text.strip(" ") == text
+    return text.split(" ") if plain else BETWEEN.split(text)
+
+
+class _WordIds:
+    """The ids of words as little-endian 32-bit integers; about ``limit`` words are remembered."""
+
+    def __init__(self, processor: SentencePieceProcessor, limit: int = 200_000):
+        self.processor, self.limit, self.known = processor, limit, {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each of ``texts``; words not seen before are encoded together."""
+        if len(self.known) > self.limit:
+            self.known = {}
+        split = [_split(text) for text in texts]
+        new = list(set().union(*split).difference(self.known))
+        for word, ids in zip(new, self.processor.encode(new, num_threads=1)):
+            self.known[word] = struct.pack(f"<{len(ids)}i", *ids)
+        done = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > 40:
+                del self.known[word]
+        return done
+
+
+@lru_cache(maxsize=1)
+def _word_ids(model: bytes) -> _WordIds:
+    return _WordIds(_processor(model))
+
+
 @lru_cache(maxsize=1)
 def _plain_pieces(model: bytes) -> dict[int, str]:
     """The text of every piece that means the same wherever it stands: all but control pieces and bytes of longer characters."""
@@ -65,31 +101,41 @@ def _decoded(ids: list[int], model: bytes) -> str:
 def cut(text: str, size: int = CHUNK) -> list[str]:
     """``text`` in parts of at least ``size`` characters, but for the last; the blank at each cut is left out."""
     parts, at = [], 0
-    between = re.compile(rf"(?<=[^ {BLANK}]) (?=[^ {BLANK}])")
-    while len(text) - at > size and (m := between.search(text, at + size)):
+    while len(text) - at > size and (m := BETWEEN.search(text, at + size)):
         parts.append(text[at : m.start()])
         at = m.end()
     return [*parts, text[at:]]
 
 
-def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", size: int = CHUNK) -> DataFrame:
+def encode(
+    docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", size: int = CHUNK, check: bool = False
+) -> DataFrame:
     """One row per chunk: the document's id, ``chunk`` from 0, its ``text`` and its ``ids``.
 
     A null or empty text is one chunk without ids.  The ids of a document's
-    chunks in order are the ids of its text.
+    chunks in order are the ids of its text.  With ``check``, the ids are
+    decoded again at once, and ``restored``, whether they give the chunk's
+    text back, takes the place of ``text``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _processor(model)
+        words = _word_ids(model)
         for batch in slices(batches):
             parts = [(row, k, part) for row, text in enumerate(batch.column(1).to_pylist()) for k, part in enumerate(cut(text or "", size))]
             rows, chunks, texts = zip(*parts)
-            ids = pa.array(processor.encode(list(texts), num_threads=1), pa.list_(pa.int32()))
-            columns = [batch.column(0).take(pa.array(rows)), pa.array(chunks, pa.int32()), pa.array(texts, pa.string()), ids]
-            yield pa.RecordBatch.from_arrays(columns, [id_col, "chunk", "text", "ids"])
+            packed = [np.frombuffer(ids, "<i4") for ids in words.encode(texts)]
+            ends = np.cumsum([0, *map(len, packed)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(packed)))
+            if check:
+                shown = pa.array([_decoded(i.tolist(), model) == text.replace(BLANK, " ") for i, text in zip(packed, texts)])
+            else:
+                shown = pa.array(texts, pa.string())
+            columns = [batch.column(0).take(pa.array(rows)), pa.array(chunks, pa.int32()), shown, ids]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "chunk", "restored" if check else "text", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, chunk int, text string, ids array<int>")
+    shown = "restored boolean" if check else "text string"
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, chunk int, {shown}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -114,7 +160,5 @@ def document_pieces(spark: SparkSession, source: str, model_dir: str | None = No
     Per chunk: the number of ids, a hash of them, and whether they give the
     text back.
     """
-    model = model_bytes(model_dir, "piece_bpe_32k.model")
-    decoded = decode(encode(read_table(spark, source, "documents"), model), model)
-    restored = F.col("decoded") == F.translate("text", BLANK, " ")
-    return decoded.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), restored.alias("restored"))
+    encoded = encode(read_table(spark, source, "documents"), model_bytes(model_dir, "piece_bpe_32k.model"), check=True)
+    return encoded.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "restored")
