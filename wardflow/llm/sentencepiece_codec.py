@@ -54,7 +54,7 @@ def _split(text: str) -> list[str]:
 class _WordIds:
     """The ids of words as little-endian 32-bit integers; about ``limit`` words are remembered."""
 
-    def __init__(self, processor: SentencePieceProcessor, limit: int = 200_000):
+    def __init__(self, processor: SentencePieceProcessor, limit: int = 400_000):
         self.processor, self.limit, self.known = processor, limit, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
