@@ -106,8 +106,7 @@ def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """(table_name, row_key, column_name) for each NULL in a required column."""
     rules = [(c, F.col(c).isNull()) for c in spec.required]
     return (
-        df.distinct()
-        .select(F.col(spec.key).cast("bigint").alias("row_key"), F.explode(_names_where(rules)).alias("column_name"))
+        df.select(F.col(spec.key).cast("bigint").alias("row_key"), F.explode(_names_where(rules)).alias("column_name"))
         .select(F.lit(spec.name).alias("table_name"), "row_key", "column_name")
         .distinct()
     )
@@ -160,8 +159,7 @@ def predicate_violations(df: DataFrame, spec: TableSpec) -> DataFrame | None:
         return None
     rules = [(c.name, ~F.coalesce(c.expr(), F.lit(True))) for c in spec.checks]
     return (
-        df.distinct()
-        .select(F.explode(_names_where(rules)).alias("constraint_name"), F.col(spec.key).cast("bigint").alias("row_key"))
+        df.select(F.explode(_names_where(rules)).alias("constraint_name"), F.col(spec.key).cast("bigint").alias("row_key"))
         .distinct()
     )
 
@@ -179,8 +177,7 @@ def length_violations(df: DataFrame, spec: TableSpec) -> DataFrame | None:
         )
     )
     return (
-        df.distinct()
-        .select(F.col(spec.key).cast("bigint").alias("row_key"), F.explode(over).alias("v"))
+        df.select(F.col(spec.key).cast("bigint").alias("row_key"), F.explode(over).alias("v"))
         .select(F.lit(spec.name).alias("table_name"), "row_key", "v.column_name", F.col("v.length").cast("int").alias("length"))
         .distinct()
     )

@@ -22,7 +22,7 @@ from wardflow.functions import full_name, local_ts, round_money
 from wardflow.operators.changes import delete_by_keys, split, update_by_keys, update_where
 from wardflow.operators.keys import assign_serial_keys, next_key
 from wardflow.operators.quality import conflicts_with_stored
-from wardflow.operators.runtime import scratch_folder
+from wardflow.operators.runtime import materialize, scratch_folder
 from wardflow.schema import (
     APPOINTMENTS,
     APPOINTMENTS_ARCHIVE,
@@ -329,16 +329,18 @@ def archive_old_appointments(
     """Move completed and cancelled appointments before ``cutoff`` to the archive, stamped ``run_at``.
 
     The live table and the archive are written in one commit, so both change
-    or neither; together they hold each distinct input row exactly once.
+    or neither; together they hold each distinct input row exactly once, also
+    after further runs into the same ``target``.
     """
-    appts = Tables(spark, source)["appointments"].distinct()
+    store = _store(spark, target, "archive")
+    given = Tables(spark, source)["appointments"]
+    appts = materialize(store.over(given, APPOINTMENTS.name, APPOINTMENTS.key, APPOINTMENTS_ARCHIVE.name).distinct())
     moved, live = split(
         appts, (F.col("date_time") < local_ts(cutoff)) & F.col("status").isin(COMPLETED, CANCELLED)
     )
     archive = moved.select(
         "appointment_id", "date_time", "status", "patient_id", "doctor_id", local_ts(run_at).alias("archived_at")
     )
-    store = _store(spark, target, "archive")
     store.commit(
         {APPOINTMENTS.name: live, APPOINTMENTS_ARCHIVE.name: archive}, mode={APPOINTMENTS_ARCHIVE.name: "append"}
     )

@@ -38,6 +38,7 @@ from wardflow.functions import (
 )
 from wardflow.operators.intervals import overlapping_pairs, previous_in_group
 from wardflow.operators.ordering import number_within_groups
+from wardflow.operators.runtime import materialize
 from wardflow.schema import CANCELLED, COMPLETED, SCHEDULED
 from wardflow.sources.tables import Tables
 
@@ -56,9 +57,14 @@ def completed_per_doctor(appointments: DataFrame) -> DataFrame:
     )
 
 
+def distinct_stays(admissions: DataFrame) -> DataFrame:
+    """Admissions without repeated rows and without their diagnosis, so that long texts are neither read nor shuffled."""
+    return admissions.drop("diagnosis").distinct()
+
+
 def stay_revenue(admissions: DataFrame, rooms: DataFrame) -> DataFrame:
     """Distinct discharged admissions with a known room, with whole days times the room's daily rate."""
-    stays = admissions.distinct().filter(F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull())
+    stays = distinct_stays(admissions).filter(F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull())
     return stays.join(rooms.select("room_id", "room_type", "daily_rate"), "room_id").withColumn(
         "revenue", whole_days("admission_date", "discharge_date") * F.col("daily_rate")
     )
@@ -323,8 +329,7 @@ def open_stays_as_of(spark: SparkSession, source, as_of: dt.datetime = dt.dateti
     t = _t(spark, source)
     at = local_ts(as_of)
     stays = (
-        t["admissions"]
-        .distinct()
+        distinct_stays(t["admissions"])
         .filter((F.col("admission_date") <= at) & (F.col("discharge_date").isNull() | (F.col("discharge_date") > at)))
     )
     return stays.join(t["rooms"].select("room_id", "room_type"), "room_id", "left").select(
@@ -365,7 +370,7 @@ def age_group_by_department(spark: SparkSession, source, as_of: dt.date = dt.dat
 
 
 def _valid_stays(t: Tables) -> DataFrame:
-    stays = t["admissions"].distinct().filter(
+    stays = distinct_stays(t["admissions"]).filter(
         F.col("admission_date").isNotNull()
         & F.col("discharge_date").isNotNull()
         & (F.col("discharge_date") >= F.col("admission_date"))
@@ -400,22 +405,17 @@ def approx_stay_hours_quantiles(spark: SparkSession, source, accuracy: int = 100
     )
 
 
-def approx_distinct_patients_per_doctor(spark: SparkSession, source, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct patients per doctor and month (HyperLogLog++); a single patient is counted exactly.
+def approx_distinct_patients_per_doctor(spark: SparkSession, source, precision: int = 12) -> DataFrame:
+    """Approximate distinct patients per doctor and month; small groups are counted exactly.
 
-    At rsd 0.02 each group's sketch holds 4,096 registers (about 1.6% standard
-    error, so 95% of estimates fall within about 3.2%), small enough that
-    millions of doctor-months aggregate without large buffers.
+    The sketch lists the few values of a small group and only turns into 2 to
+    the power of ``precision`` registers (about 1.6% standard error) for a
+    large one, so millions of doctor-months aggregate without large buffers.
     """
     a = _t(spark, source)["appointments"]
-    g = a.groupBy("doctor_id", month_start("date_time").alias("month")).agg(
-        F.approx_count_distinct("patient_id", rsd).alias("_est"),
-        F.min("patient_id").alias("_lo"),
-        F.max("patient_id").alias("_hi"),
+    return a.groupBy("doctor_id", month_start("date_time").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", precision)).cast("bigint").alias("patients")
     )
-    exact_small = F.when(F.col("_lo").isNull(), 0).when(F.col("_lo") == F.col("_hi"), 1)
-    est = F.coalesce(exact_small, F.greatest(F.col("_est"), F.lit(2)))
-    return g.select("doctor_id", "month", est.cast("bigint").alias("patients"))
 
 
 def approx_top_diagnosis_words(spark: SparkSession, source, top: int = 20) -> DataFrame:
@@ -455,37 +455,27 @@ def consistent_room_totals(
 ) -> DataFrame:
     """Per-room-type and grand totals of daily rates of rooms used by admissions since ``since``.
 
-    Both levels come from one rollup over one read of each table, so the type
-    rows always add up to the total row.  With no admissions the total row is
+    The tables are read once, for the totals per type, and the total row is
+    made from those, so the type rows always add up to it.  With no admissions the total row is
     still returned, holding NULL and 0.
     """
     t = _t(spark, source)
     used = (
-        t["admissions"]
-        .distinct()
+        distinct_stays(t["admissions"])
         .filter(F.col("admission_date") >= local_ts(since))
         .join(t["rooms"].select("room_id", "room_type", "daily_rate"), "room_id")
     )
-    rolled = used.rollup("room_type").agg(
-        F.sum("daily_rate").alias("total_rate"),
-        F.count(F.lit(1)).alias("admissions"),
-        F.grouping("room_type").alias("_g"),
-    )
-    rows = rolled.select(
-        "room_type",
-        (F.col("_g") == 1).alias("is_total"),
-        F.col("total_rate").cast("decimal(20,2)"),
-        F.col("admissions").cast("bigint"),
+    per_type = materialize(
+        used.groupBy("room_type").agg(F.sum("daily_rate").alias("total_rate"), F.count(F.lit(1)).alias("admissions"))
     )
-    empty_total = spark.createDataFrame(
-        [(None, True, None, 0)], "room_type string, is_total boolean, total_rate decimal(20,2), admissions bigint"
-    ).join(rows.filter("is_total"), "is_total", "left_anti")
-    return rows.unionByName(empty_total)
+    total = per_type.agg(F.sum("total_rate").alias("total_rate"), F.coalesce(F.sum("admissions"), F.lit(0)).alias("admissions"))
+    levels = per_type.withColumn("is_total", F.lit(False)).unionByName(total.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
+    return levels.select("room_type", "is_total", F.col("total_rate").cast("decimal(20,2)"), F.col("admissions").cast("bigint"))
 
 
 def readmissions_within_30_days(spark: SparkSession, source, days: int = 30) -> DataFrame:
     """Admissions starting 0 to ``days`` days after the same patient's previous discharge."""
-    a = _t(spark, source)["admissions"].distinct().filter(F.col("admission_date").isNotNull())
+    a = distinct_stays(_t(spark, source)["admissions"]).filter(F.col("admission_date").isNotNull())
     pairs = previous_in_group(
         a.select("admission_id", "patient_id", "admission_date", "discharge_date"),
         ["patient_id"],
@@ -504,7 +494,7 @@ def readmissions_within_30_days(spark: SparkSession, source, days: int = 30) ->
 
 def room_double_bookings(spark: SparkSession, source) -> DataFrame:
     """Pairs of admissions holding the same room at overlapping times."""
-    a = _t(spark, source)["admissions"].distinct().filter(F.col("admission_date").isNotNull())
+    a = distinct_stays(_t(spark, source)["admissions"]).filter(F.col("admission_date").isNotNull())
     return overlapping_pairs(a, "admission_id", "room_id", "admission_date", "discharge_date").select(
         F.col("first_id").alias("first_admission_id"),
         F.col("second_id").alias("second_admission_id"),
@@ -529,8 +519,7 @@ def room_occupancy_by_day(spark: SparkSession, source, as_of: dt.date = dt.date(
     t = _t(spark, source)
     end_of_as_of = local_ts(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
     stays = (
-        t["admissions"]
-        .distinct()
+        distinct_stays(t["admissions"])
         .filter(F.col("admission_date").isNotNull())
         .withColumn("_end", F.coalesce(F.col("discharge_date"), end_of_as_of))
         .filter(F.col("_end") > F.col("admission_date"))

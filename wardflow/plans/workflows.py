@@ -7,6 +7,9 @@ tables, the new rows with fresh keys, and the rejected requests.  All outputs
 of one batch are written in one commit of a ``TableStore``, so they change
 together or not at all, and a rejected request changes nothing.
 
+A later batch into the same ``target`` goes on from there: it sees the rows
+that earlier batches changed or added, and its keys follow theirs.
+
 Lookups of single values (the intensive care room, the fallback room, the
 admitting doctor) are single values read once and passed to the plan as literals.
 """
@@ -26,12 +29,14 @@ from wardflow.schema import (
     ADMISSIONS,
     APPOINTMENT_STATUSES,
     APPOINTMENTS,
+    APPOINTMENTS_ARCHIVE,
     COMPLETED,
     GENDERS,
     GENERAL_ROOM,
     ICU_ROOM,
     PATIENTS,
     SCHEDULED,
+    TableSpec,
 )
 from wardflow.sources.store import TableStore
 from wardflow.sources.tables import Tables
@@ -41,6 +46,10 @@ from wardflow.sources.tables import Tables
 PREFERRED_DIAGNOSIS = "Observación Preferencial"
 FALLBACK_DIAGNOSIS = "Observación Estándar (Fallback)"
 
+# Tables kept beside appointments: the change that set each status, and the changes that were refused.
+APPLIED_CHANGES = "appointment_updates_applied"
+QUARANTINED_CHANGES = "appointment_updates_quarantine"
+
 
 def _store(spark: SparkSession, target: str | None, name: str) -> TableStore:
     return TableStore(spark, target or scratch_folder(spark, name))
@@ -60,8 +69,17 @@ def _lowest(df: DataFrame, key: str, cond: Column | None = None):
     return rows.agg(F.min(key)).first()[0]
 
 
-def _stored_or_empty(store: TableStore, name: str, schema) -> DataFrame | None:
-    return store.read(name, schema) if store.has(name) else None
+def _current(store: TableStore, tables: Tables, spec: TableSpec) -> DataFrame:
+    """The table as earlier batches into ``store`` left it."""
+    gone = APPOINTMENTS_ARCHIVE.name if spec is APPOINTMENTS else None
+    return store.over(tables[spec.name], spec.name, spec.key, gone)
+
+
+def _next_key(store: TableStore, tables: Tables, spec: TableSpec) -> int:
+    """The first key that neither the source nor an earlier batch into ``store`` uses."""
+    names = [spec.name] + [APPOINTMENTS_ARCHIVE.name] * (spec is APPOINTMENTS)
+    stored = [store.read(name) for name in names if store.has(name)]
+    return max(next_key(rows, spec.key) for rows in [tables[spec.name], *stored])
 
 
 def close_and_admit(
@@ -74,13 +92,14 @@ def close_and_admit(
     appointment to 'Completada' and add one admission each (admitted at
     ``run_at``, not discharged, in the lowest-numbered 'UCI' room).
     """
-    t = Tables(spark, source)
-    appts = t["appointments"]
-    per_appt = appts.groupBy("appointment_id").agg(
+    t, store = Tables(spark, source), _store(spark, target, "close-admit")
+    appts = _current(store, t, APPOINTMENTS)
+    wanted = t["closing_requests"].select("appointment_id").distinct()
+    per_appt = appts.join(wanted, "appointment_id", "left_semi").groupBy("appointment_id").agg(
         F.min("patient_id").alias("a_patient"), F.min("doctor_id").alias("a_doctor"), F.lit(True).alias("_appt")
     )
     icu = _lowest(t["rooms"], "room_id", F.col("room_type") == ICU_ROOM)
-    patients = t["patients"].select(F.col("patient_id").alias("a_patient"), F.lit(True).alias("_pat"))
+    patients = _current(store, t, PATIENTS).select(F.col("patient_id").alias("a_patient"), F.lit(True).alias("_pat"))
     doctors = t["doctors"].select(F.col("doctor_id").alias("a_doctor"), F.lit(True).alias("_doc"))
     resolved = (
         t["closing_requests"]
@@ -112,8 +131,6 @@ def close_and_admit(
         .withColumn("status", F.when(F.col("_closed"), F.lit(COMPLETED)).otherwise(F.col("status")))
         .select(*APPOINTMENTS.columns)
     )
-    store = _store(spark, target, "close-admit")
-    existing = _stored_or_empty(store, ADMISSIONS.name, ADMISSIONS.schema)
     new_adm = assign_serial_keys(
         decided.filter(ok).select(
             "request_id",
@@ -126,7 +143,7 @@ def close_and_admit(
         ),
         [F.col("request_id")],
         "admission_id",
-        max(next_key(existing, "admission_id"), next_key(t["admissions"], "admission_id")),
+        _next_key(store, t, ADMISSIONS),
     ).select(*ADMISSIONS.columns)
     tx = store.begin()
     tx.write(APPOINTMENTS.name, new_appts)
@@ -173,8 +190,8 @@ def admit_with_fallback(
     Preferencial'), else the lowest-numbered 'General' room ('Observación
     Estándar (Fallback)').  The admitting doctor is the lowest doctor_id.
     """
-    t = Tables(spark, source)
-    decided = _patient_request_reason(t["intake_requests"], t["patients"])
+    t, store = Tables(spark, source), _store(spark, target, "fallback")
+    decided = _patient_request_reason(t["intake_requests"], _current(store, t, PATIENTS))
     rooms = t["rooms"].select(F.col("room_id").alias("requested_room_id"), F.lit(True).alias("_room_ok"))
     general = _lowest(t["rooms"], "room_id", F.col("room_type") == GENERAL_ROOM)
     doctor = _lowest(t["doctors"], "doctor_id")
@@ -197,8 +214,7 @@ def admit_with_fallback(
         F.when(added, F.col("_adm_diag")).alias("diagnosis"),
         (added & fallback).alias("used_fallback"),
     )
-    store = _store(spark, target, "fallback")
-    new_pat = _new_patients(decided, added, next_key(t["patients"], "patient_id"))
+    new_pat = _new_patients(decided, added, _next_key(store, t, PATIENTS))
     new_adm = assign_serial_keys(
         new_pat.select(
             "request_id",
@@ -211,7 +227,7 @@ def admit_with_fallback(
         ),
         [F.col("request_id")],
         "admission_id",
-        next_key(t["admissions"], "admission_id"),
+        _next_key(store, t, ADMISSIONS),
     ).select(*ADMISSIONS.columns)
     tx = store.begin()
     tx.write(PATIENTS.name, new_pat.select(*PATIENTS.columns), append=True)
@@ -230,14 +246,14 @@ def admit_by_natural_key(
     (several patients share the dni), unknown_doctor.  Rooms and patients are
     only read.
     """
-    t = Tables(spark, source)
+    t, store = Tables(spark, source), _store(spark, target, "natural-key")
     orders = t["admission_orders"]
     rooms = t["rooms"].groupBy("room_number").agg(
         F.min("room_id").alias("room_id"), F.min_by("daily_rate", "room_id").alias("daily_rate")
     )
     wanted = orders.select("dni").distinct()
     by_dni = (
-        t["patients"]
+        _current(store, t, PATIENTS)
         .join(wanted, "dni", "left_semi")
         .groupBy("dni")
         .agg(F.count(F.lit(1)).alias("_matches"), F.min("patient_id").alias("_patient"))
@@ -278,9 +294,8 @@ def admit_by_natural_key(
         ),
         [F.col("ordered_at"), F.col("order_id")],
         "admission_id",
-        next_key(t["admissions"], "admission_id"),
+        _next_key(store, t, ADMISSIONS),
     ).select(*ADMISSIONS.columns)
-    store = _store(spark, target, "natural-key")
     tx = store.begin()
     tx.write(ADMISSIONS.name, new_adm, append=True)
     tx.write("admission_orders_rejected", decided.filter(~ok).select("order_id", "room_number", "dni", "reason"))
@@ -295,8 +310,8 @@ def register_and_book(spark: SparkSession, source, target: str | None = None) ->
     The reason is NULL when accepted, 'other' when the patient part breaks a
     rule, and 'foreign_key' when only the appointment's doctor is missing.
     """
-    t = Tables(spark, source)
-    decided = _patient_request_reason(t["intake_requests"], t["patients"])
+    t, store = Tables(spark, source), _store(spark, target, "register")
+    decided = _patient_request_reason(t["intake_requests"], _current(store, t, PATIENTS))
     doctors = t["doctors"].select("doctor_id").distinct().withColumn("_doc", F.lit(True))
     decided = materialize(decided.join(doctors, "doctor_id", "left"))
     reason = F.when(F.col("patient_reason").isNotNull(), F.lit("other")).when(
@@ -305,7 +320,7 @@ def register_and_book(spark: SparkSession, source, target: str | None = None) ->
     decided = decided.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     result = decided.select("request_id", ok.alias("accepted"), "reason")
-    new_pat = _new_patients(decided, ok, next_key(t["patients"], "patient_id"))
+    new_pat = _new_patients(decided, ok, _next_key(store, t, PATIENTS))
     new_appt = assign_serial_keys(
         new_pat.select(
             "request_id",
@@ -317,9 +332,8 @@ def register_and_book(spark: SparkSession, source, target: str | None = None) ->
         ),
         [F.col("request_id")],
         "appointment_id",
-        next_key(t["appointments"], "appointment_id"),
+        _next_key(store, t, APPOINTMENTS),
     ).select(*APPOINTMENTS.columns)
-    store = _store(spark, target, "register")
     tx = store.begin()
     tx.write(PATIENTS.name, new_pat.select(*PATIENTS.columns), append=True)
     tx.write(APPOINTMENTS.name, new_appt, append=True)
@@ -360,15 +374,19 @@ def apply_appointment_updates(spark: SparkSession, source, target: str | None =
     """Merge the status change feed: each appointment takes the status of its latest valid change.
 
     Invalid and orphan changes are quarantined.  The winner is chosen by
-    content only, so applying the feed twice or in pieces gives the same table.
+    content only and stored beside the table, so applying the feed twice, or
+    in pieces in any order, gives the same table.
     """
-    t = Tables(spark, source)
-    appts = t["appointments"]
+    t, store = Tables(spark, source), _store(spark, target, "updates")
+    appts = _current(store, t, APPOINTMENTS)
     good, bad = valid_changes(t["appointment_updates"], appts)
-    merged = merge_latest_status(appts, latest_changes(good))
-    store = _store(spark, target, "updates")
+    if store.has(APPLIED_CHANGES):
+        good = good.unionByName(store.read(APPLIED_CHANGES))
+        bad = bad.unionByName(store.read(QUARANTINED_CHANGES)).distinct()
     tx = store.begin()
-    written = tx.write(APPOINTMENTS.name, merged)
-    tx.write("appointment_updates_quarantine", bad)
+    winners = tx.write(APPLIED_CHANGES, latest_changes(good).select("appointment_id", "w.*"))
+    latest = winners.select("appointment_id", F.struct("changed_at", "recorded_at", "status").alias("w"))
+    written = tx.write(APPOINTMENTS.name, merge_latest_status(appts, latest))
+    tx.write(QUARANTINED_CHANGES, bad)
     tx.commit()
     return written

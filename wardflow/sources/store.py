@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
@@ -82,6 +83,18 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self.version_of(name) is not None
 
+    def over(self, given: DataFrame, name: str, key: str, gone: str | None = None) -> DataFrame:
+        """Table ``name`` as it stands: its committed rows, and the ``given`` rows that they do not replace.
+
+        A committed row replaces all given rows with its ``key``; given rows
+        whose key is in the committed table ``gone`` have left the table.
+        """
+        stored = [self.read(n) for n in (name, gone) if n and self.has(n)]
+        for rows in stored:
+            keys = rows.select(F.col(key).alias("__key")).distinct()
+            given = given.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_anti")
+        return given.unionByName(self.read(name, given.schema)) if self.has(name) else given
+
 
 class Transaction:
     """Tables staged for one version of a ``TableStore``; ``commit`` publishes them together."""
