@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.llm.common import add_columns, read_table, slices
+from wardflow.operators.runtime import materialize
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -137,19 +139,32 @@ def train(windows: list[str], labels: list[bool], recall: float = 0.98, epochs:
     return net
 
 
+def _first(found: set[tuple[bool, str]], most: int) -> list[tuple[bool, str, int]]:
+    """The first ``most`` windows of either label, in an order given by a hash, which comes third."""
+    hashed = sorted((zlib.crc32(seen.encode("utf-8", "replace")), seen, secret) for secret, seen in found)
+    return [(secret, seen, draw) for label in (True, False) for draw, seen, secret in [h for h in hashed if h[2] == label][:most]]
+
+
 def labelled_findings(docs: DataFrame, text_col: str = "text", most: int = 4000) -> tuple[list[str], list[bool]]:
-    """Findings to train on: up to ``most`` different ones of either label, drawn by hash from all documents."""
+    """Findings to train on: up to ``most`` different ones of either label, drawn by hash from all documents.
+
+    A task passes on its own first ``most``, among which are all of its
+    findings that can be among the first of all.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[tuple[bool, str]] = set()
         for batch in slices(batches):
-            found = {}
             for text in filter(None, batch.column(0).to_pylist()):
                 known = known_secrets(text)
-                found |= {surroundings(text, s): True for s, _, _ in known}
-                found |= {surroundings(text, s): False for s, _ in other_candidates(text, known)}
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.bool_())], ["seen", "secret"])
-
-    found = docs.select(text_col).mapInArrow(run, "seen string, secret boolean").withColumn("draw", F.xxhash64("seen"))
+                found |= {(True, surroundings(text, s)) for s, _, _ in known}
+                found |= {(False, surroundings(text, s)) for s, _ in other_candidates(text, known)}
+            if len(found) > 8 * most:
+                found = {(secret, seen) for secret, seen, _ in _first(found, most)}
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*_first(found, most))], ["secret", "seen", "draw"])
+
+    found = materialize(docs.select(text_col).mapInArrow(run, "secret boolean, seen string, draw long").distinct())
     rows = [r for secret in (True, False) for r in found.filter(F.col("secret") == secret).orderBy("draw", "seen").limit(most).collect()]
     return [r.seen for r in rows], [r.secret for r in rows]
 
