@@ -1,9 +1,14 @@
 """Identity clusters against a brute-force union-find over the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardflow.operators.components import connected_components
+from wardflow.plans import identity
 from wardflow.plans.identity import patient_identity_clusters
+from wardflow.schema import schema_of
+from wardflow.sources.store import TableStore
+from wardflow.sources.tables import Tables
 
 
 def _union_find(pairs):
@@ -64,3 +69,35 @@ def test_components_of_plain_edges(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (10, 11), (3, 2)], "src long, dst long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {2: 2, 3: 2, 4: 2, 5: 2, 10: 10, 11: 10}
+
+
+def test_merged_records_keep_all_visits(spark, odd, scratch_dir):
+    target = f"{scratch_dir}/merged"
+    out = identity.merge_patient_records(spark, odd, target)
+    before, store = Tables(spark, odd), TableStore(spark, target)
+    assert out.agg(F.sum("records")).first()[0] == before["patients"].count()
+    after = {n: store.read(n) for n in ("patients", "appointments", "admissions")}
+    for name in ("appointments", "admissions"):
+        assert after[name].count() == before[name].count()
+        assert after[name].drop("patient_id").exceptAll(before[name].drop("patient_id")).isEmpty()
+    again = identity.merge_patient_records(spark, after)
+    assert again.drop("records").exceptAll(out.drop("records")).isEmpty() and again.filter("records > 1").isEmpty()
+
+
+def test_merged_record_fills_its_gaps(spark):
+    # Patients and visits made up for the test.
+    tables = {
+        "patients": [
+            (3, "X1", "Ana", "B", None, "F", "a@x.org"),
+            (1, "x1 ", None, "A", None, None, None),
+            (2, "Y", "Eva", "C", None, "O", " A@X.org"),
+            (4, "Z", None, "D", None, None, None),
+        ],
+        "appointments": [(10, None, None, 2, 1, None), (11, None, None, 3, 1, None), (11, None, None, 3, 1, None), (12, None, None, 9, 1, None)],
+        "admissions": [(20, None, None, "x", 4, 1, 1)],
+    }
+    source = {name: spark.createDataFrame(rows, schema_of(name)) for name, rows in tables.items()}
+    rows = {r.patient_id: r for r in identity.merge_patient_records(spark, source).collect()}
+    assert sorted(rows) == [1, 4]
+    assert tuple(rows[1]) == (1, "x1 ", "Eva", "A", None, "O", " A@X.org", 3, 2, 0)
+    assert tuple(rows[4])[-3:] == (1, 0, 1)

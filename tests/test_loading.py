@@ -143,3 +143,29 @@ def test_incremental_with_compaction_matches_one_run(spark, sf001, scratch_dir):
             out = loading.incremental_load(spark, rows, many, b, compact_every=3)
     assert rows_of_spark(out) == whole
     assert many.has(loading.BASE)
+
+
+def test_csv_with_chosen_columns(spark, sf001, scratch_dir):
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("appointments", "patients", "doctors")}
+    top = tables["appointments"].agg({"appointment_id": "max"}).first()[0]
+
+    def load(name, lines, columns):
+        folder = f"{scratch_dir}/chosen-{name}"
+        os.makedirs(folder)
+        with open(f"{folder}/part.csv", "w") as f:
+            f.write("\n".join(lines) + "\n")
+        return loading.load_csv_columns(spark, tables, folder, "appointments", columns, f"{scratch_dir}/chosen-store")
+
+    line = "2024-01-05 10:00:00.250000,1,2"  # made up for the test
+    new = load("good", [line, line, "2024-01-06 11:00:00,3,1"], ["date_time", "patient_id", "doctor_id"])
+    assert sorted(r.appointment_id for r in new.collect()) == [top + 1, top + 2, top + 3]
+    assert {(r.status, r.recorded_at) for r in new.collect()} == {("Programada", None)}
+    assert sorted(r.date_time for r in new.collect())[:2] == [dt.datetime(2024, 1, 5, 10, 0, 0, 250000)] * 2
+
+    named = load("null", ["NULL,2024-01-06 11:00:00,3,1"], ["status", "date_time", "patient_id", "doctor_id"])
+    assert [(r.appointment_id, r.status) for r in named.collect()] == [(top + 4, None)]
+    stored = TableStore(spark, f"{scratch_dir}/chosen-store").read("appointments").count()
+    for name, bad in {"short": "2024-01-06 11:00:00,3", "text": "2024-01-06 11:00:00,x,1", "orphan": "2024-01-06 11:00:00,-5,1", "missing": "NULL,3,1"}.items():
+        with pytest.raises(Exception):
+            load(name, [line, bad], ["date_time", "patient_id", "doctor_id"])
+    assert TableStore(spark, f"{scratch_dir}/chosen-store").read("appointments").count() == stored == 4

@@ -76,3 +76,31 @@ def test_stay_model_learns_room_type(spark):
 def test_models_run_on_sample_tables(spark, sf001):
     assert models.cancellation_risk_model(spark, sf001).count() > 0
     assert models.stay_length_model(spark, sf001).count() > 0
+
+
+def test_later_rows_do_not_change_booking_features(spark):
+    source = _source(spark, 200)
+    features = models.appointment_features(Tables(spark, source)).drop("status")
+    later = spark.createDataFrame([(1, "Cancelada", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1))], UPD)
+    more = source["appointments"].unionByName(source["appointments"].withColumn("appointment_id", F.col("appointment_id") + 1000))
+    grown = source | {"appointment_updates": later, "appointments": more}
+    again = models.appointment_features(Tables(spark, grown)).drop("status").filter("appointment_id <= 1000")
+    assert features.count() == again.count() and features.exceptAll(again).isEmpty()
+
+
+def test_forecast_is_close_and_ignores_later_rows(spark, sf001):
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("appointments", "doctors", "departments")}
+    out = models.appointment_demand_forecast(spark, tables)
+    expected = {(r.department_id, r.day): r.expected for r in out.collect()}
+    assert len(expected) == 28 * tables["departments"].count() and min(expected.values()) >= 0
+
+    seen = tables["appointments"].distinct().join(tables["doctors"], "doctor_id").groupBy("department_id", F.to_date("date_time").alias("day"))
+    actual = {(r.department_id, r.day): r["count"] for r in seen.count().collect()}
+    known = tables["appointments"].filter("recorded_at < '2023-11-01'")
+    recent = known.filter("date_time >= '2023-08-03' AND date_time < '2023-11-01'").distinct().join(tables["doctors"], "doctor_id")
+    mean = {r.department_id: r["count"] / 90 for r in recent.groupBy("department_id").count().collect()}
+    error = sum(abs(v - actual.get(k, 0)) for k, v in expected.items())
+    assert error <= 1.1 * sum(abs(mean.get(k[0], 0) - actual.get(k, 0)) for k in expected)
+
+    again = models.appointment_demand_forecast(spark, tables | {"appointments": known})
+    assert {(r.department_id, r.day): r.expected for r in again.collect()} == expected

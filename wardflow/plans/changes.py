@@ -345,3 +345,32 @@ def archive_old_appointments(
         {APPOINTMENTS.name: live, APPOINTMENTS_ARCHIVE.name: archive}, mode={APPOINTMENTS_ARCHIVE.name: "append"}
     )
     return store.read(APPOINTMENTS_ARCHIVE.name, APPOINTMENTS_ARCHIVE.schema)
+
+
+def apply_change_script(spark: SparkSession, source, run_at: dt.datetime = DEFAULT_RUN_AT, target: str | None = None) -> DataFrame:
+    """Run all changes in order, each on the tables that the one before left in ``target``.
+
+    Audit, new rooms, room offers, cancellations by building, room rates,
+    email domain, cancellations after intensive care, unreferenced patients,
+    deletions by building, department 10, archive.  Returns the last status of
+    every appointment, and whether it is now live, deleted or archived.
+    """
+    target = target or scratch_folder(spark, "script")
+    given = Tables(spark, source)
+
+    def current() -> dict[str, DataFrame]:
+        store = TableStore(spark, target)
+        names = ("departments", "doctors", "patients", "rooms", "appointments", "admissions", "room_updates")
+        return {n: store.read(n) if store.has(n) else given[n] for n in names}
+
+    audit_cancelled_appointments(spark, current(), run_at=run_at, target=target)
+    changes = [insert_new_rooms, upsert_rooms, cancel_by_building, raise_room_rates, rewrite_email_domain]
+    for change in (*changes, cancel_after_icu_admission, delete_unreferenced_patients):
+        change(spark, current(), target=target)
+    before = current()["appointments"]
+    deleted = before.join(delete_cancelled_by_building(spark, current(), target=target), "appointment_id", "left_anti")
+    deactivate_department(spark, current(), target=target)
+    archived = archive_old_appointments(spark, current(), run_at=run_at, target=target)
+    ended = {"live": current()["appointments"], "deleted": deleted, "archived": archived}
+    live, *others = (rows.select("appointment_id", "status", F.lit(place).alias("place")) for place, rows in ended.items())
+    return live.unionByName(others[0]).unionByName(others[1])

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardflow.functions import local_ts
 from wardflow.operators import quality as q
@@ -159,6 +160,33 @@ def csv_bulk_load(spark: SparkSession, folder: str, table: str, target: str | No
     return loaded
 
 
+def load_csv_columns(
+    spark: SparkSession, source, folder: str, table: str, columns: list[str], target: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Append headerless CSV files that hold only ``columns`` of ``table``; returns the new rows.
+
+    Columns that the files lack get new keys and declared defaults; a NULL in
+    a file stays NULL.  Keys go on from, and parents are looked up in, ``source``
+    and what ``target`` holds already.  A line that does not convert, or a row that breaks a declared rule, fails
+    the load before anything is written.
+    """
+    spec, t, store = SPECS[table], Tables(spark, source), _store(spark, target, "csv-load")
+    stored, *parents = (store.over(t[n], n, SPECS[n].key) for n in (table, *(fk.parent for fk in spec.foreign_keys)))
+    types = {f.name: f for f in spec.schema.fields}
+    rows = with_defaults(read_csv(spark, folder, T.StructType([types[c] for c in columns]), multi_line), spec)
+    if spec.key not in columns:
+        rows = assign_serial_keys(rows, [F.col(c) for c in columns], spec.key, next_key(stored, spec.key))
+    rows = rows.withColumns({c: F.lit(None).cast(f.dataType) for c, f in types.items() if c not in rows.columns})
+    checked = materialize(q.annotate(rows.select(*spec.columns), spec, {fk.parent: p for fk, p in zip(spec.foreign_keys, parents)}))
+    bad = checked.filter(F.size(q.REASONS) > 0).count()
+    bad += sum(q.conflicts_with_stored(checked, stored, c).count() for c in (spec.key, *spec.unique) if c in columns)
+    if bad:
+        raise LoadRejected(f"{bad} rows or keys of {table} break a rule; nothing written")
+    new = checked.select(*spec.columns)
+    store.commit({table: new}, mode={table: "append"})
+    return new
+
+
 def append_batch(spark: SparkSession, store: TableStore, table: str, batch: DataFrame) -> DataFrame:
     """Append ``batch`` to ``table`` in one write: new files only, stored files are not rewritten."""
     store.commit({table: batch}, mode={table: "append"})

@@ -1,76 +1,78 @@
-"""Predictive jobs on Spark ML: cancellation risk and length of stay.
+"""Predictive jobs: cancellation risk and length of stay on Spark ML, and demand for appointments.
 
-Features are built with DataFrame joins and aggregations (per-patient and
-per-doctor history, age, calendar parts, diagnosis words), then fitted with
+Features are built with DataFrame joins (age, calendar parts, department,
+diagnosis words), then fitted with
 Spark ML pipelines, so training and scoring are distributed like the rest of
 the jobs.  Only facts known when an appointment is booked, or when a patient
-is admitted, are used as features.
+is admitted, are used as features, and models are tested on later rows than
+they were trained on.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions import age_years, hours_between, letter_words
+from wardflow.functions import age_years, hours_between, letter_words, local_ts
+from wardflow.functions.dates import epoch_micros
 from wardflow.operators.runtime import materialize
+from wardflow.plans.workflows import latest_changes, merge_latest_status, valid_changes
 from wardflow.schema import CANCELLED, COMPLETED, SCHEDULED
 from wardflow.sources.tables import Tables
 
-SEED = 7
+#: Doctors are hashed into this many features, however many there are.
+DOCTOR_FEATURES = 1 << 12
 
 
 def appointment_features(t: Tables) -> DataFrame:
-    """Distinct appointments with booking-time features.
+    """Distinct appointments with what was known when they were booked, and the status that they have now.
 
-    lead_days (booking to visit), hour, weekday, month, patient age and
-    gender, the doctor's department, the doctor's share of appointments, and
-    how many status changes the feed holds for the appointment before its
-    date (zero when none).
+    lead_days (booking to visit, 0 for visits recorded afterwards), hour,
+    weekday, month, patient age and gender, and the doctor's department.  The
+    status takes in all status changes.
     """
-    appts = t["appointments"].distinct()
+    good, _ = valid_changes(t["appointment_updates"], t["appointments"])
+    appts = merge_latest_status(t["appointments"], latest_changes(good))
     patients = t["patients"].select(
         "patient_id", "birth_date", F.coalesce(F.upper(F.trim("gender")), F.lit("?")).alias("gender")
     )
     doctors = t["doctors"].select("doctor_id", F.col("department_id").cast("string").alias("department"))
-    load = appts.groupBy("doctor_id").agg(F.count(F.lit(1)).alias("doctor_load"))
-    changes = (
-        t["appointment_updates"]
-        .join(appts.select("appointment_id", "date_time"), "appointment_id")
-        .filter(F.col("recorded_at") < F.col("date_time"))
-        .groupBy("appointment_id")
-        .agg(F.count(F.lit(1)).alias("prior_changes"))
-    )
     return (
         appts.join(patients, "patient_id", "left")
         .join(doctors, "doctor_id", "left")
-        .join(load, "doctor_id", "left")
-        .join(changes, "appointment_id", "left")
         .select(
             "appointment_id",
             "patient_id",
             "doctor_id",
             "date_time",
+            "recorded_at",
             "status",
-            (hours_between("recorded_at", "date_time") / 24).alias("lead_days"),
+            F.greatest(hours_between("recorded_at", "date_time") / 24, F.lit(0.0)).alias("lead_days"),
             F.hour("date_time").cast("double").alias("hour"),
             F.dayofweek("date_time").cast("string").alias("weekday"),
             F.month("date_time").cast("string").alias("month"),
             F.coalesce(age_years("birth_date", F.to_date("date_time")), F.lit(-1)).cast("double").alias("age"),
             F.coalesce("gender", F.lit("?")).alias("gender"),
             F.coalesce("department", F.lit("?")).alias("department"),
-            F.log1p(F.coalesce("doctor_load", F.lit(0))).alias("doctor_load"),
-            F.coalesce("prior_changes", F.lit(0)).cast("double").alias("prior_changes"),
         )
     )
 
 
+def split_by_time(df: DataFrame, moment: str, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """The earliest ``share`` of ``df`` by ``moment``, for training, and the rest, to test on."""
+    cut = df.agg(F.percentile_approx(epoch_micros(moment), share)).first()[0]
+    late = F.coalesce(epoch_micros(moment) > F.lit(cut), F.lit(False))
+    return df.filter(~late), df.filter(late)
+
+
 def _categorical(cols: list[str]) -> tuple[list, list[str]]:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cols]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cols], outputCols=[f"{c}_oh" for c in cols])
@@ -80,18 +82,18 @@ def _categorical(cols: list[str]) -> tuple[list, list[str]]:
 def cancellation_pipeline() -> Pipeline:
     stages, encoded = _categorical(["weekday", "month", "gender", "department"])
     assembler = VectorAssembler(
-        inputCols=["lead_days", "hour", "age", "doctor_load", "prior_changes"] + encoded, outputCol="features"
+        inputCols=["lead_days", "hour", "age"] + encoded, outputCol="features"
     )
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=30, regParam=0.01)
     return Pipeline(stages=stages + [assembler, lr])
 
 
 def train_cancellation_model(features: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit on past outcomes (completed or cancelled); returns the model and its held-out AUC."""
+    """Fit on past outcomes (completed or cancelled); returns the model and its AUC on the latest bookings."""
     past = features.filter(F.col("status").isin(COMPLETED, CANCELLED)).withColumn(
         "label", (F.col("status") == CANCELLED).cast("double")
     )
-    train, test = past.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_by_time(past, "recorded_at")
     model = cancellation_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     return model, float(auc)
@@ -147,17 +149,18 @@ def admission_features(t: Tables) -> DataFrame:
 
 
 def stay_pipeline() -> Pipeline:
-    stages, encoded = _categorical(["room_type", "doctor", "department"])
+    stages, encoded = _categorical(["room_type", "department"])
+    doctors = FeatureHasher(inputCols=["doctor"], outputCol="doctor_hash", numFeatures=DOCTOR_FEATURES)
     words = HashingTF(inputCol="words", outputCol="word_tf", numFeatures=1 << 12)
-    assembler = VectorAssembler(inputCols=["age", "word_tf"] + encoded, outputCol="features")
+    assembler = VectorAssembler(inputCols=["age", "word_tf", "doctor_hash"] + encoded, outputCol="features")
     lr = LinearRegression(labelCol="label", featuresCol="features", regParam=0.1, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=stages + [words, assembler, lr])
+    return Pipeline(stages=stages + [doctors, words, assembler, lr])
 
 
 def train_stay_model(features: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit log stay hours on discharged admissions; returns the model and its held-out RMSE in log hours."""
+    """Fit log stay hours on discharged admissions; returns the model and its RMSE in log hours on the latest ones."""
     done = features.filter(F.col("stay_hours").isNotNull()).withColumn("label", F.log1p("stay_hours"))
-    train, test = done.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_by_time(done, "admission_date")
     model = stay_pipeline().fit(train)
     rmse = RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(model.transform(test))
     return model, float(rmse)
@@ -180,3 +183,38 @@ def stay_length_model(spark: SparkSession, source) -> DataFrame:
         F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_stay_hours"),
         F.lit(rmse).alias("holdout_rmse_log_hours"),
     )
+
+
+#: Appointments on which the effect of a weekday must rest before it counts half.
+WEEKDAY_PRIOR = 200
+
+
+def appointment_demand_forecast(
+    spark: SparkSession, source, as_of: dt.date = dt.date(2023, 11, 1), days: int = 28, history: int = 90
+) -> DataFrame:
+    """Appointments that each department can expect on each of the ``days`` days from ``as_of`` on.
+
+    The department's daily mean over the last ``history`` days, times the
+    effect of the weekday over all departments, which is drawn towards 1 when
+    it rests on few appointments.  Only rows recorded before ``as_of`` count.
+    """
+    t = Tables(spark, source)
+    now = dt.datetime.combine(as_of, dt.time())
+    first = as_of - dt.timedelta(days=history)
+    known = t["appointments"].filter(
+        (F.col("recorded_at") < local_ts(now)) & (F.col("date_time") < local_ts(now)) & (F.col("date_time") >= local_ts(dt.datetime.combine(first, dt.time())))
+    )
+    known = known.select("appointment_id", "doctor_id", F.weekday("date_time").alias("weekday")).distinct()
+    departments = t["departments"].select("department_id")
+    staff = t["doctors"].select("doctor_id", "department_id").join(departments, "department_id", "left_semi")
+    seen = materialize(known.groupBy("doctor_id", "weekday").count().join(staff, "doctor_id").groupBy("department_id", "weekday").agg(F.sum("count").alias("n")))
+
+    total = {r.weekday: r.n for r in seen.groupBy("weekday").agg(F.sum("n").alias("n")).collect()}  # at most seven rows
+    length = [sum((first + dt.timedelta(days=k)).weekday() == w for k in range(history)) for w in range(7)]
+    usual = sum(total.values()) / history
+    effect = F.array(*(F.lit((total.get(w, 0) + WEEKDAY_PRIOR) / (usual * length[w] + WEEKDAY_PRIOR)) for w in range(7)))
+
+    means = seen.groupBy("department_id").agg((F.sum("n") / history).alias("mean"))
+    dates = F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=days - 1)))
+    ahead = departments.join(means, "department_id", "left").withColumn("day", F.explode(dates))
+    return ahead.select("department_id", "day", (F.coalesce("mean", F.lit(0.0)) * effect[F.weekday("day")]).alias("expected"))

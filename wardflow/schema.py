@@ -265,6 +265,12 @@ ADMISSION_ORDERS_SCHEMA = _schema(
     ("diagnosis", STR),
     ("ordered_at", TS),
 )
+ATTENDANCE_RECORDS_SCHEMA = _schema(
+    ("record_id", LONG), ("appointment_id", LONG), ("attended", BOOL), ("recorded_at", TS)
+)
+PRICE_LIST_LINES_SCHEMA = _schema(
+    ("line_id", LONG), ("room_number", STR), ("room_type", STR), ("daily_rate", STR), ("valid_from", STR)
+)
 
 # The six core tables in foreign-key order: every parent precedes its children.
 CORE_TABLES: tuple[TableSpec, ...] = (DEPARTMENTS, ROOMS, PATIENTS, DOCTORS, APPOINTMENTS, ADMISSIONS)
@@ -278,6 +284,8 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "intake_requests": INTAKE_REQUESTS_SCHEMA,
     "closing_requests": CLOSING_REQUESTS_SCHEMA,
     "admission_orders": ADMISSION_ORDERS_SCHEMA,
+    "attendance_records": ATTENDANCE_RECORDS_SCHEMA,
+    "price_list_lines": PRICE_LIST_LINES_SCHEMA,
 }
 
 

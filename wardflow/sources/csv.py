@@ -52,13 +52,17 @@ def write_csv(df: DataFrame, folder: str) -> None:
     text.write.mode("errorifexists").options(**_COMMON, emptyValue='""', quoteAll="false").csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read headerless CSV under ``folder`` with ``schema``; any malformed line fails the read."""
+def read_csv(spark: SparkSession, folder: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read headerless CSV under ``folder`` with ``schema``; any malformed line fails the read.
+
+    Without ``multi_line``, for files whose values hold no line breaks, many
+    tasks share a large file.
+    """
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
         .option("timestampFormat", TIMESTAMP_READ_FORMAT)
         .option("dateFormat", DATE_FORMAT)
