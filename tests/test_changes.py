@@ -20,6 +20,7 @@ CHANGES = [
     "delete_unreferenced_patients",
     "deactivate_department",
     "archive_old_appointments",
+    "apply_change_script",
 ]
 
 
