@@ -71,3 +71,29 @@ def test_without_findings(spark):
     assert train(*labelled_findings(docs)) is None
     assert [(r.n_assign, r.n_access, r.n_hex, r.spans) for r in scan(docs, None).collect()] == [(0, 0, 0, "")] * 2
     assert scan(docs.limit(0), None).count() == 0
+
+
+class MarkReader:
+    """Takes a window for a secret if it holds the mark."""
+
+    threshold = 0.5
+
+    def probabilities(self, windows):
+        return np.array([float("Zq9" in w) for w in windows])
+
+
+def test_all_of_a_candidate_is_read():
+    # Addresses and keys made up for the test.
+    for length in range(12, 200):
+        for at in (0, length // 2, length - 3):
+            word = "a1" + "x" * length
+            word = word[:at] + "Zq9" + word[at + 3 :]
+            assert secret_spans(f"see {word} there", MarkReader())[1] == [(4, len(KINDS), 4 + len(word))]
+    assert secret_spans("see " + "a1" * 40 + " Zq9", MarkReader())[1], "the text after a long one counts too"
+
+
+def test_rest_beside_a_known_secret_is_read():
+    access, key = "AKIA" + "ABCDEFGH23456777", "wJalrZq9" + "kLmNoPqRsTuV/x7" * 2  # made up for the test
+    for text, rest in ((f"{access}={key}", (20, 3, 21 + len(key))), (f"{key}/{access}", (0, 3, len(key) + 1))):
+        known, spans = secret_spans(text, MarkReader())
+        assert len(known) == 1 and set(spans) == {*known, rest}

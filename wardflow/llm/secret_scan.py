@@ -1,12 +1,10 @@
 """Secret scans: patterns for known forms, and a small network for strings that only look like secrets.
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
-strings.  Every other long string with a digit in it is a candidate: a
-convolutional network reads its characters together with the text around it
-and gives the probability that it is a secret.  The network is trained on
-findings from the same documents, labelled by the patterns, a bounded sample
-of them; its probabilities are calibrated on findings held out from training,
-and the threshold is the highest that still finds the wanted share of those.
+strings.  Every other long string with a digit in it is a candidate, and so is
+what a known secret leaves of one.  A convolutional network reads all of its
+characters, in overlapping windows, together with the text around it and gives
+the probability that it is a secret.
 """
 
 from __future__ import annotations
@@ -35,7 +33,8 @@ HEX_RUN = re.compile("[0-9a-f]{16,}")  # the same runs as the pattern finds, wit
 CANDIDATE = re.compile("[A-Za-z0-9+/_.=-]{12,}")
 LEARNED = "learned"
 
-BEFORE, WINDOW = 24, 64  # characters that the network reads: so many before the candidate, and all in all
+BEFORE, WINDOW = 24, 64  # characters that the network reads at once: so many before a place, and all in all
+STEP, AFTER = 32, 8  # from one window to the next, and the least that is read after a candidate
 FILTERS, WIDTH, ALPHABET = 24, 5, 129
 
 
@@ -52,22 +51,32 @@ def known_secrets(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
-def other_candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Spans of long strings with a digit that no known secret touches."""
-    found, k = [], 0
-    for m in CANDIDATE.finditer(text):
-        while k < len(known) and known[k][2] <= m.start():
-            k += 1
-        if not any(s < m.end() and e > m.start() for s, _, e in known[k : k + len(KINDS) + 1]) and re.search("[0-9]", m[0]):
-            found.append(m.span())
-    return found
+def without_known(text: str, known: list[tuple[int, int, str]]) -> str:
+    """``text`` with blanks in place of its known secrets; all other characters keep their places."""
+    out, at = [], 0
+    for start, _, end in known:
+        if end > at:
+            out += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join([*out, text[at:]])
+
+
+def other_candidates(rest: str) -> list[tuple[int, int]]:
+    """Spans of long strings with a digit in ``rest``, a text without its known secrets."""
+    return [m.span() for m in CANDIDATE.finditer(rest) if re.search("[0-9]", m[0])]
 
 
 def surroundings(text: str, start: int) -> str:
-    """The characters that the network reads for a candidate at ``start``, of fixed length."""
+    """The characters that the network reads at ``start``, of fixed length."""
     return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : start + WINDOW - BEFORE].ljust(WINDOW - BEFORE, "\0")
 
 
+def readings(text: str, start: int, end: int) -> list[str]:
+    """Overlapping windows over all of a candidate and the text right before and after it."""
+    last = end + AFTER - (WINDOW - BEFORE)  # a window from here on reaches far enough
+    return [surroundings(text, at) for at in range(start, max(start + 1, last + STEP), STEP)]
+
+
 def _codes(windows: list[str]) -> np.ndarray:
     """One row of character numbers per window; all characters beyond ASCII share one."""
     points = np.frombuffer("".join(windows).encode("utf-32-le", "replace"), "<u4")
@@ -158,7 +167,8 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", most: int = 4000)
             for text in filter(None, batch.column(0).to_pylist()):
                 known = known_secrets(text)
                 found |= {(True, surroundings(text, s)) for s, _, _ in known}
-                found |= {(False, surroundings(text, s)) for s, _ in other_candidates(text, known)}
+                rest = without_known(text, known)
+                found |= {(False, seen) for span in other_candidates(rest) for seen in readings(rest, *span)}
             if len(found) > 8 * most:
                 found = {(secret, seen) for secret, seen, _ in _first(found, most)}
         if found:
@@ -172,11 +182,14 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", most: int = 4000)
 def secret_spans(text: str, net: CharacterNetwork | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
     """Known secrets, and all secrets, as (start, order of the kind, end)."""
     known = known_secrets(text)
-    others = other_candidates(text, known) if net else []
+    rest = without_known(text, known) if net else ""
+    others = other_candidates(rest)
     if not others:
         return known, known
-    likely = net.probabilities([surroundings(text, s) for s, _ in others]) >= net.threshold
-    return known, sorted(known + [(s, len(KINDS), e) for (s, e), yes in zip(others, likely) if yes])
+    windows = [readings(rest, *span) for span in others]
+    firsts = np.cumsum([0, *map(len, windows[:-1])])
+    highest = np.maximum.reduceat(net.probabilities([w for of_one in windows for w in of_one]), firsts)
+    return known, sorted(known + [(s, len(KINDS), e) for (s, e), p in zip(others, highest) if p >= net.threshold])
 
 
 def _written(spans: list[tuple[int, int, str]]) -> str:
