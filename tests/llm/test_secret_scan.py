@@ -97,3 +97,28 @@ def test_rest_beside_a_known_secret_is_read():
     for text, rest in ((f"{access}={key}", (20, 3, 21 + len(key))), (f"{key}/{access}", (0, 3, len(key) + 1))):
         known, spans = secret_spans(text, MarkReader())
         assert len(known) == 1 and set(spans) == {*known, rest}
+
+
+def test_keys_of_unknown_forms_are_not_taught_as_clean(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+
+    def key():  # made up for the test
+        return rng.choice(["glpat-", "ghp_", "", "eyJhbGciOiJIUzI1NiJ9."]) + "".join(rng.choices(letters, k=36))
+
+    def address():
+        return rng.choice([".".join(str(rng.randint(100, 255)) for _ in range(4)), f"{rng.choice(WORDS[:4])}.{rng.randint(10, 99)}@mail.example.com"])
+
+    def prose():
+        return " ".join(rng.choices("some plain words that stand before and after it in a text from here for all to see".split(), k=10))
+
+    texts = [f"{prose()} {key()} {prose()} {address()} {prose()} token={key()}" for _ in range(400)]
+    windows, labels = labelled_findings(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert not any("ghp_" in w[24:28] for w, y in zip(windows, labels) if not y)
+    net = train(windows, labels)
+    assert min(net.recall.values()) >= 0.95
+
+    def found(strings):
+        return np.mean([bool(secret_spans(f"{prose()} {s} {prose()}", net)[1]) for s in strings])
+
+    assert found([key() for _ in range(200)]) > 0.95 and found([address() for _ in range(200)]) < 0.1

@@ -5,6 +5,14 @@ strings.  Every other long string with a digit in it is a candidate, and so is
 what a known secret leaves of one.  A convolutional network reads all of its
 characters, in overlapping windows, together with the text around it and gives
 the probability that it is a secret.
+
+The network is trained on a bounded sample of strings from the same documents:
+known secrets, with and without the words that give them away, against strings
+that do not look random.  As secrets come in more forms than the patterns know,
+random keys are also put in the places of such strings.  The probabilities are
+calibrated on strings held out from training and on keys of forms that training
+never shows; the threshold is the highest that still finds the wanted share of
+the known secrets and of each of those forms.
 """
 
 from __future__ import annotations
@@ -13,7 +21,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +32,8 @@ from pyspark.sql import types as T
 from wardflow.llm.common import add_columns, read_table, slices
 from wardflow.operators.runtime import materialize
 
-ASSIGN = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
-)
+ASSIGN_NAME = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+ASSIGN = re.compile(ASSIGN_NAME + "([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 #: Each kind's pattern, the group that must have a least length, and that length. Their order breaks ties.
 KINDS = {"assign": (ASSIGN, 2, 12), "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18), "hex": (re.compile("[0-9a-f]+"), 0, 16)}
 HEX_RUN = re.compile("[0-9a-f]{16,}")  # the same runs as the pattern finds, without stopping at shorter ones
@@ -37,6 +44,22 @@ BEFORE, WINDOW = 24, 64  # characters that the network reads at once: so many be
 STEP, AFTER = 32, 8  # from one window to the next, and the least that is read after a candidate
 FILTERS, WIDTH, ALPHABET = 24, 5, 129
 
+#: Where letters and digits alternate, or capitals follow small letters.
+SWITCH = re.compile("(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
+DIGITS, SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+CANDIDATE_LETTERS = DIGITS + SMALL + SMALL.upper() + "+/_.=-"
+#: Forms of random keys as (text before, letters, least length, greatest length) of each part: those to train on, and those to test on only.
+SHOWN_FORMS = [
+    [("", DIGITS + SMALL + SMALL.upper(), 16, 64)], [("", DIGITS + SMALL, 16, 64)], [("", DIGITS + SMALL.upper(), 16, 64)],
+    [("", DIGITS + SMALL + SMALL.upper() + "+/", 24, 64)],
+]
+UNSEEN_FORMS = {
+    "prefixed": [("ghp_", DIGITS + SMALL + SMALL.upper(), 36, 36)],
+    "signed": [("eyJ", DIGITS + SMALL + SMALL.upper() + "_-", 17, 33), (".eyJ", DIGITS + SMALL + SMALL.upper() + "_-", 40, 80)],
+    "numbered": [("xoxb-", DIGITS, 11, 12), ("-", DIGITS + SMALL + SMALL.upper(), 24, 24)],
+    "capital hexadecimal": [("", DIGITS + "ABCDEF", 32, 64)],
+}
+
 
 def known_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans of the patterns as (start, order of the kind, end), sorted."""
@@ -66,6 +89,25 @@ def other_candidates(rest: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(rest) if re.search("[0-9]", m[0])]
 
 
+def looks_random(text: str) -> bool:
+    """Whether some stretch of ``text`` changes between letters, capitals and digits more often than names and numbers do."""
+    parts = re.split("[./=]", re.sub("[+_-]", "", text))
+    return any(len(p) >= 12 and 4 * len(SWITCH.findall(p)) >= len(p) for p in parts)
+
+
+def without_cue(text: str, start: int, order: int) -> tuple[str, int]:
+    """``text`` around a known secret without the key name or prefix that gives it away, and where the secret starts in it."""
+    value = start
+    if order == 0:
+        value = ASSIGN.match(text, start).start(2)
+    elif order == 1:
+        value += len("AKIA")
+    elif named := re.search(ASSIGN_NAME + r"$", text[max(0, start - BEFORE) : start], re.IGNORECASE | re.ASCII):
+        start -= len(named[0])
+    before = text[max(0, start - BEFORE) : start]
+    return before + text[value : value + WINDOW], len(before)
+
+
 def surroundings(text: str, start: int) -> str:
     """The characters that the network reads at ``start``, of fixed length."""
     return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : start + WINDOW - BEFORE].ljust(WINDOW - BEFORE, "\0")
@@ -94,6 +136,7 @@ class CharacterNetwork:
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 1.0
+    recall: dict[str, float] = field(default_factory=dict)  # by form of key that training did not show
 
     def _convolve(self, codes: np.ndarray) -> np.ndarray:
         steps = WINDOW - WIDTH + 1
@@ -121,30 +164,50 @@ class CharacterNetwork:
             np.add.at(self.kernels[j], (np.take_along_axis(codes, top + j, 1), np.arange(FILTERS)), -rate * back)
 
 
+def planted_keys(windows: list[str], forms: list[list[tuple[str, str, int, int]]], rng: np.random.Generator) -> list[str]:
+    """What is read of random keys of ``forms`` that take the places of the strings in ``windows``; windows from within a string are left out."""
+    made = []
+    for seen in windows:
+        if seen[BEFORE - 1] in CANDIDATE_LETTERS:
+            continue
+        form = forms[rng.integers(len(forms))]
+        key = "".join(before + "".join(rng.choice(list(letters), rng.integers(least, most + 1))) for before, letters, least, most in form)
+        after = seen[BEFORE:].lstrip(CANDIDATE_LETTERS)
+        made += readings(seen[:BEFORE] + key + after, BEFORE, BEFORE + len(key))
+    return made
+
+
 def train(windows: list[str], labels: list[bool], recall: float = 0.98, epochs: int = 30, seed: int = 7) -> CharacterNetwork | None:
-    """A network for labelled findings, or None if one of the labels has fewer than 20 of them.
+    """A network for labelled findings, or None if fewer than 20 of them are no secrets.
 
-    A fifth is held out to calibrate the probabilities and to set the highest
-    threshold that still finds the share ``recall`` of the secrets.
+    A fifth is held out to calibrate the probabilities.  The threshold is the
+    highest that still finds the share ``recall`` of the secrets held out, and
+    of the keys of each form that training did not show.
     """
     y = np.array(labels, float)
-    if min(y.sum(), len(y) - y.sum()) < 20:
+    if len(y) - y.sum() < 20:
         return None
     rng = np.random.default_rng(seed)
-    order, codes = rng.permutation(len(y)), _codes(windows)
+    order = rng.permutation(len(y))
     held, used = order[: len(y) // 5], order[len(y) // 5 :]
+    shown = planted_keys([windows[i] for i in used if not y[i]], SHOWN_FORMS, rng)
+    places = [windows[i] for i in held if not y[i]]
+    unseen = {name: planted_keys(places, [form], rng) for name, form in UNSEEN_FORMS.items()}
+    codes, truth = _codes([windows[i] for i in used] + shown), np.append(y[used], np.ones(len(shown)))
     net = CharacterNetwork(rng.normal(0, 0.1, (WIDTH, ALPHABET, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), 0.0)
     for epoch in range(epochs):
-        rng.shuffle(used)
-        for i in range(0, len(used), 64):
-            net.learn(codes[used[i : i + 64]], y[used[i : i + 64]], 1.0 / (1 + epoch / 10))
-    logits = net.logits(codes[held])
+        turn = rng.permutation(len(truth))
+        for i in range(0, len(turn), 64):
+            net.learn(codes[turn[i : i + 64]], truth[turn[i : i + 64]], 1.0 / (1 + epoch / 10))
+    tested = [windows[i] for i in held] + [w for made in unseen.values() for w in made]
+    logits, truth = net.logits(_codes(tested)), np.append(y[held], np.ones(len(tested) - len(held)))
     for _ in range(500):  # Platt scaling
-        error = 1 / (1 + np.exp(-(net.scale * logits + net.shift))) - y[held]
+        error = 1 / (1 + np.exp(-(net.scale * logits + net.shift))) - truth
         net.scale -= 0.05 * float((error * logits).mean())
         net.shift -= 0.05 * float(error.mean())
-    found = np.sort(net.probabilities([windows[i] for i in held if y[i]]))
-    net.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 1.0
+    found = {name: np.sort(net.probabilities(made)) for name, made in {"known": [windows[i] for i in held if y[i]], **unseen}.items() if made}
+    net.threshold = min((float(p[int((1 - recall) * len(p))]) for p in found.values()), default=1.0)
+    net.recall = {name: float((p >= net.threshold).mean()) for name, p in found.items() if name in unseen}
     return net
 
 
@@ -167,8 +230,9 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", most: int = 4000)
             for text in filter(None, batch.column(0).to_pylist()):
                 known = known_secrets(text)
                 found |= {(True, surroundings(text, s)) for s, _, _ in known}
+                found |= {(True, surroundings(*without_cue(text, s, order))) for s, order, _ in known}
                 rest = without_known(text, known)
-                found |= {(False, seen) for span in other_candidates(rest) for seen in readings(rest, *span)}
+                found |= {(False, seen) for s, e in other_candidates(rest) if not looks_random(rest[s:e]) for seen in readings(rest, s, e)}
             if len(found) > 8 * most:
                 found = {(secret, seen) for secret, seen, _ in _first(found, most)}
         if found:
