@@ -5,7 +5,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from wardflow.llm.sentencepiece_codec import cut, decode, encode, model_bytes
+from wardflow.llm.sentencepiece_codec import cut, decode, document_pieces, encode, model_bytes
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +33,14 @@ def test_round_trip(spark, model):
 
 def test_cuts_lie_between_words():
     assert cut("ab cd  ef gh", 3) == ["ab cd  ef", "gh"] and cut("abcdef", 2) == ["abcdef"] and cut("", 2) == [""]
+
+
+def test_documents_come_with_their_ids(spark, model, tmp_path):
+    texts = {1: "some words of a text", 2: "word " * 20_000 + "end", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_pieces(spark, str(tmp_path)).orderBy("doc_id", "chunk").collect()
+    whole = SentencePieceProcessor(model_proto=model)
+    for i, text in texts.items():
+        own = [r for r in rows if r.doc_id == i]
+        assert [x for r in own for x in r.ids] == whole.encode(text or "")
+        assert all(r.restored and r.n_ids == len(r.ids) for r in own)

@@ -157,8 +157,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 def document_pieces(spark: SparkSession, source: str, model_dir: str | None = None) -> DataFrame:
     """All documents of the ``documents`` table encoded and decoded again, chunk by chunk.
 
-    Per chunk: the number of ids, a hash of them, and whether they give the
-    text back.
+    Per chunk: the number of ids, the ids, and whether they give the text back.
     """
     encoded = encode(read_table(spark, source, "documents"), model_bytes(model_dir, "piece_bpe_32k.model"), check=True)
-    return encoded.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "restored")
+    return encoded.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
