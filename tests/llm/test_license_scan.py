@@ -25,6 +25,31 @@ def test_wording_differences():
     assert [f.license for f in two] == ["MIT", "CC-BY-NC-4.0"]
 
 
+def test_relatives_are_told_apart():
+    gnu = "it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or"
+    for kind, version, name in [("", "3", "GPL-3.0"), ("", "2", "GPL-2.0"), ("Lesser ", "3", "LGPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Affero ", "3", "AGPL-3.0")]:
+        assert [(f.license, f.differences) for f in license_notices(gnu.format(kind, version))] == [(name, "")]
+    assert license_notices(gnu.format("Other Lesser ", "7")) == []
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution."""
+    third = "\n3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    end = "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    assert [f.license for f in license_notices(bsd + end)] == ["BSD-2-Clause"]
+    assert [f.license for f in license_notices(bsd + third + end)] == ["BSD-3-Clause"]
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    assert [f.license for f in license_notices(isc)] == ["ISC"]
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0."
+    assert [f.license for f in license_notices(mpl)] == ["MPL-2.0"]
+
+
+def test_all_notices_of_a_block_are_found():
+    names = [k for k, (_, notice) in enumerate(NOTICES) if len(notice) < 100]
+    found = license_notices(". ".join(NOTICES[k][1] for k in names))
+    assert [f.license for f in found] == [NOTICES[k][0] for k in names]
+
+
 def test_scan(spark):
     rows = [(1, "Released under the MIT License.", 5), (2, None, 5), (3, "", None), (4, "x " * 100_000 + "Licensed under CC BY 4.0", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Licenses int")

@@ -1,14 +1,17 @@
 """License scans: which known license notices a document carries, and how their wording differs.
 
-A line that mentions a license opens a candidate block.  The block is
-compressed with each notice as a dictionary; the notices that save the most
-bytes are then compared with it word by word, and the closest one counts if
-nearly all of its words are there, in order.
+A line that mentions a license opens a candidate block.  Every notice of which
+nearly all words occur in the block is compared with it word by word, and counts
+if they are there in order and no name or version of a license differs.  Of
+notices that start at the same word the longest counts, as relatives share their
+first sentences; the block is compressed with each notice as a dictionary, and
+the one that saves more bytes goes first among equals.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 from functools import lru_cache
 from typing import NamedTuple
@@ -19,7 +22,14 @@ from pyspark.sql import types as T
 
 from wardflow.llm.common import add_columns, read_table
 
-#: License identifiers and their notices, as authors put them into files.
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CLAUSES = (
+    f"{BSD_OPENING}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution"
+)
+
+#: License identifiers and their notices, as authors put them into files. "BSD" stands for an opening whose clauses do not follow.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -30,13 +40,30 @@ NOTICES = [
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-2.0", "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("BSD", BSD_OPENING),
+    ("BSD-2-Clause", BSD_CLAUSES),
+    ("BSD-3-Clause", f"{BSD_CLAUSES}. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
-CUE = re.compile(r"licen[cs]e|permission\s+is|redistribution\s+and\s+use", re.IGNORECASE)
+#: Words that tell one license from another; none may be missing or put in.
+NAMES = {"affero", "apache", "attribution-noncommercial", "by", "by-nc", "by-sa", "cc", "gnu", "isc", "lesser", "library", "mit", "mozilla"}
+CUE = re.compile(r"licen[cs]e|permission\s+(?:is|to\s+use)|redistribution\s+and\s+use", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 TRIED = 6
 TOLERANCE = 0.1
@@ -60,8 +87,9 @@ def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompres
     return zstandard.ZstdCompressor(level=3), [zstandard.ZstdCompressor(level=3, dict_data=d) for d in raw]
 
 
-LONGEST = max(len(_words(text)) for _, text in NOTICES)
-LOOK_BACK = max(len(text) for _, text in NOTICES)
+NOTICE_WORDS = [_words(text) for _, text in NOTICES]
+LONGEST = max(map(len, NOTICE_WORDS))
+LOOK_BACK = 4 * max(CUE.search(text).start() for _, text in NOTICES)  # line breaks and comment signs may stand between the words
 
 
 def closest_notices(block: str, most: int = TRIED) -> list[int]:
@@ -73,19 +101,33 @@ def closest_notices(block: str, most: int = TRIED) -> list[int]:
     return sorted(range(len(saved)), key=lambda k: -saved[k])[:most]
 
 
+def _other_license(missing: list[str], put_in: list[str]) -> bool:
+    """Whether differing words name another license or version; a number put in may just count a clause."""
+    return not NAMES.isdisjoint(missing + put_in) or any(c.isdigit() for w in missing for c in w)
+
+
 def compare_wording(notice: list[str], words: list[str]) -> tuple[int, int, int, str]:
-    """The place in ``words`` that reads most like ``notice``: differing words, first word, end, and the differences."""
+    """The place in ``words`` that reads most like ``notice``: differing words, first word, end, and the differences.
+
+    Without a place that is close enough, more words differ than ``notice`` has.
+    """
     best = (len(notice) + 1, 0, 0, "")
     slack = int(len(notice) * TOLERANCE)
+    wanted = Counter(notice)
     for start in (k for k, w in enumerate(words) if w in notice[: slack + 1]):
         for end in range(start + len(notice) - slack, start + len(notice) + slack + 1):
             if end > len(words):
                 break
+            there = Counter(words[start:end])
+            least = max((wanted - there).total(), (there - wanted).total())  # so many words differ in any order
+            if least > slack or least >= best[0]:
+                continue
             steps = [s for s in SequenceMatcher(None, notice, words[start:end], autojunk=False).get_opcodes() if s[0] != "equal"]
             count = sum(max(b - a, d - c) for _, a, b, c, d in steps)
-            if count < best[0]:
-                told = [f"-{w}" for _, a, b, _, _ in steps for w in notice[a:b]] + [f"+{w}" for _, _, _, c, d in steps for w in words[start:end][c:d]]
-                best = (count, start, end, " ".join(told))
+            missing = [w for _, a, b, _, _ in steps for w in notice[a:b]]
+            put_in = [w for _, _, _, c, d in steps for w in words[start:end][c:d]]
+            if count <= slack and count < best[0] and not _other_license(missing, put_in):
+                best = (count, start, end, " ".join([f"-{w}" for w in missing] + [f"+{w}" for w in put_in]))
             if not count:
                 return best
     return best
@@ -104,10 +146,13 @@ def license_notices(text: str) -> list[Finding]:
             if len(words) > before + LONGEST * 1.2:
                 break
         lower = [m[0].lower() for m in words]
-        tried = [(*compare_wording(_words(NOTICES[k][1]), lower), k) for k in closest_notices(text[words[0].start() : words[-1].end()])]
-        fitting = [x for x in tried if x[0] <= TOLERANCE * len(_words(NOTICES[x[4]][1]))]
+        there = set(lower)
+        possible = {k for k, notice in enumerate(NOTICE_WORDS) if sum(w not in there for w in notice) <= TOLERANCE * len(notice)}
+        order = closest_notices(text[words[0].start() : words[-1].end()], len(NOTICES)) if len(possible) > 1 else possible
+        tried = [(*compare_wording(NOTICE_WORDS[k], lower), k) for k in order if k in possible]
+        fitting = [x for x in tried if x[0] <= TOLERANCE * len(NOTICE_WORDS[x[4]])]
         if fitting:
-            _, first, last, differences, k = min(fitting, key=lambda x: (x[1], x[0], -x[2]))
+            _, first, last, differences, k = min(fitting, key=lambda x: (x[1], -x[2], x[0]))
             end = words[last - 1].end()
             found.append(Finding(NOTICES[k][0], words[first].start(), end, differences))
         at = max(end, cue.end())
