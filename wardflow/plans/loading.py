@@ -161,7 +161,7 @@ def csv_bulk_load(spark: SparkSession, folder: str, table: str, target: str | No
 
 
 def load_csv_columns(
-    spark: SparkSession, source, folder: str, table: str, columns: list[str], target: str | None = None, multi_line: bool = False
+    spark: SparkSession, source, folder: str, table: str, columns: list[str], target: str | None = None
 ) -> DataFrame:
     """Append headerless CSV files that hold only ``columns`` of ``table``; returns the new rows.
 
@@ -173,7 +173,7 @@ def load_csv_columns(
     spec, t, store = SPECS[table], Tables(spark, source), _store(spark, target, "csv-load")
     stored, *parents = (store.over(t[n], n, SPECS[n].key) for n in (table, *(fk.parent for fk in spec.foreign_keys)))
     types = {f.name: f for f in spec.schema.fields}
-    rows = with_defaults(read_csv(spark, folder, T.StructType([types[c] for c in columns]), multi_line), spec)
+    rows = with_defaults(read_csv(spark, folder, T.StructType([types[c] for c in columns])), spec)
     if spec.key not in columns:
         rows = assign_serial_keys(rows, [F.col(c) for c in columns], spec.key, next_key(stored, spec.key))
     rows = rows.withColumns({c: F.lit(None).cast(f.dataType) for c, f in types.items() if c not in rows.columns})
