@@ -63,3 +63,4 @@ def test_sample_tables(spark, request, folder):
     path = request.getfixturevalue(folder)
     check(spark, path, spark.read.parquet(f"{path}/price_list_lines.parquet").collect())
     assert_same(billing.stay_invoices(spark, path), duckdb_over(path), sql_text("stay_invoices"))
+    assert_same(billing.ordered_room_availability(spark, path), duckdb_over(path), sql_text("ordered_room_availability"))

@@ -1,6 +1,6 @@
 """Operators on ordered events and time intervals.
 
-Both operators avoid per-group windows, so a room or patient holding a large
+The operators avoid per-group windows, so a room or patient holding a large
 share of all rows is still spread over many tasks: they work on global
 positions (see ``wardflow.operators.ordering``) and equi-join on a unique
 position, which shuffles evenly.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import local_ts
-from wardflow.operators.ordering import with_position
+from wardflow.operators.ordering import running_max, with_position
 
 # Stand-in for "no end": later than any real timestamp.
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -74,3 +74,38 @@ def overlapping_pairs(df: DataFrame, id_col: str, group_col: str, start_col: str
         F.col("_a_g").alias(group_col),
         F.col("_b_s").alias("overlap_start"),
     )
+
+
+def as_of_join(rows: DataFrame, changes: DataFrame, on: str, at: str, since: str, ties: list[str] = ()) -> DataFrame:
+    """Attach to each row the last of ``changes`` with the same ``on`` whose ``since`` is not after the row's ``at``.
+
+    Of changes at the same moment the one with the greatest ``ties`` counts; a
+    null ``since`` comes before all moments.  Rows that meet no change keep nulls.  Both
+    tables are put into one order, and each row takes the latest change before it,
+    so work grows with their rows, not with their pairs.
+    """
+    carried = [c for c in changes.columns if c not in (on, since, *ties)]
+    change = F.struct(on, since, *ties, *carried)
+    moves = changes.filter(F.col(on).isNotNull()).select(F.col(on).alias("_g"), F.col(since).alias("_t"), F.lit(0).alias("_kind"), change.alias("_change"))
+    asking = rows.select(F.col(on).alias("_g"), F.col(at).alias("_t"), F.lit(1).alias("_kind"), F.struct(*rows.columns).alias("_row"))
+    both = moves.unionByName(asking, allowMissingColumns=True)
+    # The hash spreads rows that ask for the same moment.
+    order = [F.col("_g").asc(), F.col("_t").asc(), F.col("_kind").asc(), F.xxhash64("_row", "_change").asc()]
+    met = running_max(both, order, F.col("_change"), "_last").filter("_kind = 1")
+    found = F.when(F.col(f"_last.{on}") == F.col("_g"), F.col("_last"))
+    return met.select("_row", found.alias("_last")).select("_row.*", *(F.col(f"_last.{c}").alias(c) for c in changes.columns if c != on))
+
+
+def merged_periods(df: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """The periods of each group with those that overlap or touch made one: ``group, start, end``.
+
+    A null end is open, and stays null.  A period whose end is not after its start, or without a start or group, holds nothing.
+    """
+    last = F.coalesce(F.col(end), local_ts(OPEN_END))
+    held = df.select(F.col(group).alias("_g"), F.col(start).alias("_s"), last.alias("_e")).filter("_g IS NOT NULL AND _e > _s")
+    order = [F.col(c).asc() for c in ("_g", "_s", "_e")]
+    reached = running_max(held, order, F.struct("_g", "_e"), "_reached", include_self=False)
+    joins = F.coalesce((F.col("_reached._g") == F.col("_g")) & (F.col("_reached._e") >= F.col("_s")), F.lit(False))
+    begun = running_max(reached.withColumn("_first", ~joins), order, F.when(F.col("_first"), F.struct("_g", "_s")), "_begun")
+    blocks = begun.groupBy("_g", F.col("_begun._s").alias("_s")).agg(F.max("_e").alias("_e"))
+    return blocks.select(F.col("_g").alias(group), F.col("_s").alias(start), F.when(F.col("_e") < local_ts(OPEN_END), F.col("_e")).alias(end))

@@ -43,6 +43,22 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", partiti
     )
 
 
+def running_max(df: DataFrame, order: list[Column], value: Column, name: str, include_self: bool = True) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of all rows up to each row in ``order``, or of those before it.
+
+    No row is compared outside its own range partition; what the partitions
+    before it hold arrives as one row each.  Values may be structs: led by the
+    columns of ``order``, the greatest is the latest one, with all it carries.
+    """
+    placed = df.withColumn(name, value).repartitionByRange(default_parallelism(df.sparkSession), *order).withColumn(_PART, F.spark_partition_id())
+    placed = materialize(placed)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy(_PART).agg(F.max(name).alias(_N)).select(_PART, F.max(_N).over(before).alias(_FIRST))
+    up_to = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_self else -1)
+    within = placed.withColumn(name, F.max(name).over(up_to))
+    return within.join(F.broadcast(carried), _PART).select(*df.columns, F.greatest(name, _FIRST).alias(name))
+
+
 def number_within_groups(
     df: DataFrame, group: list[str], order: list[Column], name: str = "number"
 ) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Room prices and what stays cost: price lists that arrive as text, and invoices at the rate of each day."""
+"""Room prices, what stays cost, and when rooms are free: price lists that arrive as text, invoices at the rate of each day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import MICROS_PER_DAY, epoch_micros, whole_days
-from wardflow.operators.runtime import scratch_folder
+from wardflow.operators.intervals import as_of_join, merged_periods
+from wardflow.operators.ordering import with_position
+from wardflow.operators.runtime import materialize, scratch_folder
 from wardflow.plans.changes import room_update_reasons
 from wardflow.plans.reports import distinct_stays
 from wardflow.schema import ROOM_TYPES, ROOMS
@@ -57,7 +59,7 @@ def load_text_price_list(spark: SparkSession, source, target: str | None = None)
 
 
 def room_rates(rooms: DataFrame, updates: DataFrame) -> DataFrame:
-    """What each room costs from when to when: ``room_id, rate, since, until`` in microseconds.
+    """What each room costs from when to when: ``room_id, rate, since, until`` in microseconds, numbered in this order by ``place``.
 
     The room's own rate holds until its first valid update (``since`` is
     null), the last update without end.
@@ -67,22 +69,28 @@ def room_rates(rooms: DataFrame, updates: DataFrame) -> DataFrame:
         "room_id", F.col("daily_rate").alias("rate"), epoch_micros("received_at").alias("since"), "change_id"
     )
     own = rooms.select("room_id", F.col("daily_rate").alias("rate"), F.lit(None).cast("long").alias("since"), F.lit(None).cast("long").alias("change_id"))
-    # A room has as many rows here as its price has changed.
-    following = Window.partitionBy("room_id").orderBy(F.col("since").asc_nulls_first(), "change_id")
-    return own.unionByName(changed).withColumn("until", F.lead("since").over(following)).drop("change_id")
+    placed = with_position(own.unionByName(changed), [F.col(c).asc() for c in ("room_id", "since", "change_id")], "place")
+    following = placed.select((F.col("place") - 1).alias("place"), F.col("room_id").alias("_room"), F.col("since").alias("until"))
+    held = placed.join(following, "place", "left").withColumn("until", F.when(F.col("_room") == F.col("room_id"), F.col("until")))
+    return held.select("room_id", "rate", "since", "until", "place")
 
 
 def stay_invoices(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Invoice each discharged stay by whole 24-hour periods, each at the room's rate when it began.
 
-    How many periods of a stay begin while a rate holds is computed, not
-    counted, so a stay makes one row per rate and not one per day.
+    The rates at a stay's first and last period are looked up, and with them
+    all rates between, so a stay meets only rates that it is charged.  How many
+    periods begin while a rate holds is computed, not counted.
     """
     t = Tables(spark, source)
+    rates = materialize(room_rates(t["rooms"], t["room_updates"]))
     stays = distinct_stays(t["admissions"]).filter("discharge_date >= admission_date").select(
         "admission_id", "patient_id", "room_id", whole_days("admission_date", "discharge_date").alias("days"), epoch_micros("admission_date").alias("start")
     )
-    ends = F.col("start") + F.col("days") * MICROS_PER_DAY
+    last = F.col("start") + F.greatest(F.col("days") - 1, F.lit(0)) * MICROS_PER_DAY
+    asked = stays.withColumn("moment", F.explode(F.array_distinct(F.array("start", last))))
+    met = as_of_join(asked, rates.select("room_id", "since", "place"), "room_id", "moment", "since", ["place"]).filter("place IS NOT NULL")
+    spans = met.groupBy(*stays.columns).agg(F.sequence(F.min("place"), F.max("place")).alias("places"))
 
     def begun_before(moment: str):
         """How many periods begin before ``moment``; null if that is."""
@@ -91,14 +99,28 @@ def stay_invoices(spark: SparkSession, source, target: str | None = None) -> Dat
         return F.when(whole.isNotNull(), F.least(F.greatest(whole, F.lit(0)), F.col("days")))
 
     held = F.coalesce(begun_before("until"), F.col("days")) - F.coalesce(begun_before("since"), F.lit(0))
-    rates = room_rates(t["rooms"], t["room_updates"]).withColumnRenamed("room_id", "_room")
-    meets = (F.col("room_id") == F.col("_room")) & (
-        F.col("since").isNull() | ((F.col("since") < ends) & (F.col("until").isNull() | (F.col("until") > F.col("start"))))
-    )
-    # Every stay meets its room's own rate, so one of no days has a row as well.
-    parts = stays.join(rates, meets).withColumn("amount", F.col("rate") * held.cast("decimal(9,0)"))
+    parts = spans.withColumn("place", F.explode("places")).join(rates.drop("room_id"), "place").withColumn("amount", F.col("rate") * held.cast("decimal(9,0)"))
     invoices = parts.groupBy("admission_id", "patient_id", "room_id", "days").agg(F.sum("amount").cast("decimal(20,2)").alias("amount"))
     tx = TableStore(spark, target or scratch_folder(spark, "invoices")).begin()
     written = tx.write("stay_invoices", invoices)
     tx.commit()
     return written
+
+
+def ordered_room_availability(spark: SparkSession, source) -> DataFrame:
+    """Whether each ordered room is free when it is ordered, and from when on it is.
+
+    Stays that overlap or follow each other without a gap make one occupied
+    period, and each order looks up the last one that began by then.
+    ``free_from`` is null for a room that never becomes free, and all is null for unknown room numbers.
+    """
+    t = Tables(spark, source)
+    rooms = t["rooms"].groupBy("room_number").agg(F.min("room_id").alias("room_id"))
+    orders = t["admission_orders"].select("order_id", "room_number", "ordered_at").join(rooms, "room_number", "left")
+    occupied = merged_periods(distinct_stays(t["admissions"]), "room_id", "admission_date", "discharge_date")
+    met = as_of_join(orders, occupied, "room_id", "ordered_at", "admission_date")
+    taken = F.col("admission_date").isNotNull() & F.coalesce(F.col("discharge_date") > F.col("ordered_at"), F.lit(True))
+    known = F.col("room_id").isNotNull()
+    return met.select(
+        "order_id", "room_id", F.when(known, ~taken).alias("is_free"), F.when(known, F.when(taken, F.col("discharge_date")).otherwise(F.col("ordered_at"))).alias("free_from")
+    )
