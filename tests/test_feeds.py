@@ -1,5 +1,6 @@
 """Feeds that arrive in pieces, late or twice, and writes that stop half way, lose and repeat nothing."""
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of_spark
 from wardflow.plans import generate
 from wardflow.plans.loading import incremental_load
-from wardflow.sources.store import TableStore
+from wardflow.sources.store import TableStore, Transaction
 from wardflow.streaming import jobs
 
 
@@ -28,10 +29,45 @@ def test_one_file_per_micro_batch(spark, sf001, tmp_path):
     jobs.stream_quarantine_appointments(spark, feed, *tables, out, f"{tmp_path}/b", max_files_per_trigger=1)
     assert jobs.quarantine_decisions(spark, out).count() == distinct
 
-    # Made up for the test: a write that stopped before its marker, with a name that sorts first.
-    before = rows_of_spark(counts)
-    rows.limit(1).write.parquet(f"{out}/monthly_counts/batch_id=3/attempt=0")
-    assert rows_of_spark(jobs.monthly_counts_table(spark, out)) == before
+
+def test_stops_at_any_commit_lose_and_repeat_nothing(spark, sf001, tmp_path, monkeypatch):
+    rows = appointments(spark, sf001)
+    changes = spark.read.parquet(f"{sf001}/appointment_updates.parquet")
+    lookups = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("patients", "doctors")]
+    changes.repartition(3).write.parquet(f"{tmp_path}/changes")
+    rows.repartition(3).write.parquet(f"{tmp_path}/rows")
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    commit = Transaction.commit
+
+    def run_all(stop_at: int, after: bool) -> list:
+        """Run each stream with one stop before or after its commit number ``stop_at``, and then to its end."""
+        out, checkpoints = f"{tmp_path}/out-{stop_at}-{after}", f"{tmp_path}/at-{stop_at}-{after}"
+        streams = [
+            lambda: jobs.stream_status_updates(spark, f"{tmp_path}/changes", rows, out, checkpoints, max_files_per_trigger=1),
+            lambda: jobs.stream_cancellation_audit(spark, f"{tmp_path}/changes", rows, out, checkpoints, max_files_per_trigger=1),
+            lambda: jobs.stream_quarantine_appointments(spark, f"{tmp_path}/rows", *lookups, out, checkpoints, max_files_per_trigger=1),
+        ]
+        for stream in streams:
+            calls = iter(range(100))
+
+            def stopping(tx):
+                if next(calls) == stop_at:
+                    if after:
+                        commit(tx)
+                    raise RuntimeError("stopped for the test")
+                return commit(tx)
+
+            with monkeypatch.context() as patch:
+                patch.setattr(Transaction, "commit", stopping)
+                with contextlib.suppress(Exception):
+                    stream()
+            stream()
+        tables = [jobs.stored_appointments(spark, out), jobs.cancellation_audit_table(spark, out), jobs.quarantine_decisions(spark, out)]
+        return [rows_of_spark(t) for t in tables]
+
+    whole = run_all(99, False)
+    assert len(whole[2]) == rows.select("appointment_id").distinct().count()
+    assert run_all(1, False) == run_all(1, True) == run_all(2, False) == whole
 
 
 def test_incremental_load_of_a_source_that_grows(spark, sf001, tmp_path):

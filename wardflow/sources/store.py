@@ -116,6 +116,16 @@ class Transaction:
         self.folders[name] = carried + [path]
         return self.store.spark.read.schema(df.schema).parquet(*self.folders[name])
 
+    def join_parts(self, name: str, least: int) -> None:
+        """Stage the appended parts of ``name`` as one folder once there are ``least``; rows joined before are not written again."""
+        joined, loose = [], []
+        for part in self.folders.get(name) or self.store.parts(name):
+            (joined if part.startswith(f"{self.store.root}/{name}/joined-") else loose).append(part)
+        if len(loose) >= max(least, 2):
+            path = f"{self.store.root}/{name}/joined-v{self.version}-{self.token}"
+            self.store.spark.read.parquet(*loose).write.mode("errorifexists").parquet(path)
+            self.folders[name] = [*joined, path]
+
     def commit(self) -> int:
         rows = [(name, ",".join(folders)) for name, folders in self.folders.items()]
         marker = self.store.spark.createDataFrame(rows, "table_name string, folders string")

@@ -3,18 +3,19 @@
 Feeds are folders of Parquet files that grow as batches arrive (any source
 Spark can stream from works the same way).  Every job keeps its progress and
 state in a checkpoint folder, so it can be stopped at any moment and started
-again: the next start resumes after the last committed micro-batch, without
-loss or repeats.  Each attempt at a micro-batch writes its own new folder
-``batch_id=<n>/attempt=<token>`` and then a marker, and readers take one
-complete attempt per batch, so a
-micro-batch replayed after a failure is never counted twice and nothing
-written earlier is overwritten.
+again: the next start resumes after the last committed micro-batch.  Its
+results are tables of a ``TableStore``.  A micro-batch changes them in one
+commit that also holds its number, so one that is replayed after a stop finds
+its number and changes nothing.
+
+Changes to a large table are collected first and folded into it every
+``FOLD_EVERY`` micro-batches and at the end of a run, again in one commit.  From then on
+a plain read of the table shows them.
 
 The counts and the quarantine keep the ids of the appointments they have seen,
 so a row that arrives again is known however late it comes; keep that state in
 RocksDB, as the recommended session does.  The latest change and the first
-cancellation per appointment need no state: they are a maximum and a minimum,
-combined over the per-batch outputs when read.
+cancellation per appointment need no state: they are a maximum and a minimum.
 
 ``available_now=True`` processes everything present and stops (a scheduled
 run); otherwise the queries keep running and are returned to the caller.
@@ -22,19 +23,26 @@ run); otherwise the queries keep running and are returned to the caller.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from wardflow.functions import month_start
-from wardflow.operators.quality import REASONS
+from wardflow.operators.quality import REASONS, union_all
 from wardflow.plans.workflows import first_reason, merge_latest_status
 from wardflow.schema import APPOINTMENT_STATUSES, APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS, CANCELLED
+from wardflow.sources.store import TableStore, Transaction
+
+
+PROGRESS = "_progress"
+
+#: Changes of so many micro-batches are folded into a table together.
+FOLD_EVERY = 20
+
+CHANGES = "appointment_id long, w struct<changed_at: timestamp_ntz, recorded_at: timestamp_ntz, status: string>"
+FIRSTS = "appointment_id long, first_cancelled_at timestamp_ntz"
 
 
 def read_feed(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,49 +53,62 @@ def read_feed(spark: SparkSession, folder: str, schema, max_files_per_trigger: i
     return reader.parquet(folder)
 
 
-def attempt_path(folder: str, batch_id: int) -> str:
-    """A new folder for one attempt at one micro-batch: ``folder/batch_id=<n>/attempt=<token>``."""
-    return f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-
-
-def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink writing each micro-batch attempt to its own new folder."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_attempt(df, folder, batch_id)
-
-    return write
-
-
-def write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a micro-batch to a new folder, and then a marker that it is complete."""
-    path = attempt_path(folder, batch_id)
-    df.write.mode("errorifexists").parquet(path)
-    df.sparkSession.range(1).write.parquet(path.replace(folder, f"{folder}_complete", 1))
-
-
-def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = stream_writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
-    return q
-
-
-def _batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows written under ``folder``, one complete attempt per micro-batch.
-
-    A write that stopped half way has no marker and is not read; a batch that
-    was replayed is read once.
+class StreamTarget:
+    """The tables that one stream keeps under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str, fold: Callable[[TableStore], None] | None = None):
+        self.spark, self.store, self.checkpoint, self.fold = spark, TableStore(spark, root), checkpoint, fold
+        self.stream: str | None = None
+
+    def _last(self) -> int:
+        """The last micro-batch of this stream in the store; -1 for a stream that starts anew with another checkpoint."""
+        if self.stream is None:
+            self.stream = self.spark.read.text(f"{self.checkpoint}/metadata").first()[0]
+        done = self.store.read(PROGRESS).filter(F.col("stream") == self.stream).first() if self.store.has(PROGRESS) else None
+        return done.batch_id if done else -1
+
+    def commit(self, batch_id: int, appended: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None) -> None:
+        """Change the tables by one micro-batch, unless they hold it already."""
+        if batch_id <= self._last():
+            for df in (*appended.values(), *(replaced or {}).values()):
+                df.write.format("noop").mode("append").save()  # the stream's own state has to go on
+            return
+        tx = self.store.begin()
+        for name, df in appended.items():
+            tx.write(name, df, append=True)
+            tx.join_parts(name, FOLD_EVERY)
+        for name, df in (replaced or {}).items():
+            tx.write(name, df)
+        tx.write(PROGRESS, self.spark.createDataFrame([(self.stream, batch_id)], "stream string, batch_id long"))
+        tx.commit()
+        if self.fold and batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            self.fold(self.store)
+
+    def start(self, stream_writer, available_now: bool) -> StreamingQuery:
+        w = stream_writer.option("checkpointLocation", self.checkpoint)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+        q = w.start()
+        if available_now:
+            q.awaitTermination()
+            if self.fold:
+                self.fold(self.store)
+        return q
+
+
+def _fold(store: TableStore, table: str, recent: str, schema: str, best: Callable[[DataFrame], DataFrame], then=None) -> None:
+    """Make ``table`` the ``best`` rows of itself and ``recent``, and empty that, in one commit; ``then`` may add tables.
+
+    Without recent rows an existing table stays as it is.
     """
-    try:
-        complete = spark.read.parquet(f"{folder}_complete")
-    except AnalysisException:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0)).withColumn("attempt", F.lit(""))
-    chosen = complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
-    paths = [f"{folder}/batch_id={r.batch_id}/attempt={r.attempt}" for r in chosen]
-    return spark.read.option("basePath", folder).parquet(*paths)
+    if store.has(table) and (not store.has(recent) or store.read(recent, schema).isEmpty()):
+        return
+    rows = [store.read(name, schema) for name in (table, recent) if store.has(name)]
+    tx = store.begin()
+    folded = tx.write(table, best(union_all(rows or [store.spark.createDataFrame([], schema)])))
+    if then:
+        then(tx, folded)
+    tx.write(recent, store.spark.createDataFrame([], schema))
+    tx.commit()
 
 
 def _known_ids(appointments: DataFrame) -> DataFrame:
@@ -112,44 +133,41 @@ def stream_status_updates(
 ) -> StreamingQuery:
     """Apply the status change feed as it arrives, keeping each appointment's latest valid change.
 
-    Each micro-batch writes, for every appointment it touches, its best valid
+    Each micro-batch adds, for every appointment it touches, its best valid
     change (greatest changed_at, then recorded_at, then status), and
     quarantines invalid and orphan changes.  Because the winner is a maximum,
-    combining the per-batch winners in any order gives the latest change
-    overall, so a late change never replaces a newer one, and no streaming
+    a late change never replaces a newer one, and no streaming
     state has to grow with the number of appointments.  ``stored_appointments``
-    gives the resulting table.
+    reads the resulting table.
     """
     changes = read_feed(spark, feed, APPOINTMENT_UPDATES_SCHEMA, max_files_per_trigger)
     checked = changes.join(_known_ids(appointments), "appointment_id", "left").withColumn("reason", _change_reason())
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("appointment_id").agg(F.max("w").alias("w"))
+
+    def fold(store: TableStore) -> None:
+        def apply(tx: Transaction, winners: DataFrame) -> None:
+            tx.write(APPOINTMENTS.name, merge_latest_status(store.over(appointments, APPOINTMENTS.name, APPOINTMENTS.key), winners))
+
+        _fold(store, "latest_changes", "recent_changes", CHANGES, latest, apply)
+
+    target = StreamTarget(spark, f"{out_root}/updates", f"{checkpoint_root}/updates", fold)
+
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            winners = (
-                df.filter(F.col("reason").isNull())
-                .groupBy("appointment_id")
-                .agg(F.max(F.struct("changed_at", "recorded_at", "status")).alias("w"))
-            )
-            write_attempt(winners, f"{out_root}/winners", batch_id)
-            write_attempt(df.filter(F.col("reason").isNotNull()).drop("_known"), f"{out_root}/quarantine", batch_id)
+            winners = latest(df.filter(F.col("reason").isNull()).select("appointment_id", F.struct("changed_at", "recorded_at", "status").alias("w")))
+            target.commit(batch_id, {"recent_changes": winners, "quarantine": df.filter(F.col("reason").isNotNull()).drop("_known")})
         finally:
             df.unpersist()
 
-    return _start(
-        checked.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/updates", available_now
-    )
+    return target.start(checked.writeStream.outputMode("append").foreachBatch(write), available_now)
 
 
-def stored_appointments(spark: SparkSession, appointments: DataFrame, out_root: str) -> DataFrame:
-    """The appointments table with every status change applied so far."""
-    deltas = _batches(
-        spark,
-        f"{out_root}/winners",
-        "appointment_id long, w struct<changed_at: timestamp_ntz, recorded_at: timestamp_ntz, status: string>",
-    )
-    winners = deltas.groupBy("appointment_id").agg(F.max("w").alias("w"))
-    return merge_latest_status(appointments, winners)
+def stored_appointments(spark: SparkSession, out_root: str) -> DataFrame:
+    """The appointments table with every status change folded in so far."""
+    return TableStore(spark, f"{out_root}/updates").read(APPOINTMENTS.name, APPOINTMENTS.schema)
 
 
 def stream_cancellation_audit(
@@ -163,7 +181,7 @@ def stream_cancellation_audit(
 ) -> StreamingQuery:
     """Record, per known appointment, the earliest changed_at of a change to 'Cancelada'.
 
-    Each micro-batch writes the earliest cancellation per appointment it
+    Each micro-batch adds the earliest cancellation per appointment it
     saw; the audit table is their minimum, so a cancellation arriving after
     later changes still moves the date back, later changes to other statuses
     never remove a record, and no state grows with the number of appointments.
@@ -172,19 +190,24 @@ def stream_cancellation_audit(
     cancelled = changes.filter(F.col("status") == CANCELLED).join(
         appointments.select("appointment_id").distinct(), "appointment_id", "left_semi"
     )
-    out = f"{out_root}/first_cancelled"
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("appointment_id").agg(F.min("first_cancelled_at").alias("first_cancelled_at"))
+
+    def fold(store: TableStore) -> None:
+        _fold(store, "first_cancelled", "recent_first_cancelled", FIRSTS, earliest)
+
+    target = StreamTarget(spark, f"{out_root}/cancellations", f"{checkpoint_root}/first_cancelled", fold)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        firsts = df.groupBy("appointment_id").agg(F.min("changed_at").alias("first_cancelled_at"))
-        write_attempt(firsts, out, batch_id)
+        target.commit(batch_id, {"recent_first_cancelled": earliest(df.withColumnRenamed("changed_at", "first_cancelled_at"))})
 
-    return _start(cancelled.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/first_cancelled", available_now)
+    return target.start(cancelled.writeStream.outputMode("append").foreachBatch(write), available_now)
 
 
 def cancellation_audit_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The audit table: earliest cancellation per appointment so far."""
-    rows = _batches(spark, f"{out_root}/first_cancelled", "appointment_id long, first_cancelled_at timestamp_ntz")
-    return rows.groupBy("appointment_id").agg(F.min("first_cancelled_at").alias("first_cancelled_at"))
+    return TableStore(spark, f"{out_root}/cancellations").read("first_cancelled", FIRSTS)
 
 
 def stream_monthly_appointment_counts(
@@ -199,26 +222,22 @@ def stream_monthly_appointment_counts(
 
     Each appointment counts once however often and however late its row
     arrives: the ids seen stay in the stream's state, which RocksDB keeps on
-    disk.  Rows count in the month they are scheduled.  Each micro-batch writes the full,
-    small table of counts.
+    disk.  Rows count in the month they are scheduled.  Each micro-batch replaces the small
+    table of counts.
     """
     rows = read_feed(spark, feed, APPOINTMENTS.schema, max_files_per_trigger)
     distinct_rows = rows.dropDuplicates(["appointment_id"])
     counts = distinct_rows.groupBy(month_start("date_time").alias("month"), "status").agg(
         F.count(F.lit(1)).alias("appointments")
     )
-    return _start(
-        counts.writeStream.outputMode("complete").foreachBatch(batch_writer(f"{out_root}/monthly_counts")),
-        f"{checkpoint_root}/monthly_counts",
-        available_now,
-    )
+    target = StreamTarget(spark, f"{out_root}/monthly_counts", f"{checkpoint_root}/monthly_counts")
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, batch_id: target.commit(batch_id, {}, {"monthly_counts": df}))
+    return target.start(writer, available_now)
 
 
 def monthly_counts_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest complete counts written by ``stream_monthly_appointment_counts``."""
-    rows = _batches(spark, f"{out_root}/monthly_counts", "month date, status string, appointments long")
-    latest = rows.agg(F.max("batch_id")).first()[0]
-    return rows.filter(F.col("batch_id") == latest).select("month", "status", F.col("appointments").cast("bigint"))
+    """The counts over all appointments so far."""
+    return TableStore(spark, f"{out_root}/monthly_counts").read("monthly_counts", "month date, status string, appointments long")
 
 
 def stream_quarantine_appointments(
@@ -251,29 +270,22 @@ def stream_quarantine_appointments(
     reasons = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]))
     decided = checked.select(*APPOINTMENTS.columns, F.array_sort(reasons).alias(REASONS))
 
+    target = StreamTarget(spark, f"{out_root}/appointments", f"{checkpoint_root}/quarantine")
+
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn("accepted", F.size(REASONS) == 0).persist()
+        df.persist()
         try:
-            write_attempt(df.filter("accepted").select(*APPOINTMENTS.columns), f"{out_root}/appointments", batch_id)
-            write_attempt(df.filter("not accepted"), f"{out_root}/appointments_quarantine", batch_id)
+            accepted = F.size(REASONS) == 0
+            target.commit(batch_id, {APPOINTMENTS.name: df.filter(accepted).select(*APPOINTMENTS.columns), "appointments_quarantine": df.filter(~accepted)})
         finally:
             df.unpersist()
 
-    return _start(
-        decided.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint_root}/quarantine", available_now
-    )
+    return target.start(decided.writeStream.outputMode("append").foreachBatch(write), available_now)
 
 
 def quarantine_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     """Every row handled so far: appointment_id, accepted, reasons."""
-    rejected_schema = T.StructType(
-        list(APPOINTMENTS.schema.fields)
-        + [T.StructField(REASONS, T.ArrayType(T.StringType())), T.StructField("accepted", T.BooleanType())]
-    )
-    accepted = _batches(spark, f"{out_root}/appointments", APPOINTMENTS.schema).select(
-        "appointment_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias(REASONS)
-    )
-    rejected = _batches(spark, f"{out_root}/appointments_quarantine", rejected_schema).select(
-        "appointment_id", F.lit(False).alias("accepted"), REASONS
-    )
+    store = TableStore(spark, f"{out_root}/appointments")
+    accepted = store.read(APPOINTMENTS.name).select("appointment_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias(REASONS))
+    rejected = store.read("appointments_quarantine").select("appointment_id", F.lit(False).alias("accepted"), REASONS)
     return accepted.unionByName(rejected)
