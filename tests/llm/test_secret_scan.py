@@ -68,9 +68,25 @@ def test_network_finds_held_out_secrets_and_spares_addresses(spark):
 
 def test_without_findings(spark):
     docs = spark.createDataFrame([(1, "nothing here"), (2, None)], "doc_id long, text string")
-    assert train(*labelled_findings(docs)) is None
-    assert [(r.n_assign, r.n_access, r.n_hex, r.spans) for r in scan(docs, None).collect()] == [(0, 0, 0, "")] * 2
-    assert scan(docs.limit(0), None).count() == 0
+    net = train(*labelled_findings(docs))
+    assert min(net.recall.values()) >= 0.95 and max(net.false_alarms.values()) <= 0.01
+    assert [(r.n_assign, r.n_access, r.n_hex, r.spans) for r in scan(docs, net).collect()] == [(0, 0, 0, "")] * 2
+    assert scan(docs.limit(0), net).count() == 0
+
+
+def test_ordinary_strings_are_no_secrets(spark):
+    net = train([], [])
+    # Made up for the test.
+    plain = [
+        "id 123e4567-e89b-12d3-a456-426614174000 is", "call +1-202-555-0143 now", "isbn 978-3-16-148410-0.", "at 2021-03-15T14:22:33Z", "see IMG_20210315_142233.jpg",
+        "in src/components/Header2/index.tsx", "bill INV-2023-000123-A", "url(data:image/png;base64,iVBORw0KGgoAAAANSUhEUgAAAAUA" + "x7Rk2Q" * 40 + ")",
+    ]
+    assert [secret_spans(text, net)[1] for text in plain] == [[]] * len(plain)
+    docs = spark.createDataFrame([(t,) for t in plain], "text string")
+    assert [r.text for r in redact(docs, net).collect()] == plain
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=40)) for _ in range(200)]
+    assert np.mean([bool(secret_spans(f"use {key} here", net)[1]) for key in keys]) >= 0.95
 
 
 class MarkReader:

@@ -9,10 +9,11 @@ the probability that it is a secret.
 The network is trained on a bounded sample of strings from the same documents:
 known secrets, with and without the words that give them away, against strings
 that do not look random.  As secrets come in more forms than the patterns know,
-random keys are also put in the places of such strings.  The probabilities are
-calibrated on strings held out from training and on keys of forms that training
-never shows; the threshold is the highest that still finds the wanted share of
-the known secrets and of each of those forms.
+and ordinary strings in more than a corpus shows, random keys on the one hand and dates, phone and
+serial numbers, paths, file names and the like on the other are put in the places of such
+strings.  The probabilities are calibrated on strings held out from training and on forms that
+training never shows; the threshold is the highest that still finds the wanted share of
+the known secrets and of each form of key, within a limit on false alarms.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ ASSIGN = re.compile(ASSIGN_NAME + "([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASC
 KINDS = {"assign": (ASSIGN, 2, 12), "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18), "hex": (re.compile("[0-9a-f]+"), 0, 16)}
 HEX_RUN = re.compile("[0-9a-f]{16,}")  # the same runs as the pattern finds, without stopping at shorter ones
 CANDIDATE = re.compile("[A-Za-z0-9+/_.=-]{12,}")
+EMBEDDED = ";base64,"
 LEARNED = "learned"
 
 BEFORE, WINDOW = 24, 64  # characters that the network reads at once: so many before a place, and all in all
@@ -60,6 +62,31 @@ UNSEEN_FORMS = {
     "capital hexadecimal": [("", DIGITS + "ABCDEF", 32, 64)],
 }
 
+#: Forms of ordinary strings: # is a digit, ~ a hexadecimal digit, @ a word and ^ a capitalised one.  Those to train on, and those to test on only.
+PLAIN_FORMS = [
+    "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "+#-###-###-####", "+##-##-########", "978-#-##-######-#", "20##-##-##T##", "20######T######Z", "IMG_20######_######.jpg",
+    "^-20##-######-A", "^/20##/#####", "src/@s/^#/@.tsx", "/usr/@/@-#.#.##/@.so", "www.@.com/@/20##/##/@-@", "@.@##=@.example.org", "@-@-#.##.#.tar.gz", "@_@_##_@", "@.@.^^#.@",
+    "###.###.##.###", "########.######", "#####-####-####", "################", "@/@/##-@-@.html", "^^##^.@", "@=#########", "--------##------", "@_####-##-##.csv", "#.##.###-@.#",
+]
+UNSEEN_PLAIN_FORMS = {
+    "file": ["DSC_####-@.png", "@/@/@_v##.docx", "@_20##-##-##_##-##.log", "lib/@/^##.java"],
+    "number": ["###-##-####-###", "ORD.20##.####.##", "+##.###.###.##.##", "T-####-##/####"],
+    "address": ["@.@.net/@#/@-@", "10.####/@.20##.######", "com.@.@##.^^"],
+}
+#: Words in the strings to train on, and in those to test on.
+SHOWN_WORDS = (
+    "about account after annual archive backup before budget button cache center change client common config country course daily data default detail document download "
+    "editor english error event example export family feature final folder format frame general global group guide header health history home image index input issue "
+    "item journal language letter level library light list local login main market member message model module month music network news notes number object office order "
+    "page parent part people photo picture place plan point power press price print process product profile project public quality query reader record region release remote "
+    "report request research result review route sales sample school screen script search section server service session setting shared simple social source special stage "
+    "standard start state status store story street student style summary support system table target team template test theme time title total train travel type update user value version video view water week window work world year"
+).split()
+UNSEEN_WORDS = "acoustic billing campus delivery engine forest garden hotel invoice kitchen laundry meeting nature orchard parking railway season traffic upload village winter".split()
+
+#: Where strings stand if the documents hold none to take the places of.
+PLACES = ["\nsee ", "number is ", "in the file ", "(", '"', "from ", "id: ", "\0"]
+
 
 def known_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans of the patterns as (start, order of the kind, end), sorted."""
@@ -85,8 +112,8 @@ def without_known(text: str, known: list[tuple[int, int, str]]) -> str:
 
 
 def other_candidates(rest: str) -> list[tuple[int, int]]:
-    """Spans of long strings with a digit in ``rest``, a text without its known secrets."""
-    return [m.span() for m in CANDIDATE.finditer(rest) if re.search("[0-9]", m[0])]
+    """Spans of long strings with a digit in ``rest``, a text without its known secrets; not what an embedded file consists of."""
+    return [m.span() for m in CANDIDATE.finditer(rest) if re.search("[0-9]", m[0]) and not rest.endswith(EMBEDDED, 0, m.start())]
 
 
 def looks_random(text: str) -> bool:
@@ -137,6 +164,7 @@ class CharacterNetwork:
     shift: float = 0.0
     threshold: float = 1.0
     recall: dict[str, float] = field(default_factory=dict)  # by form of key that training did not show
+    false_alarms: dict[str, float] = field(default_factory=dict)  # by form of ordinary string that training did not show
 
     def _convolve(self, codes: np.ndarray) -> np.ndarray:
         steps = WINDOW - WIDTH + 1
@@ -177,37 +205,62 @@ def planted_keys(windows: list[str], forms: list[list[tuple[str, str, int, int]]
     return made
 
 
-def train(windows: list[str], labels: list[bool], recall: float = 0.98, epochs: int = 30, seed: int = 7) -> CharacterNetwork | None:
-    """A network for labelled findings, or None if fewer than 20 of them are no secrets.
+def planted_plain(places: list[str], forms: list[str], words: list[str], rng: np.random.Generator) -> list[str]:
+    """What is read of ordinary strings of ``forms`` that take the places of the strings in ``places``."""
+
+    def part(sign: re.Match) -> str:
+        word = words[rng.integers(len(words))]
+        return {"#": str(rng.integers(10)), "~": "0123456789abcdef"[rng.integers(16)], "@": word, "^": word.capitalize()}[sign[0]]
+
+    made = []
+    for seen in places:
+        string = re.sub("[#~@^]", part, forms[rng.integers(len(forms))])
+        made += readings(seen[:BEFORE] + string + seen[BEFORE:].lstrip(CANDIDATE_LETTERS), BEFORE, BEFORE + len(string))
+    return made
+
+
+def _places(windows: list[str], least: int, rng: np.random.Generator) -> list[str]:
+    """``windows`` that start at a string, and made-up ones up to the number ``least``."""
+    found = [w for w in windows if w[BEFORE - 1] not in CANDIDATE_LETTERS]
+    return found + [PLACES[k].rjust(BEFORE, "\0") + " and" for k in rng.integers(len(PLACES), size=max(0, least - len(found)))]
+
+
+def train(windows: list[str], labels: list[bool], recall: float = 0.98, false_alarms: float = 0.01, epochs: int = 22, seed: int = 7) -> CharacterNetwork:
+    """A network for labelled findings, random keys and ordinary strings; without findings it learns from the other two.
 
     A fifth is held out to calibrate the probabilities.  The threshold is the
     highest that still finds the share ``recall`` of the secrets held out, and
-    of the keys of each form that training did not show.
+    of the keys of each form that training did not show; but never so low that more than the share
+    ``false_alarms`` of the ordinary strings of any such form would count as secrets.
     """
     y = np.array(labels, float)
-    if len(y) - y.sum() < 20:
-        return None
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))
     held, used = order[: len(y) // 5], order[len(y) // 5 :]
-    shown = planted_keys([windows[i] for i in used if not y[i]], SHOWN_FORMS, rng)
-    places = [windows[i] for i in held if not y[i]]
+    places = _places([windows[i] for i in used if not y[i]], 3000, rng)
+    shown, plain = planted_keys(places, SHOWN_FORMS, rng), planted_plain(places * 2, PLAIN_FORMS, SHOWN_WORDS, rng)
+    places = _places([windows[i] for i in held if not y[i]], 1000, rng)
     unseen = {name: planted_keys(places, [form], rng) for name, form in UNSEEN_FORMS.items()}
-    codes, truth = _codes([windows[i] for i in used] + shown), np.append(y[used], np.ones(len(shown)))
+    ordinary = {name: planted_plain(places, forms, UNSEEN_WORDS, rng) for name, forms in UNSEEN_PLAIN_FORMS.items()}
+    codes, truth = _codes([windows[i] for i in used] + shown + plain), np.concatenate([y[used], np.ones(len(shown)), np.zeros(len(plain))])
     net = CharacterNetwork(rng.normal(0, 0.1, (WIDTH, ALPHABET, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), 0.0)
     for epoch in range(epochs):
         turn = rng.permutation(len(truth))
         for i in range(0, len(turn), 64):
             net.learn(codes[turn[i : i + 64]], truth[turn[i : i + 64]], 1.0 / (1 + epoch / 10))
-    tested = [windows[i] for i in held] + [w for made in unseen.values() for w in made]
-    logits, truth = net.logits(_codes(tested)), np.append(y[held], np.ones(len(tested) - len(held)))
+    keys, others = ([w for made in group.values() for w in made] for group in (unseen, ordinary))
+    logits = net.logits(_codes([windows[i] for i in held] + keys + others))
+    truth = np.concatenate([y[held], np.ones(len(keys)), np.zeros(len(others))])
     for _ in range(500):  # Platt scaling
         error = 1 / (1 + np.exp(-(net.scale * logits + net.shift))) - truth
         net.scale -= 0.05 * float((error * logits).mean())
         net.shift -= 0.05 * float(error.mean())
     found = {name: np.sort(net.probabilities(made)) for name, made in {"known": [windows[i] for i in held if y[i]], **unseen}.items() if made}
-    net.threshold = min((float(p[int((1 - recall) * len(p))]) for p in found.values()), default=1.0)
+    spared = {name: np.sort(net.probabilities(made)) for name, made in ordinary.items()}
+    lowest = max(float(np.nextafter(p[int((1 - false_alarms) * len(p))], 1)) for p in spared.values())
+    net.threshold = max(lowest, min(float(p[int((1 - recall) * len(p))]) for p in found.values()))
     net.recall = {name: float((p >= net.threshold).mean()) for name, p in found.items() if name in unseen}
+    net.false_alarms = {name: float((p >= net.threshold).mean()) for name, p in spared.items()}
     return net
 
 
