@@ -44,4 +44,6 @@ def test_kept_rows_keep_their_columns(spark):
 def test_repeated_and_no_rows(spark):
     twice = spark.createDataFrame([(1, "a", "x"), (1, "a", "x")], SCHEMA)
     assert [(r.keep_id, r.group_size, r.kept) for r in duplicate_groups(twice).collect()] == [(1, 2, True)] * 2
+    thrice = twice.union(spark.createDataFrame([(1, "a", "y"), (2, "a", "x"), (3, "b", "x"), (None, "c", "x")], SCHEMA))
+    assert sorted(str(r.doc_id) for r in drop_duplicates(thrice).collect()) == ["1", "3", "None"]
     assert duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0

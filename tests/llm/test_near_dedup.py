@@ -1,12 +1,13 @@
 """Near-duplicate classes against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from wardflow.llm import near_dedup
-from wardflow.llm.near_dedup import BANDS, Weights, band_keys, common_shingles, drop_near_duplicates, near_duplicate_classes, shingles, similarity
+from wardflow.llm.near_dedup import BANDS, SLOTS, Weights, band_keys, drop_near_duplicates, near_duplicate_classes, shingle_shares, shingles, similarity
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -34,12 +35,23 @@ def corpus():
     return [(3 * i + 1, t, "x") for i, t in enumerate(texts)]
 
 
-def by_all_pairs(rows, weights):
-    bags = [weights.bag((t or "").encode()) for _, t, _ in rows]
+def by_all_pairs(rows):
+    """Classes from plain counts of word windows, each weighed by 1 / (1 + its share of the texts)."""
+    counts = []
+    for _, text, _ in rows:
+        words = (text or "").split()
+        counts.append(Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))))
+    held = Counter(shingle for bag in counts for shingle in bag)
+    bags = [{s: n / (1 + held[s] / len(rows)) for s, n in bag.items()} for bag in counts]
+
+    def similarity(a, b):
+        shared = sum(min(w, b.get(s, 0)) for s, w in a.items())
+        return shared / max(sum(a.values()) + sum(b.values()) - shared, 1e-9)
+
     label = {i: i for i, _, _ in rows}
     for x, (i, a, _) in enumerate(rows):
         for y, (j, b, _) in enumerate(rows[:x]):
-            if (a or "").split() == (b or "").split() or similarity(bags[x], bags[y]) >= 0.8:
+            if label[i] != label[j] and ((a or "").split() == (b or "").split() or similarity(bags[x], bags[y]) >= 0.8):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = {k: new if v == old else v for k, v in label.items()}
     return label
@@ -53,12 +65,24 @@ def test_classes_equal_all_pairs(spark, monkeypatch, few, block):
     docs = spark.createDataFrame(rows, SCHEMA)
     found = near_duplicate_classes(docs).collect()
     assert len(found) == len(rows)
-    assert {r.doc_id: r["class_id"] for r in found} == by_all_pairs(rows, Weights(*common_shingles(docs)))
+    assert {r.doc_id: r["class_id"] for r in found} == by_all_pairs(rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r.doc_id for r in found if r.kept}
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_partitions_and_repeated_rows_change_nothing(spark):
+    rows = corpus()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    shares = shingle_shares(docs.repartition(1))
+    assert (shares == shingle_shares(docs.repartition(40))).all() and 0.1 < shares.max() <= 1
+    thrice = docs.union(docs).union(docs)
+    once = {r.doc_id: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    found = near_duplicate_classes(thrice).collect()
+    assert len(found) == 3 * len(rows) and all(once[r.doc_id] == r["class_id"] for r in found)
+    assert sorted(r.doc_id for r in drop_near_duplicates(thrice).collect()) == sorted(set(once.values()))
+
+
 def test_shingles_follow_the_words():
     texts = ["a b c d e f", "a  b\tc\nd e f ", "a b c d e f g", "ab c d e f", "x " * 9, "a b", ""]
     hashes = [set(shingles(t.encode())[0].tolist()) for t in texts]
@@ -67,7 +91,7 @@ def test_shingles_follow_the_words():
 
 
 def test_samples_agree_as_often_as_texts_are_similar():
-    rng, weights, met = np.random.default_rng(2), Weights(np.empty(0, int), np.empty(0)), []
+    rng, weights, met = np.random.default_rng(2), Weights(np.zeros(SLOTS)), []
     for _ in range(300):
         words = [f"w{x}" for x in rng.integers(0, 10**6, 200)]
         a, b = " ".join(words).encode(), " ".join(words[:-18] + [f"u{x}" for x in rng.integers(0, 10**6, 18)]).encode()

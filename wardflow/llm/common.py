@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,37 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     return docs.join(sized(dropped.select(id_col).distinct()), id_col, "left_anti").select(*docs.columns)
 
 
+def rows_once(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row for each id and text, apart from white space; only ids that occur more than once are looked into."""
+    repeated = sized(docs.groupBy(id_col).count().filter(F.col("count") > 1).select(id_col))
+    if repeated.isEmpty():
+        return docs
+    twice = docs.join(repeated, id_col, "left_semi").withColumn("__text", F.md5(normalised(F.col(text_col)))).dropDuplicates([id_col, "__text"])
+    return docs.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(twice.select(*docs.columns))
+
+
+def sum_tables(pieces: DataFrame) -> DataFrame:
+    """The sums, element by element, of tables of 64-bit numbers that travel in pieces: rows ``piece int, sums binary``.
+
+    Parts of a piece are added up in 16 groups first, so that no task reads what all others made.
+    """
+
+    def added(rows: DataFrame, *keys: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals: dict[tuple, np.ndarray] = {}
+            for batch in batches:
+                for key, data in zip(zip(*(batch.column(k).to_pylist() for k in keys)), batch.column("sums")):
+                    new = np.frombuffer(data.as_buffer(), np.int64)
+                    totals[key] = totals[key] + new if key in totals else new.copy()
+            for key, total in totals.items():
+                yield pa.RecordBatch.from_arrays([*(pa.array([k], pa.int32()) for k in key), pa.array([total.tobytes()])], [*keys, "sums"])
+
+        return rows.repartition(*keys).select(*keys, "sums").mapInArrow(run, ", ".join(f"{k} int" for k in keys) + ", sums binary")
+
+    salted = pieces.withColumn("salt", (F.crc32("sums") % 16).cast("int"))
+    return added(added(salted, "piece", "salt"), "piece")
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """``batches`` in parts of few rows, so that a worker holds few texts as Python objects at a time."""
     for batch in batches:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import normalised, read_table, without_ids
+from wardflow.llm.common import normalised, read_table, rows_once, without_ids
 from wardflow.operators.runtime import materialize
 
 
@@ -55,8 +55,8 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts: the one with the smallest id."""
-    return without_ids(docs, duplicate_groups(docs, id_col, text_col).filter("not kept"), id_col)
+    """``docs`` with one document of each group of equal texts: the one with the smallest id, and one row of it if it has several."""
+    return rows_once(without_ids(docs, duplicate_groups(docs, id_col, text_col).filter("not kept"), id_col), id_col, text_col)
 
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:

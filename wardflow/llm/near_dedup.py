@@ -1,9 +1,10 @@
 """Near duplicates: documents that share most of their five-word shingles.
 
 Two documents are near duplicates when the weighted Jaccard similarity of
-their shingles is 0.8 or more.  A shingle weighs its count in the document
-times its inverse document frequency, so text that stands in many documents
-says less.  Links are transitive: a class is a connected component.
+their shingles is 0.8 or more.  A shingle weighs its count in the document, and
+less the more documents hold it: half as much if all do.  The logarithm that is usual for
+this would weigh what thousands of near copies share so low that a few
+edited words tear them apart.  Links are transitive: a class is a connected component.
 
 1. Equal texts are one text from here on.
 2. Each text is sampled by improved consistent weighted sampling (Ioffe, ICDM
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import read_table, sized, slices, without_ids
+from wardflow.llm.common import read_table, rows_once, sized, slices, sum_tables, without_ids
 from wardflow.operators.components import connected_components
 from wardflow.operators.runtime import materialize
 
@@ -38,8 +39,8 @@ BANDS, ROWS = 24, 5  # texts with similarity 0.8 miss each other in all bands on
 BINS = BANDS * ROWS
 #: Buckets of more than ``FEW`` texts are compared in blocks of about ``BLOCK``.
 FEW, BLOCK = 16, 256
-#: Frequencies are counted in this many slots, and only from this share of the documents on.
-SLOTS, COMMON = 1 << 20, 0.01
+#: Frequencies are counted in this many slots, which travel in so many pieces.
+SLOTS, PIECES = 1 << 19, 32
 
 _draw = np.random.default_rng(20)
 _BYTES = _draw.integers(0, 2**63, 256, dtype=np.uint64) * 2 + 1
@@ -74,49 +75,42 @@ def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_mix(windows), return_counts=True)
 
 
-def common_shingles(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Slots of shingles that at least a hundredth of all documents hold, and their shares.
+def shingle_shares(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """The share of all documents that hold a shingle of each slot.
 
-    A shingle that common is as common in some part of the input, so each task
-    reports only what is common in its own part.  The result has at most a
-    hundred times as many rows as a document has shingles on average, whatever
-    the number of documents.
+    Every shingle of every document counts.  The table has ``SLOTS`` places whatever the number of documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(SLOTS, np.int64), 0
+        counts = np.zeros(SLOTS + PIECES, np.int64)  # each piece starts with the number of documents
+        table = counts.reshape(PIECES, -1)
         for batch in slices(batches):
             for text in batch.column(0).cast(pa.binary()):
-                counts[np.unique(shingles(text.as_py() or b"")[0] % np.uint64(SLOTS)).astype(np.int64)] += 1
-                total += 1
-        slots = np.flatnonzero(counts >= max(1, COMMON * total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, slots]), pa.array(np.r_[total, counts[slots]])], ["slot", "n"])
+                slots = np.unique(shingles(text.as_py() or b"")[0] % np.uint64(SLOTS)).astype(np.int64)
+                counts[slots + slots // (SLOTS // PIECES) + 1] += 1
+            table[:, 0] += batch.num_rows
+        held = np.flatnonzero(table[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array([table[k].tobytes() for k in held], pa.binary())], ["piece", "sums"])
 
-    counted = docs.select(text_col).mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counted = materialize(counted)
-    total = counted.filter("slot = -1").agg(F.sum("n")).first()[0] or 0
-    rows = counted.filter((F.col("slot") >= 0) & (F.col("n") >= COMMON * total)).collect()
-    return np.array([r.slot for r in rows], np.int64), np.array([r.n / total for r in rows], float)
+    shares = np.zeros((PIECES, SLOTS // PIECES), np.float32)
+    for row in sum_tables(docs.select(text_col).mapInArrow(run, "piece int, sums binary")).collect():  # at most PIECES rows
+        total, *_ = sums = np.frombuffer(row.sums, np.int64)
+        shares[row.piece] = sums[1:] / total
+    return shares.ravel()
 
 
 class Weights:
     """Weighted shingles of texts; the weight of a shingle is its count times 1 / (1 + its share of documents)."""
 
-    def __init__(self, slots: np.ndarray, shares: np.ndarray):
-        self.slots, self.shares = slots, shares
-
-    @lru_cache(maxsize=1)
-    def _inverse(self) -> np.ndarray:
-        inverse = np.ones(SLOTS, np.float32)
-        inverse[self.slots] = 1 / (1 + self.shares)
-        return inverse
+    def __init__(self, shares: np.ndarray):
+        self.inverse = 1 / (1 + shares)
 
     def bag(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         hashes, counts = shingles(text)
         return hashes, counts * self._of(hashes)
 
     def _of(self, hashes: np.ndarray) -> np.ndarray:
-        return self._inverse()[(hashes % np.uint64(SLOTS)).astype(np.int64)].astype(float)
+        return self.inverse[(hashes % np.uint64(SLOTS)).astype(np.int64)].astype(float)
 
     def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """As ``bag``, with one hash for each time that a shingle occurs, so that shared weight is a plain sum."""
@@ -191,14 +185,20 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Weights, least: float)
 def _similar_in_blocks(rest: DataFrame, texts: DataFrame, weights: Weights, least: float) -> DataFrame:
     """Links between texts of different classes that share a large bucket, as ``src, dst``.
 
-    ``rest`` has ``band, id, class, n``.  A bucket is cut into blocks of about
-    ``BLOCK`` texts, and each task compares two blocks as matrices, so no row
-    is made for a pair that is not similar, and no task holds a whole bucket.
+    ``rest`` has ``band, id, class, n``.  Of two texts in different classes one
+    at least is outside the bucket's largest class.  So a bucket is cut into blocks of about
+    ``BLOCK`` texts, and its texts outside that class into others, and each
+    pair of blocks is compared as matrices: one stray text visits every block
+    of a large bucket, and the others stay where they are.  No row is made for
+    a pair that is not similar, and no task holds a whole bucket.
     """
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    dealt = rest.select("band", "id", "class", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    dealt = dealt.select("band", "id", "class", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    sizes = rest.groupBy("band", "class").count().groupBy("band").agg(F.max(F.struct("count", "class")).alias("top"))
+    ranked = rest.join(sizes, "band")
+    blocks, strays = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("top.count")) / BLOCK)
+    every = F.explode(F.sequence(F.lit(0), strays - 1)).alias("x"), F.pmod(F.xxhash64("id"), blocks).alias("y")
+    stray = F.pmod(F.xxhash64("id", F.lit(1)), strays).alias("x"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("y")
+    columns = ("band", "id", "class")
+    dealt = ranked.select(*columns, *every).unionByName(ranked.filter("class <> top.class").select(*columns, *stray)).distinct()
     held = texts.join(sized(rest.select("id").distinct()), "id", "left_semi")
 
     def run(table: pa.Table) -> pa.Table:
@@ -235,10 +235,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     words, null ones included.  Ids must not be null; rows that repeat an id
     and its text repeat its verdict.  No rows give no rows.
     """
-    weights = Weights(*common_shingles(docs, text_col))
+    weights = Weights(shingle_shares(docs, text_col))
     signed = materialize(signatures(docs, weights, id_col, text_col))
     texts = materialize(signed.groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
     words = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if not signed.groupBy("id").count().filter("count > 1").isEmpty():
+        words = words.dropDuplicates(["id"])
 
     banded = texts.select("id", F.explode("bands").alias("band"))
     buckets = materialize(banded.groupBy("band").agg(F.min("id").alias("src"), F.count("*").alias("n")).filter("n > 1").drop("n"))
@@ -266,8 +268,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id."""
-    return without_ids(docs, near_duplicate_classes(docs, id_col, text_col).filter("not kept"), id_col)
+    """``docs`` with one document of each class, the one with the smallest id, and one row of it if it has several."""
+    return rows_once(without_ids(docs, near_duplicate_classes(docs, id_col, text_col).filter("not kept"), id_col), id_col, text_col)
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:

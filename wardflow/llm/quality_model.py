@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.llm.common import add_columns, read_table, slices
+from wardflow.llm.common import add_columns, read_table, slices, sum_tables
 
 #: Letters and digits, or signs: "fine!!" is two words.
 WORD = re.compile(r"[^\W_]+|(?:[^\w\s]|_)+")
@@ -87,21 +87,6 @@ def neighbour_sums(places: np.ndarray) -> np.ndarray:
     return np.column_stack([sums.reshape(-1, DIMS), counts])[:PLACES].astype(np.int64)
 
 
-def _added_up(pieces: DataFrame, *keys: str) -> DataFrame:
-    """The sum of the tables' pieces by ``keys``; a task holds one sum for each of its keys."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple, np.ndarray] = {}
-        for batch in batches:
-            for key, data in zip(zip(*(batch.column(k).to_pylist() for k in keys)), batch.column("sums")):
-                new = np.frombuffer(data.as_buffer(), np.int64)
-                sums[key] = sums[key] + new if key in sums else new.copy()
-        for key, total in sums.items():
-            yield pa.RecordBatch.from_arrays([*(pa.array([k], pa.int32()) for k in key), pa.array([total.tobytes()])], [*keys, "sums"])
-
-    return pieces.repartition(*keys).select(*keys, "sums").mapInArrow(run, ", ".join(f"{k} int" for k in keys) + ", sums binary")
-
-
 def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """One vector of length one for each place, from all words of all texts of ``docs``, with the common direction of all words taken out."""
 
@@ -122,13 +107,10 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
             total += neighbour_sums(np.concatenate(held))
         if total[:, DIMS].any():
             parts = [p.tobytes() for p in np.split(total, PIECES)]
-            numbers = np.arange(PIECES, dtype=np.int32)
-            salt = np.full(PIECES, zlib.crc32(total.tobytes()) % 16, np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(salt), pa.array(numbers), pa.array(parts)], ["salt", "piece", "sums"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(PIECES, dtype=np.int32)), pa.array(parts)], ["piece", "sums"])
 
-    made = docs.select(text_col).mapInArrow(run, "salt int, piece int, sums binary")
     sums = np.zeros((PLACES, DIMS + 1))
-    for row in _added_up(_added_up(made, "salt", "piece"), "piece").collect():  # at most PIECES rows
+    for row in sum_tables(docs.select(text_col).mapInArrow(run, "piece int, sums binary")).collect():  # at most PIECES rows
         sums[row.piece * (PLACES // PIECES) :][: PLACES // PIECES] = np.frombuffer(row.sums, np.int64).reshape(-1, DIMS + 1)
     vectors, counts = _to_length_one(sums[:, :DIMS]), sums[:, DIMS:]
     return _to_length_one(vectors - (vectors * counts).sum(0) / max(counts.sum(), 1)).astype(np.float32)
