@@ -1,9 +1,10 @@
 """URL verdicts against trying every rule on every URL."""
 
 import itertools
+import random
 import re
 
-from wardflow.llm.url_filters import ADDRESS_RULES, NAME_RULES, judge_urls, whole_words
+from wardflow.llm.url_filters import ADDRESS_RULES, NAME_RULES, judge_urls, read_rules, whole_words
 
 
 def plain(url, rules, names):
@@ -35,6 +36,25 @@ def test_every_rule_on_every_url(spark):
     assert judge_urls(docs.limit(0)).count() == 0
 
 
+def test_thousands_of_rules_and_any_other_columns(spark, tmp_path):
+    rng = random.Random(3)
+    names = [f"{a}{b}" for a in ("shop", "news", "bet", "pill", "forum", "cdn") for b in range(40)]
+
+    def address():  # made up for the test
+        return f"{rng.choice(names)}.{rng.choice(('com', 'org', 'net'))}"
+
+    rules = list({f"{address()}/{rng.choice(names) if rng.random() < 0.5 else ''}": rng.choice(("allow", "block")) for _ in range(4000)}.items())
+    (tmp_path / "rules.txt").write_text("# spam\n" + "".join(f"{verdict} {rule}\n" for rule, verdict in rules))
+    assert sorted(read_rules(spark, str(tmp_path / "rules.txt"))) == sorted(rules) and len(rules) > 2500
+    urls = [f"https://{rng.choice(('', 'www.', 'x'))}{address()}/{rng.choice(names)}/{i}" for i in range(40)]
+    docs = spark.createDataFrame([(u, "mine", i, "r", None) for i, u in enumerate(urls)], "url string, word string, row long, rank string, `a.b` string")
+    rows = judge_urls(docs, rules, []).collect()
+    assert len(rows) == len(urls) and any(r.rule for r in rows)
+    for r in rows:
+        assert (r.host, r.path, r.rule, r.verdict) == plain(urls[r.row], rules, [])
+        assert (r.word, r["rank"], r["a.b"]) == ("mine", "r", None)
+
+
 def test_whole_words():
     assert whole_words("example.org/en/1") == ["example", "org", "en"]
     assert whole_words("*ad.x*y/") == []

@@ -113,8 +113,8 @@ def judge(measured: DataFrame, hosts: DataFrame, host_col: str = "source", max_r
     Only hosts above ``max_rate`` are joined back, as all others change no
     verdict; their documents show a null ``host_rate``.
     """
-    bad = sized(hosts.filter(F.col("host_rate") > max_rate).select("host", "host_rate"))
-    joined = measured.drop("host_rate", "kept").join(bad, F.col(host_col).eqNullSafe(F.col("host")), "left").drop("host")
+    bad = sized(hosts.filter(F.col("host_rate") > max_rate).select(F.col("host").alias("__host"), "host_rate"))
+    joined = measured.drop("host_rate", "kept").join(bad, F.col(host_col).eqNullSafe(F.col("__host")), "left").drop("__host")
     return joined.withColumn("kept", ~F.col("base_failed") & ~(F.col("suspicious") & F.col("host_rate").isNotNull()))
 
 

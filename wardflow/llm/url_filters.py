@@ -62,8 +62,7 @@ def judge_urls(
     name rule, and without that ``default``.  ``rule`` and ``name_rule`` name
     the one that decided.  Rows without a URL get the default, repeated rows
     repeated verdicts, and no rows give no rows.  Columns of ``urls`` that have
-    the name of a new one are replaced.  Pass only narrow columns along: they
-    are grouping keys.
+    the name of a new one are replaced, and all others come back as they are.
     """
     spark = urls.sparkSession
     # Later rules win: name rules before address rules, and short ones before long ones.
@@ -71,7 +70,8 @@ def judge_urls(
     new = ("host", "path", "rule", "verdict", "name_rule", url_col.lower())
     others = [c for c in urls.columns if c.lower() not in new]
     host, path = host_and_path(F.col(url_col))
-    parts = urls.select(*(F.col(f"`{c}`") for c in others), host.alias("host"), path.alias("path"))
+    # All other columns travel as one, so that none can clash with a name used here.
+    parts = urls.select(F.struct(F.lit(0).alias("0"), *(F.col(f"`{c}`") for c in others)).alias("others"), host.alias("host"), path.alias("path"))
     address = F.concat("host", "path")
     words = F.array_distinct(F.regexp_extract_all(address, F.lit(WORD), F.lit(0)))
 
@@ -94,13 +94,13 @@ def judge_urls(
         .join(_as_table(spark, index, "word: string, pattern: string, rank: int"), "word", "left")
     )
     fits = F.when(F.expr("concat(host, path) RLIKE pattern"), F.col("rank")).otherwise(0)
-    best = tried.groupBy("row", *(F.col(f"`{c}`") for c in others), "host", "path").agg(F.max(fits).alias("rank"))
+    best = tried.groupBy("row").agg(F.max(fits).alias("rank"), *(F.first(c).alias(c) for c in ("others", "host", "path")))
     verdicts = [
         {"rank": k, "found": rule, "says": says, "by_name": k <= len(name_rules)} for k, (rule, says) in enumerate(ranked, 1)
     ]
     told = best.join(_as_table(spark, verdicts, "rank: int, found: string, says: string, by_name: boolean"), "rank", "left")
     return told.select(
-        *(F.col(f"`{c}`") for c in others),
+        *(F.col(f"others.`{c}`") for c in others),
         "host",
         "path",
         F.expr("CASE WHEN NOT by_name THEN found END").alias("rule"),
@@ -109,6 +109,13 @@ def judge_urls(
     )
 
 
-def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each page of the ``pages`` table may be used, by its address."""
-    return judge_urls(read_table(spark, source, "pages").select("page_id", "url"))
+def read_rules(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The rules of a text file: ``allow`` or ``block`` and an address on each line; other lines are comments."""
+    words = spark.read.text(path).select(F.split(F.trim("value"), r"\s+").alias("w")).filter("size(w) = 2 AND w[0] IN ('allow', 'block')")
+    return [(r.w[1], r.w[0]) for r in words.distinct().collect()]
+
+
+def page_verdicts(spark: SparkSession, source: str, name_rules: str | None = None) -> DataFrame:
+    """Whether each page of the ``pages`` table may be used, by its address; ``name_rules`` is a file of more rules for what no address rule fits."""
+    names = NAME_RULES + (read_rules(spark, name_rules) if name_rules else [])
+    return judge_urls(read_table(spark, source, "pages").select("page_id", "url"), name_rules=names)
