@@ -28,6 +28,7 @@ REPORTS = [
     "email_domain_counts",
     "age_group_by_department",
     "stay_length_stats",
+    "length_of_stay_curves",
     "late_arrivals_by_day",
     "consistent_room_totals",
     "readmissions_within_30_days",

@@ -435,6 +435,25 @@ def approx_top_diagnosis_words(spark: SparkSession, source, top: int = 20) -> Da
     )
 
 
+def length_of_stay_curves(spark: SparkSession, source, as_of: dt.datetime = dt.datetime(2023, 10, 1)) -> DataFrame:
+    """Per room type and number of days: the estimated share of stays that last longer, stays in progress at ``as_of`` included.
+
+    The Kaplan-Meier estimate: a stay in progress counts among those at risk
+    for as long as it has lasted so far.  The windows run over one row per room type and length.
+    """
+    t, now = Tables(spark, source), local_ts(as_of)
+    stays = distinct_stays(t["admissions"]).filter((F.col("admission_date") <= now) & F.expr("discharge_date IS NULL OR discharge_date >= admission_date"))
+    over = F.coalesce(F.col("discharge_date") <= now, F.lit(False))
+    lengths = stays.join(t["rooms"].select("room_id", "room_type"), "room_id").select(
+        "room_type", whole_days("admission_date", F.when(over, F.col("discharge_date")).otherwise(now)).alias("day"), over.alias("over")
+    )
+    counts = lengths.groupBy("room_type", "day").agg(F.count("*").alias("stays"), F.count_if("over").alias("ended"))
+    by_day = Window.partitionBy("room_type").orderBy("day")
+    at_risk = counts.withColumn("at_risk", F.sum("stays").over(by_day.rowsBetween(0, Window.unboundedFollowing))).filter("ended > 0")
+    still_in = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("room_type", "day", "at_risk", "ended", still_in.alias("still_in"))
+
+
 def late_arrivals_by_day(spark: SparkSession, source) -> DataFrame:
     """Per arrival date of status changes: changes, those over 24 hours late, and the longest delay in hours."""
     u = _t(spark, source)["appointment_updates"].distinct()

@@ -23,16 +23,17 @@ run); otherwise the queries keep running and are returned to the caller.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions import month_start
+from wardflow.functions import local_ts, month_start
 from wardflow.operators.quality import REASONS, union_all
 from wardflow.plans.workflows import first_reason, merge_latest_status
-from wardflow.schema import APPOINTMENT_STATUSES, APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS, CANCELLED
+from wardflow.schema import APPOINTMENT_STATUSES, APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS, CANCELLED, schema_of
 from wardflow.sources.store import TableStore, Transaction
 
 
@@ -43,6 +44,7 @@ FOLD_EVERY = 20
 
 CHANGES = "appointment_id long, w struct<changed_at: timestamp_ntz, recorded_at: timestamp_ntz, status: string>"
 FIRSTS = "appointment_id long, first_cancelled_at timestamp_ntz"
+VERDICTS = "appointment_id long, version long, patient_id long, doctor_id long, alert_at timestamp_ntz, missed boolean"
 
 
 def read_feed(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -289,3 +291,67 @@ def quarantine_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     accepted = store.read(APPOINTMENTS.name).select("appointment_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias(REASONS))
     rejected = store.read("appointments_quarantine").select("appointment_id", F.lit(False).alias("accepted"), REASONS)
     return accepted.unionByName(rejected)
+
+
+def stream_missed_visits(
+    spark: SparkSession,
+    feeds: dict[str, str],
+    out_root: str,
+    checkpoint_root: str,
+    as_of: dt.datetime,
+    grace: dt.timedelta = dt.timedelta(hours=24),
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Alert to appointments that are neither closed nor have an attendance record when ``grace`` has passed.
+
+    ``feeds`` names the folders of ``appointments``, ``appointment_updates``
+    and ``attendance_records``.  What is known of an appointment stays in the
+    stream's state, whichever feed it came from first: its row, its valid
+    status changes and its first attendance record.  Whenever one of them
+    arrives the appointment is judged anew by what was recorded in time, so a
+    record that is read late withdraws the alert.  ``missed_visits`` reads the alerts.
+    """
+    rows, changes, attended = (
+        read_feed(spark, feeds[name], schema_of(name), max_files_per_trigger) for name in ("appointments", "appointment_updates", "attendance_records")
+    )
+    events = (
+        rows.select("appointment_id", F.struct("date_time", "status", "patient_id", "doctor_id").alias("row"))
+        .unionByName(
+            changes.filter(F.col("status").isin(*APPOINTMENT_STATUSES)).select("appointment_id", F.struct("changed_at", "recorded_at", "status").alias("change")),
+            allowMissingColumns=True,
+        )
+        .unionByName(attended.filter("attended IS NOT NULL").select("appointment_id", F.col("recorded_at").alias("attended_at")), allowMissingColumns=True)
+    )
+    known = events.groupBy("appointment_id").agg(
+        F.max("row").alias("row"), F.collect_set("change").alias("changes"), F.min("attended_at").alias("attended_at")
+    )
+    alert_at = F.col("row.date_time") + F.lit(grace)
+    latest = F.array_max(F.filter("changes", lambda c: c.recorded_at <= F.col("alert_at")))
+    status = F.coalesce(latest.status, F.col("row.status"), F.lit(""))
+    judged = known.filter("row IS NOT NULL").withColumn("alert_at", alert_at).filter(F.col("alert_at") <= local_ts(as_of)).select(
+        "appointment_id",
+        "row.patient_id",
+        "row.doctor_id",
+        "alert_at",
+        (~status.isin("Completada", CANCELLED) & F.coalesce(F.col("attended_at") > F.col("alert_at"), F.lit(True))).alias("missed"),
+    )
+
+    def last_verdicts(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("appointment_id").agg(F.max(F.struct("version", "patient_id", "doctor_id", "alert_at", "missed")).alias("v"))
+        return last.select("appointment_id", "v.*").filter("missed")
+
+    def fold(store: TableStore) -> None:
+        _fold(store, "missed_visits", "recent_verdicts", VERDICTS, last_verdicts)
+
+    target = StreamTarget(spark, f"{out_root}/missed_visits", f"{checkpoint_root}/missed_visits", fold)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        target.commit(batch_id, {"recent_verdicts": df.withColumn("version", F.lit(target.store.current_version() + 1).cast("long"))})
+
+    return target.start(judged.writeStream.outputMode("update").foreachBatch(write), available_now)
+
+
+def missed_visits(spark: SparkSession, out_root: str) -> DataFrame:
+    """The alerts that stand: one row per missed appointment."""
+    return TableStore(spark, f"{out_root}/missed_visits").read("missed_visits", VERDICTS).drop("version", "missed")
