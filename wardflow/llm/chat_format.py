@@ -3,8 +3,8 @@
 A conversation is rendered once, turn by turn.  Each assistant turn is an
 example of its own: its prompt is everything rendered before the reply, and
 only the reply is trainable.  The prompts of a conversation are prefixes of
-each other, so they are stored once, as the list of rendered turns with a loss
-span where one is trained on; ``training_examples`` writes them out in full,
+each other, so an example is a narrow row that says how much of its rendered conversation is
+its prompt and how much after that its reply; ``training_examples`` writes them out in full,
 which takes about n times the text for a conversation of n turns.
 
 A turn reads ``### role: text</turn>`` and a line feed.  Wherever a role or a
@@ -14,7 +14,7 @@ in for it, so no text can imitate the template, and the text can be had back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, AFTER_ROLE, END = "### ", ": ", "</turn>"
@@ -63,8 +63,20 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     return rendered.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
 
-def _reply(turn: Column) -> Column:
-    return unescape(F.substring(turn.formatted, turn.loss_start + 1, turn.loss_length))
+def training_spans(formatted: DataFrame) -> DataFrame:
+    """One narrow row per assistant turn: ``conv_id``, ``example`` (the turn's place from 0), ``prompt_length`` and ``reply_length``.
+
+    In the rendered conversation the prompt is what comes first, and the reply, which alone is trained on, follows it.
+    """
+    narrow = F.transform("turns", lambda t: F.struct(F.length(t.formatted).alias("length"), t.loss_start.alias("start"), t.loss_length.alias("reply")))
+    each = formatted.select("conv_id", F.posexplode(narrow).alias("example", "turn"))
+    earlier = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
+    placed = each.withColumn("before", F.coalesce(F.sum("turn.length").over(earlier), F.lit(0))).filter("turn.start IS NOT NULL")
+    return placed.select("conv_id", "example", F.expr("int(before + turn.start)").alias("prompt_length"), F.col("turn.reply").alias("reply_length"))
+
+
+def _rendered(formatted: DataFrame) -> DataFrame:
+    return formatted.select(F.col("conv_id").alias("conv"), F.array_join(F.transform("turns", lambda t: t.formatted), "").alias("formatted"))
 
 
 def training_examples(formatted: DataFrame) -> DataFrame:
@@ -73,13 +85,12 @@ def training_examples(formatted: DataFrame) -> DataFrame:
     ``prompt`` ends where the reply begins and ``reply`` is escaped, so that
     the two together are the text a model reads.
     """
-    each = formatted.select("conv_id", "turns", F.posexplode("turns").alias("example", "last")).filter("last.loss_start IS NOT NULL")
-    before = F.array_join(F.transform(F.slice("turns", F.lit(1), F.col("example")), lambda t: t.formatted), "")
-    return each.select(
+    both = training_spans(formatted).join(_rendered(formatted), F.col("conv_id").eqNullSafe(F.col("conv")))
+    return both.select(
         "conv_id",
         "example",
-        F.concat(before, F.expr("substring(last.formatted, 1, last.loss_start)")).alias("prompt"),
-        F.expr("substring(last.formatted, last.loss_start + 1, last.loss_length)").alias("reply"),
+        F.expr("substring(formatted, 1, prompt_length)").alias("prompt"),
+        F.expr("substring(formatted, prompt_length + 1, reply_length)").alias("reply"),
     )
 
 
@@ -91,11 +102,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     the formatted text.  They equal the same figures of the input exactly if
     formatting lost nothing and each reply is trained on once.
     """
-    texts = format_conversations(turns).select(
-        "conv_id",
-        F.array_join(F.transform("turns", lambda t: t.formatted), "").alias("formatted"),
-        F.array_join(F.transform(F.filter("turns", lambda t: t.loss_start.isNotNull()), _reply), "").alias("trained"),
-    )
+    conversations = format_conversations(turns)
+    spans = training_spans(conversations).groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("prompt_length", "reply_length"))).alias("spans"))
+    texts = _rendered(conversations).join(spans, F.col("conv_id").eqNullSafe(F.col("conv")), "left").withColumn("conv_id", F.col("conv"))
+
+    def reply(span: Column) -> Column:
+        return unescape(F.substring(F.col("formatted"), span.prompt_length + 1, span.reply_length))
+
+    texts = texts.withColumn("trained", F.coalesce(F.array_join(F.transform("spans", reply), ""), F.lit("")))
     parts = texts.withColumn("parts", F.split("formatted", CLOSE)).withColumn("parts", F.slice("parts", 1, F.size("parts") - 1))
 
     def read(part: Column) -> Column:
