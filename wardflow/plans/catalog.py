@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from wardflow.plans import billing, changes, generate, identity, loading, models, quality, reports, visits, workflows
+from wardflow.plans import arrivals, billing, changes, generate, identity, loading, models, planning, quality, reports, visits, workflows
 
-MODULES = (reports, quality, changes, loading, workflows, visits, billing, identity, models, generate)
+MODULES = (reports, quality, changes, loading, workflows, visits, billing, identity, models, planning, arrivals, generate)
 
 
 def jobs() -> dict[str, Callable]:
