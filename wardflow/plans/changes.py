@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 import warnings
+from collections.abc import Mapping
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from wardflow.operators.changes import delete_by_keys, split, update_by_keys, up
 from wardflow.operators.keys import assign_serial_keys, next_key
 from wardflow.operators.quality import conflicts_with_stored
 from wardflow.operators.runtime import materialize, scratch_folder
+from wardflow.operators.snapshots import compare_copies
 from wardflow.schema import (
     APPOINTMENTS,
     APPOINTMENTS_ARCHIVE,
@@ -374,3 +377,25 @@ def apply_change_script(spark: SparkSession, source, run_at: dt.datetime = DEFAU
     ended = {"live": current()["appointments"], "deleted": deleted, "archived": archived}
     live, *others = (rows.select("appointment_id", "status", F.lit(place).alias("place")) for place, rows in ended.items())
     return live.unionByName(others[0]).unionByName(others[1])
+
+
+#: The column that tells the records of a table apart between two copies.
+RECORD_KEYS = {"appointments": "appointment_id", "patients": "patient_id", "departments": "department_id", "rooms": "room_number"}
+
+
+def changes_between(spark: SparkSession, before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], target: str | None = None) -> DataFrame:
+    """Records inserted, updated and deleted between two copies of the hospital tables.
+
+    For each table the store at ``target`` gets ``<table>_changes``, the changed
+    records with their new values (NULL for deleted ones).  ``keys_left_out`` in
+    the store lists keys that several different rows of one copy share.
+    """
+    tx = TableStore(spark, target or scratch_folder(spark, "snapshots")).begin()
+    found = []
+    for name, key in RECORD_KEYS.items():
+        changed = tx.write(f"{name}_changes", compare_copies(before[name], after[name], key))
+        found.append(changed.select(F.lit(name).alias("table_name"), "record_key", "change", "changed_columns"))
+    listed = reduce(DataFrame.unionByName, found)
+    tx.write("keys_left_out", listed.filter("change = 'ambiguous'").select("table_name", "record_key"))
+    tx.commit()
+    return listed.filter("change <> 'ambiguous'")
