@@ -64,3 +64,32 @@ def test_local_search_only_helps():
     lengths = np.array([6, 5, 5, 4])
     assert len(set(improve(lengths, np.array([0, 1, 2, 0]), 10).tolist())) == 2
     assert len(set(improve(np.array([7, 4, 5, 4]), np.array([0, 1, 1, 2]), 10).tolist())) <= 3
+
+
+def test_any_two_pieces_may_be_exchanged():
+    # Only the last two pieces of the sparsest sequence fit, in exchange for one of 50.
+    lengths = np.array([4] * 8 + [26, 27] + [47, 50] * 29)
+    place = np.r_[np.zeros(10, int), np.repeat(np.arange(1, 30), 2)]
+    better = np.bincount(improve(lengths, place, 100), lengths)
+    assert better.max() == 100 and better.sum() == lengths.sum()
+
+
+def fewest_sequences(lengths, size):
+    """By trying every order: for each set of pieces the fewest sequences, then the least fill of the last one."""
+    best = [(1, 0)] + [(len(lengths) + 1, 0)] * (2 ** len(lengths) - 1)
+    for chosen in range(1, len(best)):
+        for i, n in enumerate(lengths):
+            if chosen >> i & 1:
+                count, fill = best[chosen ^ 1 << i]
+                best[chosen] = min(best[chosen], (count, fill + n) if fill + n <= size else (count + 1, n))
+    return best[-1][0]
+
+
+def test_small_cases_are_close_to_the_best_packing():
+    rng = np.random.default_rng(7)
+    extra = []
+    for _ in range(60):
+        lengths = rng.integers(2, 14, 10)
+        place = improve(lengths, best_fit(lengths, 20), 20)
+        extra.append(len(np.unique(place)) - fewest_sequences(lengths.tolist(), 20))
+    assert min(extra) == 0 and max(extra) <= 1 and np.mean(extra) <= 0.1

@@ -82,6 +82,20 @@ def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
     return place
 
 
+def _gifts(length: np.ndarray, own: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """Every total of one or two of the pieces ``own``, with pieces that make it up.
+
+    Pieces of equal length are alike, so two of each length stand for all; as the
+    lengths of a sequence add up to its size at most, few lengths differ.
+    """
+    alike: dict[int, list[int]] = {}
+    for i in own.tolist():
+        alike.setdefault(int(length[i]), []).append(i)
+    some = [(n, i) for n, members in alike.items() for i in members[:2]]
+    pairs = {a + b: (i, j) for k, (a, i) in enumerate(some) for b, j in some[k + 1 :]}
+    return pairs | {n: (i,) for n, i in some}
+
+
 def improve(lengths: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
     """``place`` after moving and exchanging pieces between sequences that are not full, the sparsest first."""
     place = place.copy()
@@ -100,9 +114,7 @@ def improve(lengths: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
             other = (fill[home] >= fill[donor]) & (home != donor)
             room = size - fill[home]
             best = None
-            singles = [(int(length[i]), (i,)) for i in own]
-            pairs = [(a + b, i + j) for k, (a, i) in enumerate(singles[:8]) for b, j in singles[k + 1 : 8]]
-            for amount, given in sorted(singles + pairs, reverse=True):
+            for amount, given in sorted(_gifts(length, own).items(), reverse=True):
                 # Into free room as it is, or for a shorter piece that makes room.
                 free = np.where(other & (room >= amount), room, size + 1)
                 at = int(free.argmin())
