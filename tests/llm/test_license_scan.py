@@ -2,22 +2,68 @@
 
 import random
 
-from wardflow.llm.license_scan import NOTICES, closest_notices, license_notices, scan
+from wardflow.llm import license_scan
+from wardflow.llm.license_scan import HEADINGS, NOTICES, PASSAGES, by_bytes_saved, license_notices, scan
 
 
 def test_planted_notices():
     rng = random.Random(6)
-    for k, (name, notice) in enumerate(NOTICES * 3):
-        prose = [" ".join(rng.choice(["some", "plain", "words", "the", "under", "a"]) for _ in range(rng.randint(0, 60))) for _ in range(2)]
-        text = prose[0] + rng.choice(["\n", " "]) + notice.replace(" ", rng.choice([" ", "\n"])) + ".\n" + prose[1]
+    for name, notice in NOTICES * 2:
+        prose = [" ".join(rng.choice(["some", "plain", "words", "at", "under", "one"]) for _ in range(rng.randint(0, 60))) for _ in range(2)]
+        blank = " " if (name, notice) in HEADINGS else rng.choice([" ", "\n"])
+        text = prose[0] + "\n" + notice.replace(" ", blank) + ".\n" + prose[1]
         found = license_notices(text)
         assert [f.license for f in found] == [name], (text, found)
-        assert text[found[0].start : found[0].end].split() == notice.rstrip("\")").split() and not found[0].differences
-        assert k % len(NOTICES) in closest_notices(notice)
+        shown = text[found[0].start : found[0].end].split()
+        assert shown == notice.removeprefix("This ").removeprefix("The ").rstrip("\")").split() and not found[0].differences
+
+
+def brute_force(text):
+    """Every notice tried, word for word, at every place; the longest at the first place counts."""
+    words, starts, ends = license_scan._words(text)
+    found, at = [], 0
+    while at < len(words):
+        there = [k for k, n in enumerate(license_scan.NOTICE_WORDS) if words[at : at + len(n)] == n and k < license_scan.FIRST_HEADING]
+        if there:
+            k = max(there, key=lambda k: len(license_scan.NOTICE_WORDS[k]))
+            at += len(license_scan.NOTICE_WORDS[k])
+            found.append((NOTICES[k][0], starts[at - len(license_scan.NOTICE_WORDS[k])], ends[at - 1]))
+        else:
+            at += 1
+    return found
+
+
+def test_every_notice_at_every_place():
+    rng = random.Random(8)
+    for _ in range(150):
+        parts = [rng.choice(NOTICES[: license_scan.FIRST_HEADING])[1] if rng.random() < 0.4 else rng.choice(["plain words", "a driving license", "under", "2.0"]) for _ in range(12)]
+        text = ". ".join(parts)
+        assert [f[:3] for f in license_notices(text)] == brute_force(text), text
+
+
+def test_bytes_saved_choose_among_relatives(monkeypatch):
+    long = next(text for name, text in PASSAGES if name == "BSD-3-Clause")
+    assert [f.license for f in license_notices(long)] == ["BSD-3-Clause"]
+    assert NOTICES[by_bytes_saved(license_scan._words(long)[0], range(len(NOTICES)))[0]][0] == "BSD-3-Clause"
+    monkeypatch.setattr(license_scan, "by_bytes_saved", lambda words, notices: sorted(notices))
+    assert [f.license for f in license_notices(long)] == ["BSD"]
+
+
+def test_tags_headings_and_denials():
+    def names(text):
+        return [f.license for f in license_notices(text)]
+
+    assert names("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;") == ["GPL-2.0"]
+    assert names("# SPDX-License-Identifier: MIT OR Apache-2.0") == ["MIT OR Apache-2.0"]
+    assert names("# The MIT License (MIT)\n\nCopyright (c) 2020") == ["MIT"]
+    assert names("We compared the MIT License with others.") == []
+    assert names("We do not accept code licensed under the MIT License.") == []
+    assert names("This is not ours. Licensed under CC BY 3.0") == ["CC-BY-3.0"]
+    assert names("available under a Creative Commons Attribution-ShareAlike 2.5 license") == ["CC-BY-SA-2.5"]
 
 
 def test_wording_differences():
-    long = NOTICES[4][1].replace("free of charge", "free of cost")
+    long = next(text for name, text in PASSAGES if name == "MIT").replace("free of charge", "free of cost")
     assert [(f.license, f.differences) for f in license_notices(long)] == [("MIT", "-charge +cost")]
     assert license_notices("Licensed under the Apache License, Version 1.1") == []
     assert license_notices("a driving license, a license to sell, license " * 50) == []
@@ -44,12 +90,6 @@ def test_relatives_are_told_apart():
     assert [f.license for f in license_notices(mpl)] == ["MPL-2.0"]
 
 
-def test_all_notices_of_a_block_are_found():
-    names = [k for k, (_, notice) in enumerate(NOTICES) if len(notice) < 100]
-    found = license_notices(". ".join(NOTICES[k][1] for k in names))
-    assert [f.license for f in found] == [NOTICES[k][0] for k in names]
-
-
 def test_scan(spark):
     rows = [(1, "Released under the MIT License.", 5), (2, None, 5), (3, "", None), (4, "x " * 100_000 + "Licensed under CC BY 4.0", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Licenses int")
