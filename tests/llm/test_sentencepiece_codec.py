@@ -5,7 +5,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from wardflow.llm.sentencepiece_codec import cut, decode, document_pieces, encode, model_bytes
+from wardflow.llm.sentencepiece_codec import cut, decode, document_pieces, encode, model_bytes, neighbours
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +27,28 @@ def test_round_trip(spark, model):
         own = [r for r in rows if r.doc_id == i]
         assert [r.chunk for r in own] == list(range(len(own)))
         assert [x for r in own for x in r.ids] == whole.encode(text or ""), text
-        assert " ".join(r.decoded for r in own) == (text or "").replace("▁", " ")
+        assert "".join(r.before + r.decoded for r in own) == (text or "").replace("▁", " ")
     assert decode(encode(docs.limit(0), model), model).count() == 0
 
 
-def test_cuts_lie_between_words():
-    assert cut("ab cd  ef gh", 3) == ["ab cd  ef", "gh"] and cut("abcdef", 2) == ["abcdef"] and cut("", 2) == [""]
+def test_cuts_lie_where_nothing_merges():
+    assert cut("ab cd  ef gh", frozenset(), 3) == [("", "ab cd  ef"), (" ", "gh")]
+    assert cut("abcdef", frozenset({"cd"}), 3) == [("", "abcd"), ("", "ef")] and cut("", frozenset(), 2) == [("", "")]
+    assert cut("aaaaaa", frozenset({"aa"}), 2) == [("", "aaaaaa")]
+
+
+def test_long_texts_without_blanks_become_many_chunks(spark, model):
+    rng, whole = random.Random(5), SentencePieceProcessor(model_proto=model)
+    words = ["some", "lines", "of", "text", "you", "may", "cut", "é", "x1"]
+    signs = [chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(3000)]
+    texts = ["\n".join(rng.choices(words, k=250_000)), "".join(rng.choices(signs, k=300_000)), "".join(rng.choices("abcdefXYZ0123456789+/", k=300_000))]
+    rows = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id", "chunk").collect()
+    for i, text in enumerate(texts):
+        own = [r for r in rows if r.doc_id == i]
+        assert len(own) >= 4 and max(len(r.text) for r in own) < 70_000
+        assert [x for r in own for x in r.ids] == whole.encode(text)
+        assert "".join(r.before + r.text for r in own) == text
+    assert len(neighbours(model)) < 100_000
 
 
 def test_documents_come_with_their_ids(spark, model, tmp_path):

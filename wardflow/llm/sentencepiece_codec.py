@@ -1,11 +1,12 @@
 """SentencePiece encoding and decoding of whole texts, long ones in chunks.
 
-No piece of the vocabulary reaches across the start of a word, so a text may
-be cut at a single blank between two words, and the ids of its chunks, one
-after the other, are the ids of the text.  Long documents therefore become
-several rows, which are encoded and decoded independently of each other and
-in bounded memory.  For the same reason each distinct word is encoded once per
-worker and then looked up.
+No piece of the vocabulary reaches across the start of a word, and pieces grow
+by merging neighbours, so nothing merges across two characters that stand side
+by side in no piece.  A text may be cut at both kinds of places, and the ids of
+its chunks, one after the other, are the ids of the text.  Long documents
+therefore become several rows, which are encoded and decoded independently of
+each other and in bounded memory, also where they have no blanks.  Each
+distinct word is encoded once per worker and then looked up.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ from wardflow.llm.common import read_table, slices
 
 #: Characters after which a text is cut at the next place between two words.
 CHUNK = 65_536
+#: Characters in which a blank between two words is looked for before a text is cut elsewhere.
+NEAR = 1_024
 BLANK = "▁"  # what the vocabulary writes for a blank
+LINE_FEED = "\n"  # stands in no piece together with another character
 BETWEEN = re.compile(rf"(?<=[^ {BLANK}]) (?=[^ {BLANK}])")  # a single blank between two words
 
 
@@ -42,9 +46,19 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     processor = SentencePieceProcessor(model_proto=model)
     if any(re.search(f"[^{BLANK}]{BLANK}", processor.id_to_piece(i)) for i in range(processor.get_piece_size())):
         raise ValueError("the vocabulary has pieces that span words")
+    if any(LINE_FEED in processor.id_to_piece(i) for i in range(processor.get_piece_size())):
+        raise ValueError("the vocabulary has pieces with line feeds")
     return processor
 
 
+@lru_cache(maxsize=1)
+def neighbours(model: bytes) -> frozenset[str]:
+    """All pairs of characters that stand side by side in a piece."""
+    processor = _processor(model)
+    pieces = (processor.id_to_piece(i) for i in range(processor.get_piece_size()) if not processor.is_byte(i) and not processor.is_control(i))
+    return frozenset(piece[k : k + 2] for piece in pieces for k in range(len(piece) - 1))
+
+
 def _split(text: str) -> list[str]:
     """``text`` without the single blanks between its words."""
     plain = "  " not in text and BLANK not in text and text.strip(" ") == text
@@ -98,19 +112,38 @@ def _decoded(ids: list[int], model: bytes) -> str:
         return _processor(model).decode(ids)
 
 
-def cut(text: str, size: int = CHUNK) -> list[str]:
-    """``text`` in parts of at least ``size`` characters, but for the last; the blank at each cut is left out."""
-    parts, at = [], 0
-    while len(text) - at > size and (m := BETWEEN.search(text, at + size)):
-        parts.append(text[at : m.start()])
-        at = m.end()
-    return [*parts, text[at:]]
+def _place_to_cut(text: str, start: int, together: frozenset[str]) -> tuple[int, int] | None:
+    """Where a chunk that reaches to ``start`` or further may end, and where the next one then begins."""
+    if m := BETWEEN.search(text, start, start + NEAR):
+        return m.span()
+    for k in range(start, len(text)):
+        pair = text[k - 1 : k + 1]
+        if pair not in together and " " not in pair and BLANK not in pair:
+            return k, k
+        if pair[1] == " " and BETWEEN.match(text, k):
+            return k, k + 1
+    return None
+
+
+def cut(text: str, together: frozenset[str], size: int = CHUNK) -> list[tuple[str, str]]:
+    """``text`` in parts of at least ``size`` characters, but for the last, each after what stood before it: a blank or nothing.
+
+    ``together`` are the pairs of characters between which no cut is allowed.
+    A text that has no other pairs stays whole.
+    """
+    parts, at, before = [], 0, ""
+    while len(text) - at > size and (place := _place_to_cut(text, at + size, together)):
+        parts.append((before, text[at : place[0]]))
+        before, at = text[slice(*place)], place[1]
+    return [*parts, (before, text[at:])]
 
 
 def encode(
     docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", size: int = CHUNK, check: bool = False
 ) -> DataFrame:
-    """One row per chunk: the document's id, ``chunk`` from 0, its ``text`` and its ``ids``.
+    """One row per chunk: the document's id, ``chunk`` from 0, ``before``, its ``text`` and its ``ids``.
+
+    ``before`` is what stood between the chunk and the one before it: a blank or nothing.
 
     A null or empty text is one chunk without ids.  The ids of a document's
     chunks in order are the ids of its text.  With ``check``, the ids are
@@ -120,28 +153,33 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(model)
+        line_feed = len(_processor(model).encode(LINE_FEED))
         for batch in slices(batches):
-            parts = [(row, k, part) for row, text in enumerate(batch.column(1).to_pylist()) for k, part in enumerate(cut(text or "", size))]
-            rows, chunks, texts = zip(*parts)
-            packed = [np.frombuffer(ids, "<i4") for ids in words.encode(texts)]
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            parts = [(row, k, *part) for row, text in enumerate(texts) for k, part in enumerate(cut(text, neighbours(model), size))]
+            rows, chunks, before, texts = zip(*parts)
+            # A text is encoded as if a blank stood before it; where there was none, a line feed keeps it off.
+            inside = [k > 0 and not b for k, b in zip(chunks, before)]
+            packed = [np.frombuffer(ids, "<i4") for ids in words.encode([LINE_FEED * i + text for i, text in zip(inside, texts)])]
+            packed = [ids[line_feed * i :] for i, ids in zip(inside, packed)]
             ends = np.cumsum([0, *map(len, packed)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(packed)))
             if check:
                 shown = pa.array([_decoded(i.tolist(), model) == text.replace(BLANK, " ") for i, text in zip(packed, texts)])
             else:
                 shown = pa.array(texts, pa.string())
-            columns = [batch.column(0).take(pa.array(rows)), pa.array(chunks, pa.int32()), shown, ids]
-            yield pa.RecordBatch.from_arrays(columns, [id_col, "chunk", "restored" if check else "text", "ids"])
+            columns = [batch.column(0).take(pa.array(rows)), pa.array(chunks, pa.int32()), pa.array(before), shown, ids]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "chunk", "before", "restored" if check else "text", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     shown = "restored boolean" if check else "text string"
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, chunk int, {shown}, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, chunk int, before string, {shown}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with ``decoded``, the text that the ``ids`` of each row stand for.
 
-    The texts of a document's chunks, joined by blanks, are its text; only the
+    The texts of a document's chunks, each after its ``before``, are its text; only the
     character that stands for a blank in the vocabulary comes back as one.
     """
 
