@@ -35,23 +35,24 @@ class TokenCounter:
         self.model, self.limit = Tokenizer.from_str(tokenizer).model, limit
         self.written, self.split = byte_characters(), regex.compile(SPLIT)
         vocabulary = json.loads(tokenizer)["model"]["vocab"]
-        self.longest = max(map(len, vocabulary))
         self.vocabulary = vocabulary.keys()
+        self.longest: dict[str, int] = {}  # length of the longest token by its last two characters
+        for token in vocabulary:
+            self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 1))
         self.follows: dict[tuple[str, str], bool] = {}
         self.counts: dict[str, int] = {}
 
     def _may_follow(self, last: str, token: str) -> bool:
         """Whether ``last`` and ``token``, side by side, stay two tokens; an empty ``last`` is the word's start."""
-        known = self.follows.get((last, token))
-        if known is None:
-            parts = [t.value for t in self.model.tokenize(last + token)]
-            known = self.follows[last, token] = parts == ([last, token] if last else [token])
+        parts = [t.value for t in self.model.tokenize(last + token)]
+        known = self.follows[last, token] = parts == ([last, token] if last else [token])
         return known
 
     def learn(self, words: set[str]) -> None:
         """Count the tokens of ``words`` in one walk over their trie."""
         if len(self.follows) > self.limit:
             self.follows.clear()
+        vocabulary, follows, longest = self.vocabulary, self.follows, self.longest
         before, lasts, counts = "", [""], [0]
         for written, word in sorted((w if w.isascii() and w.isalnum() else w.encode().decode("latin-1").translate(self.written), w) for w in words):
             shared = 0
@@ -61,12 +62,15 @@ class TokenCounter:
                 shared += 1
             del lasts[shared + 1 :], counts[shared + 1 :]
             for end in range(shared + 1, len(written) + 1):
-                for start in range(max(0, end - self.longest), end):
+                reach = longest.get(written[end - 2 : end], 1) if end > 1 else 1
+                for start in range(end - reach if end > reach else 0, end):
                     token = written[start:end]
-                    if token in self.vocabulary and self._may_follow(lasts[start], token):
-                        lasts.append(token)
-                        counts.append(counts[start] + 1)
-                        break
+                    if token in vocabulary:
+                        fits = follows.get((lasts[start], token))
+                        if fits or fits is None and self._may_follow(lasts[start], token):
+                            lasts.append(token)
+                            counts.append(counts[start] + 1)
+                            break
             self.counts[word] = counts[-1]
             before = written
 
