@@ -100,7 +100,24 @@ def test_forecast_is_close_and_ignores_later_rows(spark, sf001):
     recent = known.filter("date_time >= '2023-08-03' AND date_time < '2023-11-01'").distinct().join(tables["doctors"], "doctor_id")
     mean = {r.department_id: r["count"] / 90 for r in recent.groupBy("department_id").count().collect()}
     error = sum(abs(v - actual.get(k, 0)) for k, v in expected.items())
-    assert error <= 1.1 * sum(abs(mean.get(k[0], 0) - actual.get(k, 0)) for k in expected)
+    assert error <= 0.9 * sum(abs(mean.get(k[0], 0) - actual.get(k, 0)) for k in expected)
 
     again = models.appointment_demand_forecast(spark, tables | {"appointments": known})
     assert {(r.department_id, r.day): r.expected for r in again.collect()} == expected
+
+
+def test_forecast_adds_bookings_to_what_usually_comes_later(spark):
+    at = dt.datetime
+    # Two past appointments a day: one recorded ten days ahead, one on the day itself.
+    past = [(2 * d + k, 1, at(2023, 10, 1, 9) + dt.timedelta(days=d), at(2023, 10, 1, 8) + dt.timedelta(days=d - 10 * k)) for d in range(20) for k in (0, 1)]
+    booked = [(100 + k, 1, at(2023, 10, 21, 9), at(2023, 10, 5)) for k in range(5)]
+    unseen = [(200, 1, at(2023, 10, 22, 9), at(2023, 10, 21)), (201, 9, at(2023, 10, 22, 9), at(2023, 10, 5))]
+    tables = {
+        "appointments": spark.createDataFrame([(i, time, None, 1, doctor, seen) for i, doctor, time, seen in past + booked + booked[:1] + unseen], APPT),
+        "doctors": spark.createDataFrame([(1, "a", "b", "c", None, 1), (9, "a", "b", "c", None, 77)], DOC),
+        "departments": spark.createDataFrame([(1, "a", None, True), (2, "b", None, True)], "department_id long, name string, location string, is_active boolean"),
+    }
+    rows = models.appointment_demand_forecast(spark, tables, dt.date(2023, 10, 21), days=12, history=20).collect()
+    found = {(r.department_id, r.day.day if r.day.month == 10 else 31 + r.day.day): r.expected for r in rows}
+    assert len(found) == 24 and all(found[2, d] == 0 for d in range(21, 33))
+    assert abs(found[1, 21] - 6) < 0.05 and abs(found[1, 22] - 1) < 0.05 and abs(found[1, 32] - 2) < 0.05

@@ -194,27 +194,36 @@ def appointment_demand_forecast(
 ) -> DataFrame:
     """Appointments that each department can expect on each of the ``days`` days from ``as_of`` on.
 
-    The department's daily mean over the last ``history`` days, times the
-    effect of the weekday over all departments, which is drawn towards 1 when
-    it rests on few appointments.  Only rows recorded before ``as_of`` count.
+    Those already booked for the day, plus those that usually come in later.
+    The latter are the department's daily mean over the last ``history`` days,
+    times the effect of the weekday over all departments, which is drawn
+    towards 1 when it rests on few appointments, times the share of past
+    appointments that were not yet recorded as many days ahead.  Only rows
+    recorded before ``as_of`` count.
     """
     t = Tables(spark, source)
-    now = dt.datetime.combine(as_of, dt.time())
-    first = as_of - dt.timedelta(days=history)
-    known = t["appointments"].filter(
-        (F.col("recorded_at") < local_ts(now)) & (F.col("date_time") < local_ts(now)) & (F.col("date_time") >= local_ts(dt.datetime.combine(first, dt.time())))
-    )
-    known = known.select("appointment_id", "doctor_id", F.weekday("date_time").alias("weekday")).distinct()
+    first, last = as_of - dt.timedelta(days=history), as_of + dt.timedelta(days=days)
+    start, now, end = (local_ts(dt.datetime.combine(d, dt.time())) for d in (first, as_of, last))
+    known = t["appointments"].filter((F.col("recorded_at") < now) & (F.col("date_time") >= start) & (F.col("date_time") < end))
+    day = F.to_date("date_time")
+    ahead = F.least(F.greatest(F.datediff(day, F.to_date("recorded_at")), F.lit(0)), F.lit(days))
+    known = known.select("appointment_id", "doctor_id", day.alias("day"), ahead.alias("ahead")).distinct()
     departments = t["departments"].select("department_id")
     staff = t["doctors"].select("doctor_id", "department_id").join(departments, "department_id", "left_semi")
-    seen = materialize(known.groupBy("doctor_id", "weekday").count().join(staff, "doctor_id").groupBy("department_id", "weekday").agg(F.sum("count").alias("n")))
+    counts = known.groupBy("doctor_id", "day", "ahead").count().join(staff, "doctor_id")
+    seen = materialize(counts.groupBy("department_id", "day", "ahead").agg(F.sum("count").alias("n")))
+    past = seen.filter(F.col("day") < F.lit(as_of))
 
-    total = {r.weekday: r.n for r in seen.groupBy("weekday").agg(F.sum("n").alias("n")).collect()}  # at most seven rows
+    by_weekday = past.groupBy(F.weekday("day").alias("weekday"), "ahead").agg(F.sum("n").alias("n")).collect()  # at most 7 x (days + 1) rows
+    total = [sum(r.n for r in by_weekday if r.weekday == w) for w in range(7)]
     length = [sum((first + dt.timedelta(days=k)).weekday() == w for k in range(history)) for w in range(7)]
-    usual = sum(total.values()) / history
-    effect = F.array(*(F.lit((total.get(w, 0) + WEEKDAY_PRIOR) / (usual * length[w] + WEEKDAY_PRIOR)) for w in range(7)))
-
-    means = seen.groupBy("department_id").agg((F.sum("n") / history).alias("mean"))
-    dates = F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=days - 1)))
-    ahead = departments.join(means, "department_id", "left").withColumn("day", F.explode(dates))
-    return ahead.select("department_id", "day", (F.coalesce("mean", F.lit(0.0)) * effect[F.weekday("day")]).alias("expected"))
+    usual = sum(total) / history
+    effect = F.array(*(F.lit((total[w] + WEEKDAY_PRIOR) / (usual * length[w] + WEEKDAY_PRIOR)) for w in range(7)))
+    to_come = F.array(*(F.lit(sum(r.n for r in by_weekday if r.ahead <= k) / sum(total) if usual else 1.0) for k in range(days)))
+
+    means = past.groupBy("department_id").agg((F.sum("n") / history).alias("mean"))
+    booked = seen.filter(F.col("day") >= F.lit(as_of)).groupBy("department_id", "day").agg(F.sum("n").alias("booked"))
+    dates = F.sequence(F.lit(as_of), F.lit(last - dt.timedelta(days=1)))
+    asked = departments.join(means, "department_id", "left").withColumn("day", F.explode(dates)).join(booked, ["department_id", "day"], "left")
+    later = F.coalesce("mean", F.lit(0.0)) * effect[F.weekday("day")] * to_come[F.datediff("day", F.lit(as_of))]
+    return asked.select("department_id", "day", (F.coalesce("booked", F.lit(0)) + later).alias("expected"))
