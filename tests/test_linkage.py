@@ -6,7 +6,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from wardflow.operators.linkage import match_people, match_probabilities, without_one_digit, without_one_letter
+from wardflow.operators.linkage import candidates, match_people, match_probabilities, without_one_digit, without_one_letter
 from wardflow.plans.identity import recognise_patients, recognition_shares
 
 PATIENT = "patient_id long, first_name string, last_name string, birth_date date"
@@ -55,3 +55,9 @@ def test_siblings_and_empty_lists(spark):
     assert found.pop(500) == 101 and found == {k: k for k, *_ in people()}
     assert match_people(listed.limit(0), patients, *arguments).count() == 0
     assert match_people(listed, patients.limit(0), *arguments).count() == 0
+
+
+def test_long_lists_are_not_broadcast(spark):
+    known = spark.createDataFrame([(k, f.lower(), n.lower(), f"{d:%Y%m%d}") for k, f, n, d in people()], "key long, first string, last string, born string")
+    plan = candidates(known, known)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

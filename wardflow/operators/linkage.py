@@ -53,6 +53,14 @@ def _blocks(people: DataFrame, side: str) -> DataFrame:
     return people.select(F.explode(F.array_distinct(F.concat(*keys))).alias("block"), F.struct("key", *NEARBY).alias(side))
 
 
+def candidates(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The pairs of people that share a key.
+
+    Each row has about 25 keys, which size estimates leave out: without the hint a long list would be broadcast.
+    """
+    return _blocks(a, "a").hint("merge").join(_blocks(b, "b"), "block").select("a", "b").distinct()
+
+
 def _level(name: str) -> Column:
     a, b = F.col(f"a.{name}"), F.col(f"b.{name}")
     near = F.arrays_overlap(NEARBY[name](a), NEARBY[name](b))
@@ -67,7 +75,7 @@ def chance_agreement(a: DataFrame, b: DataFrame) -> np.ndarray:
         counted = people.select(each.alias("v"), "n").select("v.*", "n").groupBy("field", side, "near").agg(F.sum("n").alias(f"n_{side}"))
         return counted.withColumn("near", F.explode("near"))
 
-    pairs = values(a, "a").join(values(b, "b"), ["field", "near"]).drop("near").distinct()
+    pairs = values(a, "a").hint("merge").join(values(b, "b"), ["field", "near"]).drop("near").distinct()
     pairs = pairs.groupBy("field", (F.col("a") == F.col("b")).alias("equal")).agg(F.sum(F.col("n_a").cast("double") * F.col("n_b")).alias("n"))
     every = float(a.agg(F.sum("n")).first()[0] or 1) * float(b.agg(F.sum("n")).first()[0] or 1)
     chance = np.full((len(NEARBY), 3), 1 / every)  # what never happened may still happen once
@@ -106,8 +114,7 @@ def match_people(records: DataFrame, known: DataFrame, key: str, known_key: str,
     """
     values = _values(records, key, first, last, born)
     a, b = (materialize(_people(v)) for v in (values, _values(known, known_key, first, last, born)))
-    met = _blocks(a, "a").join(_blocks(b, "b"), "block").select("a", "b").distinct()
-    met = materialize(met.select("a.first", "a.last", "a.born", F.col("b.key").alias("found"), F.struct(*map(_level, NEARBY)).alias("levels")))
+    met = materialize(candidates(a, b).select("a.first", "a.last", "a.born", F.col("b.key").alias("found"), F.struct(*map(_level, NEARBY)).alias("levels")))
     seen = met.groupBy("levels").count().collect()  # at most 27 rows
     if not seen:
         return records.select(key).join(known.select(known_key), F.lit(False))
