@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from wardflow.operators.intervals import as_of_join, merged_periods
+from wardflow.operators.intervals import as_of_join, merged_periods, overlapping_pairs
 from wardflow.operators.ordering import running_max
 
 DAY = dt.datetime(2023, 1, 1)
@@ -63,3 +63,28 @@ def test_running_max_splits_one_large_group(spark):
         assert seen[i].before == top
         top = max(top or 0, i * 7919 % 3001)
         assert seen[i].so_far == top
+
+
+def rows_shuffled(df) -> int:
+    """Run ``df`` and count the rows that its plan sent through shuffles."""
+    df.collect()
+
+    def below(plan) -> int:
+        kind, rest = plan.getClass().getSimpleName(), plan.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(rest.apply(i)) for i in range(rest.size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_pairs_are_not_shuffled(spark):
+    stays = [(i, 1, hours(i), hours(1000 + i)) for i in range(400)] + [(1000 + i, 2, hours(i), hours(i + 1)) for i in range(400)]
+    pairs = overlapping_pairs(spark.createDataFrame(stays, "id int, room int, start timestamp_ntz, end timestamp_ntz"), "id", "room", "start", "end")
+    assert rows_shuffled(pairs) < 12 * len(stays)
+    expected = {(a, b, 1, hours(b)) for b in range(400) for a in range(b)}
+    found = [tuple(r) for r in pairs.collect()]
+    assert len(found) == len(expected) and set(found) == expected

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from wardflow.functions.dates import local_ts
 from wardflow.operators.ordering import running_max, with_position
 
+# Starts and ends that lie next to each other in the order are compared in blocks of so many.
+BLOCK = 64
+
 # Stand-in for "no end": later than any real timestamp.
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
 
@@ -41,9 +44,9 @@ def overlapping_pairs(df: DataFrame, id_col: str, group_col: str, start_col: str
     nothing.  Starts and ends become events in one total order, with an end
     sorted before a start at the same instant (touching periods do not
     overlap).  The partners of a period are then exactly the start events
-    strictly between its own start and end events, so the job emits the
-    overlapping pairs plus at most one extra candidate per end event inside
-    a period, never all pairs of a group.
+    strictly between its own start and end events.  They are looked up in
+    blocks of ``BLOCK`` events: a period is sent to each block that it reaches
+    into, and pairs are made there, so they are never shuffled themselves.
 
     Returns ``first_id`` (smaller id), ``second_id``, the group column and
     ``overlap_start`` (the later start).
@@ -61,18 +64,21 @@ def overlapping_pairs(df: DataFrame, id_col: str, group_col: str, start_col: str
     starts = positioned.filter(F.col("_kind") == 1).select("_id", "_g", F.col("_t").alias("_s"), F.col("_p").alias("_ps"))
     ends = positioned.filter(F.col("_kind") == 0).select("_id", F.col("_p").alias("_pe"))
     spans = starts.join(ends, "_id")
-    candidates = spans.filter(F.col("_pe") - F.col("_ps") > 1).select(
-        F.col("_id").alias("_a_id"),
-        F.col("_g").alias("_a_g"),
-        F.explode(F.sequence(F.col("_ps") + 1, F.col("_pe") - 1)).alias("_cand"),
+
+    def block(position: Column) -> Column:
+        return F.floor(position / BLOCK)
+
+    reached = spans.filter(F.col("_pe") - F.col("_ps") > 1).select(
+        F.col("_id").alias("_a_id"), F.col("_ps").alias("_from"), F.col("_pe").alias("_to"),
+        F.explode(F.sequence(block(F.col("_ps") + 1), block(F.col("_pe") - 1))).alias("_block"),
     )
-    partners = starts.select(F.col("_id").alias("_b_id"), F.col("_g").alias("_b_g"), F.col("_s").alias("_b_s"), "_ps")
-    pairs = candidates.join(partners, (candidates["_cand"] == partners["_ps"]) & (candidates["_a_g"] == partners["_b_g"]))
+    partners = starts.select(F.col("_id").alias("_b_id"), "_g", "_s", "_ps", block(F.col("_ps")).alias("_block"))
+    pairs = reached.join(partners, "_block").filter((F.col("_ps") > F.col("_from")) & (F.col("_ps") < F.col("_to")))
     return pairs.select(
         F.least("_a_id", "_b_id").alias("first_id"),
         F.greatest("_a_id", "_b_id").alias("second_id"),
-        F.col("_a_g").alias(group_col),
-        F.col("_b_s").alias("overlap_start"),
+        F.col("_g").alias(group_col),
+        F.col("_s").alias("overlap_start"),
     )
 
 
