@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import age_group, age_years, local_ts, month_start, round_money
 from wardflow.operators.intervals import previous_in_group
-from wardflow.operators.runtime import scratch_folder
+from wardflow.operators.runtime import distinct_rows, materialize, scratch_folder
 from wardflow.plans.workflows import latest_changes, merge_latest_status, valid_changes
 from wardflow.schema import CANCELLED, COMPLETED
 from wardflow.sources.store import TableStore
@@ -86,20 +86,20 @@ def deidentified_visits(
         "patient_id",
         "gender",
         age_group(age_years("birth_date", F.lit(as_of))).alias("age_group"),
-        F.sha2(F.concat(F.lit(secret), F.lit(":"), F.col("patient_id").cast("string")), 256).alias("patient_code"),
     )
-    visits = t["appointments"].distinct().join(places, "doctor_id").join(patients, "patient_id")
+    visits = distinct_rows(t["appointments"], "patient_id").join(places, "doctor_id").join(patients, "patient_id")
     visits = visits.withColumn("month", month_start("date_time"))
     group = ["gender", "age_group", "location", "month"]
-    large = visits.groupBy(*group).agg(F.count_distinct("patient_id").alias("n")).filter(F.col("n") >= k)
-    large = large.select(*(F.col(c).alias(f"_{c}") for c in group), F.lit(True).alias("_published"))
+    groups = materialize(visits.groupBy(*group).agg(F.count_distinct("patient_id").alias("patients"), F.count("*").alias("visits")))
+    is_large = F.col("patients") >= k
+    # Months, places, genders and age groups are few, so their groups fit in every task.
+    large = F.broadcast(groups.filter(is_large).select(*(F.col(c).alias(f"_{c}") for c in group)))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    code = F.sha2(F.concat(F.lit(secret), F.lit(":"), F.col("patient_id").cast("string")), 256)
 
     tx = TableStore(spark, target or scratch_folder(spark, "research")).begin()
-    columns = ["patient_code", *group, "status"]
-    written = tx.write("deidentified_visits", visits.join(large, same, "left_semi").select(*columns))
-    counts = written.agg(F.count("*").alias("published"), (-F.count("*")).alias("left_out"))
-    counts = counts.unionByName(visits.agg(F.lit(0).cast("bigint").alias("published"), F.count("*").alias("left_out")))
-    tx.write("deidentified_visits_summary", counts.agg(F.sum("published").alias("published"), F.sum("left_out").alias("left_out")))
+    written = tx.write("deidentified_visits", visits.join(large, same, "left_semi").select(code.alias("patient_code"), *group, "status"))
+    published, left_out = (F.coalesce(F.sum(F.when(c, F.col("visits"))), F.lit(0)) for c in (is_large, ~is_large))
+    tx.write("deidentified_visits_summary", groups.agg(published.alias("published"), left_out.alias("left_out")))
     tx.commit()
     return written
