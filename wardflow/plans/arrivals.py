@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import local_ts
-from wardflow.operators.runtime import materialize, scratch_folder
+from wardflow.operators.runtime import default_parallelism, distinct_rows, materialize, scratch_folder
 from wardflow.schema import APPOINTMENT_STATUSES
 from wardflow.sources.store import TableStore
 from wardflow.sources.tables import Tables
@@ -54,12 +54,12 @@ def open_violations_by_day(spark: SparkSession, source, until: dt.date | None =
         rows = t[name].filter("recorded_at IS NOT NULL")
         rows = rows.filter(F.col("recorded_at") >= midnight_after(done)) if done else rows
         rows = rows.filter(F.col("recorded_at") < midnight_after(until)) if until else rows
-        return rows.distinct().withColumn("day", F.to_date("recorded_at"))
+        return rows.withColumn("day", F.to_date("recorded_at"))
 
     columns = ["table_name", "rule_name", "appointment_id", "day"]
-    new = _broken_rules(t, arrived("appointments")).withColumn("table_name", F.lit("appointments")).select(*columns)
+    new = _broken_rules(t, distinct_rows(arrived("appointments"), "patient_id")).withColumn("table_name", F.lit("appointments")).select(*columns)
     for name, rule in WAITING.items():
-        rows = arrived(name).filter("appointment_id IS NOT NULL").withColumns({"table_name": F.lit(name), "rule_name": F.lit(rule)})
+        rows = distinct_rows(arrived(name).filter("appointment_id IS NOT NULL")).withColumns({"table_name": F.lit(name), "rule_name": F.lit(rule)})
         new = new.unionByName(rows.select(*columns))
     # Counted before the join, so that one appointment named by very many rows stays one row a day.
     found = new.groupBy(*columns).agg(F.count("*").alias("violations")).withColumn("is_new", F.lit(True))
@@ -68,6 +68,7 @@ def open_violations_by_day(spark: SparkSession, source, until: dt.date | None =
 
     # Rows of earlier days count as well for new rows that name an appointment already there.
     there = t["appointments"].filter(F.col("recorded_at") < midnight_after(until)) if until else t["appointments"]
+    there = there.select("appointment_id", "recorded_at").repartition(default_parallelism(spark), "appointment_id")
     there = there.groupBy("appointment_id").agg(F.to_date(F.min("recorded_at")).alias("_arrived"))
     resolved_on = F.when(F.col("table_name") != "appointments", F.col("_arrived"))
     found = found.join(there, "appointment_id", "left").withColumn("resolved_on", resolved_on).drop("_arrived")
