@@ -44,3 +44,10 @@ def test_synthetic_copy_matches_sql(spark, sf001):
     from wardflow.plans import sql_text
 
     assert_same(generate.synthetic_hospital_data(spark, sf001), duckdb_over(sf001), sql_text("synthetic_hospital_data"))
+
+
+def test_tasks_grow_with_the_rows(spark):
+    n = 100 * generate.ROWS_PER_TASK
+    rows = generate.appointments(spark, n, 1000, 10, seed=1)
+    assert rows.rdd.getNumPartitions() == 100
+    assert generate.appointments(spark, n, 1000, 10, seed=1, partitions=7).rdd.getNumPartitions() == 7

@@ -40,6 +40,9 @@ LAST_NAMES = ["García", "López", "Martínez", "Sánchez", "Pérez", "Gómez",
 SPECIALTIES = ["Cardiología", "Neurología", "Oncología", "Pediatría", "Traumatología", "Dermatología", "Urología", "Geriatría"]
 DIAGNOSIS_WORDS = ["dolor", "agudo", "crónico", "fiebre", "fractura", "control", "infección", "leve", "severo", "reposo"]
 
+#: A task makes so many rows at most, unless the caller sets the number of tasks.
+ROWS_PER_TASK = 250_000
+
 START = dt.datetime(2023, 1, 1, 8, 0)
 MINUTES_PER_YEAR = 525600
 
@@ -54,6 +57,7 @@ def _pick(words: list[str], draw: Column) -> Column:
 
 
 def _ids(spark: SparkSession, n: int, partitions: int | None) -> DataFrame:
+    partitions = partitions or max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
     return spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "_id")
 
 
