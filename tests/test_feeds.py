@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of_spark
 from wardflow.plans import generate
 from wardflow.plans.loading import incremental_load
+from wardflow.schema import APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS
 from wardflow.sources.store import TableStore, Transaction
 from wardflow.streaming import jobs
 
@@ -82,3 +83,26 @@ def test_generated_keys_do_not_depend_on_the_number_of_rows(spark):
     first = [generate.doctors(spark, n, 5, 1, dt.date(2024, 1, 1)).filter("doctor_id = 1").first() for n in (10, 90_000, 90_001)]
     assert first[0] == first[1] == first[2]
     assert generate.patients(spark, 3, 1, dt.date(2024, 1, 1)).agg(F.min("dni")).first()[0] == "DNI-10000"
+
+
+def test_only_new_changes_write_the_appointments_again(spark, tmp_path):
+    day = dt.datetime(2023, 5, 1)
+    given = spark.createDataFrame([(i, day, "Programada", 1, 1, day) for i in range(1, 4)], APPOINTMENTS.schema)
+    store = TableStore(spark, f"{tmp_path}/out/updates")
+
+    def arrive(part: int, changes: list, rows) -> dict:
+        spark.createDataFrame(changes, APPOINTMENT_UPDATES_SCHEMA).write.parquet(f"{tmp_path}/feed/part={part}")
+        jobs.stream_status_updates(spark, f"{tmp_path}/feed", rows, f"{tmp_path}/out", f"{tmp_path}/at")
+        store._log = None
+        return {r.appointment_id: r.status for r in jobs.stored_appointments(spark, f"{tmp_path}/out").collect()}
+
+    def change(key: int, status: str, hour: int) -> tuple:
+        named = {"appointment_id": key, "status": status, "changed_at": day + dt.timedelta(hours=hour), "recorded_at": day + dt.timedelta(hours=hour)}
+        return tuple(named[f.name] for f in APPOINTMENT_UPDATES_SCHEMA.fields)
+
+    assert arrive(1, [change(1, "Cancelada", 5)], given) == {1: "Cancelada", 2: "Programada", 3: "Programada"}
+    written = store.version_of("appointments")
+    assert arrive(2, [change(1, "Cancelada", 5), change(1, "Completada", 4)], given)[1] == "Cancelada"
+    assert store.version_of("appointments") == written  # a repeated and an older change
+    more = given.union(spark.createDataFrame([(4, day, "Programada", 1, 1, day)], APPOINTMENTS.schema))
+    assert arrive(3, [change(2, "Completada", 6), change(4, "Cancelada", 6)], more) == {1: "Cancelada", 2: "Completada", 3: "Programada", 4: "Cancelada"}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import local_ts
 from wardflow.operators.keys import assign_serial_keys, next_key
-from wardflow.operators.runtime import materialize, scratch_folder
+from wardflow.operators.runtime import distinct_rows, materialize, scratch_folder
 from wardflow.plans.changes import DEFAULT_RUN_AT
 from wardflow.schema import (
     ADMISSIONS,
@@ -362,9 +362,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def merge_latest_status(appointments: DataFrame, winners: DataFrame) -> DataFrame:
     """Distinct appointment rows with the status of their winning change, where one exists."""
+    return with_latest_status(distinct_rows(appointments, "appointment_id"), winners)
+
+
+def with_latest_status(appointments: DataFrame, winners: DataFrame) -> DataFrame:
+    """``appointments`` with the status of their winning change, where one exists."""
     return (
-        appointments.distinct()
-        .join(winners, "appointment_id", "left")
+        appointments.join(winners, "appointment_id", "left")
         .withColumn("status", F.when(F.col("w").isNotNull(), F.col("w.status")).otherwise(F.col("status")))
         .select(*APPOINTMENTS.columns)
     )

@@ -32,7 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions import local_ts, month_start
 from wardflow.operators.quality import REASONS, union_all
-from wardflow.plans.workflows import first_reason, merge_latest_status
+from wardflow.operators.runtime import materialize
+from wardflow.plans.workflows import first_reason, merge_latest_status, with_latest_status
 from wardflow.schema import APPOINTMENT_STATUSES, APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS, CANCELLED, schema_of
 from wardflow.sources.store import TableStore, Transaction
 
@@ -150,7 +151,20 @@ def stream_status_updates(
 
     def fold(store: TableStore) -> None:
         def apply(tx: Transaction, winners: DataFrame) -> None:
-            tx.write(APPOINTMENTS.name, merge_latest_status(store.over(appointments, APPOINTMENTS.name, APPOINTMENTS.key), winners))
+            if not store.has(APPOINTMENTS.name):
+                tx.write(APPOINTMENTS.name, merge_latest_status(appointments, winners))
+                return
+            # Stored rows show all changes folded in before, so only the winners that are new matter.
+            before = store.read("latest_changes", CHANGES).withColumnRenamed("w", "_before")
+            recent = winners.join(store.read("recent_changes", CHANGES).select("appointment_id").distinct(), "appointment_id", "left_semi")
+            newer = materialize(recent.join(before, "appointment_id", "left").filter("NOT w <=> _before").drop("_before"))
+            stored = store.read(APPOINTMENTS.name, APPOINTMENTS.schema)
+            added = materialize(appointments.select("appointment_id").join(stored.select("appointment_id"), "appointment_id", "left_anti").distinct())
+            if not added.isEmpty():
+                stored = stored.unionByName(appointments.join(added, "appointment_id", "left_semi").distinct())
+            elif newer.isEmpty():
+                return
+            tx.write(APPOINTMENTS.name, with_latest_status(stored, newer))
 
         _fold(store, "latest_changes", "recent_changes", CHANGES, latest, apply)
 
