@@ -85,6 +85,15 @@ def test_generated_keys_do_not_depend_on_the_number_of_rows(spark):
     assert generate.patients(spark, 3, 1, dt.date(2024, 1, 1)).agg(F.min("dni")).first()[0] == "DNI-10000"
 
 
+def test_quarantine_keeps_no_state_for_each_appointment(spark, sf001, tmp_path):
+    rows, lookups = appointments(spark, sf001), [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("patients", "doctors")]
+    for part in range(2):  # all rows arrive twice
+        rows.write.parquet(f"{tmp_path}/feed/part={part}")
+        query = jobs.stream_quarantine_appointments(spark, f"{tmp_path}/feed", *lookups, f"{tmp_path}/out", f"{tmp_path}/at")
+        assert not query.lastProgress["stateOperators"]
+        assert jobs.quarantine_decisions(spark, f"{tmp_path}/out").count() == rows.select("appointment_id").distinct().count()
+
+
 def test_only_new_changes_write_the_appointments_again(spark, tmp_path):
     day = dt.datetime(2023, 5, 1)
     given = spark.createDataFrame([(i, day, "Programada", 1, 1, day) for i in range(1, 4)], APPOINTMENTS.schema)

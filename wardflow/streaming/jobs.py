@@ -12,10 +12,11 @@ Changes to a large table are collected first and folded into it every
 ``FOLD_EVERY`` micro-batches and at the end of a run, again in one commit.  From then on
 a plain read of the table shows them.
 
-The counts and the quarantine keep the ids of the appointments they have seen,
-so a row that arrives again is known however late it comes; keep that state in
-RocksDB, as the recommended session does.  The latest change and the first
-cancellation per appointment need no state: they are a maximum and a minimum.
+The counts keep the ids of the appointments they have seen, so a row that
+arrives again is known however late it comes; keep that state in RocksDB, as
+the recommended session does.  The quarantine finds these ids in its own tables.
+The latest change and the first cancellation per appointment need no state:
+they are a maximum and a minimum.
 
 ``available_now=True`` processes everything present and stops (a scheduled
 run); otherwise the queries keep running and are returned to the caller.
@@ -32,13 +33,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions import local_ts, month_start
 from wardflow.operators.quality import REASONS, union_all
-from wardflow.operators.runtime import materialize
+from wardflow.operators.runtime import default_parallelism, materialize
 from wardflow.plans.workflows import first_reason, merge_latest_status, with_latest_status
 from wardflow.schema import APPOINTMENT_STATUSES, APPOINTMENT_UPDATES_SCHEMA, APPOINTMENTS, CANCELLED, schema_of
 from wardflow.sources.store import TableStore, Transaction
 
 
 PROGRESS = "_progress"
+QUARANTINE = "appointments_quarantine"
 
 #: Changes of so many micro-batches are folded into a table together.
 FOLD_EVERY = 20
@@ -270,13 +272,12 @@ def stream_quarantine_appointments(
 
     Reasons: nn_date_time, chk_app_status, fk_app_patient, fk_app_doctor.
     Patients and doctors are fixed lookups.  An appointment whose row arrives
-    again is handled once, however late.
+    again is handled once, however late: each micro-batch leaves out the ids that
+    the two tables hold already, in one join instead of a state kept row by row.
     """
     rows = read_feed(spark, feed, APPOINTMENTS.schema, max_files_per_trigger)
-    distinct_rows = rows.dropDuplicates(["appointment_id"])
     pats = patients.select("patient_id").distinct().withColumn("_pat", F.lit(True))
     docs = doctors.select("doctor_id").distinct().withColumn("_doc", F.lit(True))
-    checked = distinct_rows.join(pats, "patient_id", "left").join(docs, "doctor_id", "left")
     rules = [
         ("chk_app_status", F.col("status").isNotNull() & ~F.col("status").isin(*APPOINTMENT_STATUSES)),
         ("fk_app_doctor", F.col("doctor_id").isNotNull() & F.col("_doc").isNull()),
@@ -284,26 +285,30 @@ def stream_quarantine_appointments(
         ("nn_date_time", F.col("date_time").isNull()),
     ]
     reasons = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]))
-    decided = checked.select(*APPOINTMENTS.columns, F.array_sort(reasons).alias(REASONS))
 
     target = StreamTarget(spark, f"{out_root}/appointments", f"{checkpoint_root}/quarantine")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        handled = [target.store.read(n).select(F.col("appointment_id").alias("_handled")) for n in (APPOINTMENTS.name, QUARANTINE) if target.store.has(n)]
+        if handled:
+            df = df.join(union_all(handled), F.col("appointment_id").eqNullSafe(F.col("_handled")), "left_anti")
+        df = df.repartition(default_parallelism(spark), "appointment_id").dropDuplicates(["appointment_id"])
+        checked = df.join(pats, "patient_id", "left").join(docs, "doctor_id", "left")
+        decided = checked.select(*APPOINTMENTS.columns, F.array_sort(reasons).alias(REASONS)).persist()
         try:
             accepted = F.size(REASONS) == 0
-            target.commit(batch_id, {APPOINTMENTS.name: df.filter(accepted).select(*APPOINTMENTS.columns), "appointments_quarantine": df.filter(~accepted)})
+            target.commit(batch_id, {APPOINTMENTS.name: decided.filter(accepted).select(*APPOINTMENTS.columns), QUARANTINE: decided.filter(~accepted)})
         finally:
-            df.unpersist()
+            decided.unpersist()
 
-    return target.start(decided.writeStream.outputMode("append").foreachBatch(write), available_now)
+    return target.start(rows.writeStream.outputMode("append").foreachBatch(write), available_now)
 
 
 def quarantine_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     """Every row handled so far: appointment_id, accepted, reasons."""
     store = TableStore(spark, f"{out_root}/appointments")
     accepted = store.read(APPOINTMENTS.name).select("appointment_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias(REASONS))
-    rejected = store.read("appointments_quarantine").select("appointment_id", F.lit(False).alias("accepted"), REASONS)
+    rejected = store.read(QUARANTINE).select("appointment_id", F.lit(False).alias("accepted"), REASONS)
     return accepted.unionByName(rejected)
 
 
